@@ -478,3 +478,22 @@ SELECT seq, id, ts, CAST(i - 1 AS INTEGER) AS pos, p[i] AS word,
        CAST(length(p[i]) + length(regexp_replace(p[i], '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS INTEGER) AS length
 FROM parts, range(1, len(p) + 1) AS t(i)
 """
+
+
+# ------------------------------------------------------------ keyed map state
+
+def keyed_map_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Final per-sensor settings maps after their put / remove / clear edits."""
+    from tidewater.sources.tables import read_table
+    return stateful.apply_map_edits(read_table(spark, folder, "map_edits").select("seq", "id", "op", "entry", "value"))
+
+
+KEYED_MAP_EDITS_SQL = """
+WITH clears AS (SELECT id, max(seq) AS clear_seq FROM map_edits WHERE op = 'clear' GROUP BY id),
+last_edit AS (
+  SELECT id, entry, arg_max(struct_pack(s := seq, o := op, v := value), seq) AS x
+  FROM map_edits WHERE op IN ('put', 'remove') AND entry IS NOT NULL GROUP BY id, entry)
+SELECT l.id, l.entry, l.x.v AS value
+FROM last_edit l LEFT JOIN clears c ON l.id = c.id
+WHERE l.x.o = 'put' AND (c.clear_seq IS NULL OR l.x.s > c.clear_seq)
+"""

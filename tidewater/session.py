@@ -45,6 +45,44 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs that run Python on executors (pandas functions, table functions,
+    stateful stream processors) call this once per session; it zips the
+    package into the checkpoint root and adds it with ``addPyFile``.
+    """
+    import zipfile
+
+    from pyspark import cloudpickle
+
+    import tidewater.functions.udfs as udfs_module
+    import tidewater.streaming.stateful as stateful_module
+
+    # Code that runs in Python workers is also sent by value, for runners
+    # that do not see files added with addPyFile.
+    for module in (udfs_module, stateful_module):
+        cloudpickle.register_pickle_by_value(module)
+    sc = spark.sparkContext
+    key = f"{sc.applicationId}"
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_dir(spark, "python")
+    archive = os.path.join(target.removeprefix("file:"), "tidewater.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 

@@ -26,15 +26,17 @@ def valid_readings(df: DataFrame) -> DataFrame:
                     & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
 
 
-def events_as_readings(events: DataFrame, with_clock: bool = False) -> DataFrame:
+def events_as_readings(events: DataFrame, complete_only: bool = True) -> DataFrame:
     """Map a generic ``events`` table onto readings.
 
     ``seq = event_id``, ``id = 'sensor_' || user_id``, ``temperature = value`` and
-    ``ts`` = event time in epoch seconds (UTC). Rows without a user or a value
-    are not readings and are left out.
+    ``ts`` = event time in epoch seconds (UTC). With ``complete_only`` rows
+    without a user, a value or a time are not readings and are left out.
     """
+    if complete_only:
+        events = events.where(F.col("user_id").isNotNull() & F.col("value").isNotNull()
+                              & F.col("ts").isNotNull())
     out = (events
-           .where(F.col("user_id").isNotNull() & F.col("value").isNotNull())
            .select(F.col("event_id").alias("seq"),
                    F.concat(F.lit("sensor_"), F.col("user_id").cast("string")).alias("id"),
                    F.unix_seconds(F.col("ts").cast("timestamp")).alias("ts"),
