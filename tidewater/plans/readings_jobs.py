@@ -365,7 +365,9 @@ p AS (SELECT seq, id, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PREC
 SELECT seq, id, ts, prev_max, coalesce(ts < prev_max, false) AS backwards FROM p
 """
 
-_CLASSIFIED_CTE = f"""{VALID_READINGS_CTE},
+def classified_cte(source_cte: str) -> str:
+    """CTEs ``marked`` and ``classified`` over a CTE ``valid`` (15 s windows, 2 s delay, 60 s lateness)."""
+    return f"""{source_cte},
 marked AS (
   SELECT seq, id, ts, temperature,
          max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm,
@@ -375,8 +377,11 @@ classified AS (
   SELECT *, CASE WHEN wm IS NULL OR wm < e THEN 'on_time' WHEN wm < e + 60 THEN 'late' ELSE 'too_late' END AS cls
   FROM marked)"""
 
-ALLOWED_LATENESS_REFIRE_SQL = f"""
-WITH {_CLASSIFIED_CTE},
+
+def coldest_firings_sql(source_cte: str) -> str:
+    """Firings ``(id, e, fire_no, m)`` of coldest-reading windows with allowed lateness."""
+    return f"""
+WITH {classified_cte(source_cte)},
 first_firing AS (
   SELECT id, e, 0 AS fire_no, arg_min(struct_pack(s := seq, t := ts, x := temperature), (temperature, seq)) AS m
   FROM classified WHERE cls = 'on_time' GROUP BY id, e),
@@ -389,13 +394,16 @@ refire AS (
   SELECT l.id, l.e, l.fire_no,
          CASE WHEN f.m IS NULL OR l.lm.x < f.m.x OR (l.lm.x = f.m.x AND l.lm.s < f.m.s) THEN l.lm ELSE f.m END AS m
   FROM late l LEFT JOIN first_firing f ON l.id = f.id AND l.e = f.e),
-firings AS (SELECT * FROM first_firing UNION ALL SELECT * FROM refire)
+firings AS (SELECT * FROM first_firing UNION ALL SELECT * FROM refire)"""
+
+
+ALLOWED_LATENESS_REFIRE_SQL = coldest_firings_sql(VALID_READINGS_CTE) + """
 SELECT id, e AS window_end, CAST(fire_no AS INTEGER) AS fire_no, m.s AS seq, m.t AS ts, m.x AS temperature
 FROM firings
 """
 
 TOO_LATE_ROWS_SQL = f"""
-WITH {_CLASSIFIED_CTE}
+WITH {classified_cte(VALID_READINGS_CTE)}
 SELECT seq, id, ts, temperature, e AS window_end FROM classified WHERE cls = 'too_late'
 """
 

@@ -182,3 +182,37 @@ def rising_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint
             .withWatermark("clock", "1 second"))
     return _keyed(spark, rows, stateful.RisingAlertProcessor(), stateful.RISING_OUTPUT, out, checkpoint,
                   time_mode="EventTime")
+
+
+# ------------------------------------------------------------ per-reading watermark jobs
+
+def _event_time_job(spark: SparkSession, readings: DataFrame, fn, checkpoint: str) -> StreamingQuery:
+    configure(spark)
+    rows = valid_readings(readings).select("seq", "id", "ts", "temperature")
+    return _start(rows.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint))
+
+
+def tumble_count_avg(spark: SparkSession, readings: DataFrame, out: str, state: str, checkpoint: str,
+                     size: int = 10, delay: int = 2) -> StreamingQuery:
+    """Count and mean per sensor and event-time window; late readings dropped; windows emitted once."""
+    from tidewater.streaming import event_time
+    return _event_time_job(spark, readings, event_time.tumble_count_avg_batch(spark, out, state, size, delay),
+                           checkpoint)
+
+
+def over_rows_count_avg(spark: SparkSession, readings: DataFrame, out: str, state: str, checkpoint: str,
+                        preceding: int = 2, delay: int = 2) -> StreamingQuery:
+    """Count and mean over each kept reading and the ones before it in event-time order."""
+    from tidewater.streaming import event_time
+    return _event_time_job(spark, readings, event_time.over_rows_batch(spark, out, state, preceding, delay),
+                           checkpoint)
+
+
+def coldest_with_lateness(spark: SparkSession, feed: DataFrame, out: str, state: str, checkpoint: str,
+                          size: int = 15, delay: int = 2, lateness: int = 60) -> StreamingQuery:
+    """The whole event-time job over a line feed: parse, watermark, coldest reading per window,
+    allowed lateness with re-firing, and a late output for readings past it."""
+    from tidewater.streaming import event_time
+    readings = transforms.accepted(transforms.parse_lines(feed))
+    return _event_time_job(spark, readings,
+                           event_time.coldest_lateness_batch(spark, out, state, size, delay, lateness), checkpoint)
