@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from tidewater.operators.scan import Blocking, plan_blocks, previous_values, running
 
 
-def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocking: Blocking | None = None) -> DataFrame:
+def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocking: Blocking | None = None,
+                order=("seq",)) -> DataFrame:
     """``(id, seq, prev_temp, temp)`` when consecutive readings of a key differ by ``threshold`` or more.
 
     The first reading of a key never alerts; the previous value always advances.
+    ``order`` lists the columns that give the arrival order (``seq`` first).
     """
+    order = list(order)
     blocking = blocking or plan_blocks(readings, "seq")
-    h = previous_values(readings.select("seq", "id", "temperature"), ["id"], ["seq"],
+    h = previous_values(readings.select(*dict.fromkeys(["id", "temperature", *order])), ["id"], order,
                         "temperature", 1, blocking, "_h")
     prev = F.get(F.col("_h"), 0)
     return (h.where((F.size("_h") == 1) & (F.abs(F.col("temperature") - prev) >= F.lit(threshold)))
             .select("id", "seq", prev.alias("prev_temp"), F.col("temperature").alias("temp")))
 
 
-def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking | None = None) -> DataFrame:
+def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking | None = None,
+                  order=("seq",)) -> DataFrame:
     """``(id, fire_at)`` for rises not followed by a flat or falling reading within ``interval``.
 
     Per key in arrival order, on a clock that does not decrease within a key:
@@ -34,18 +38,21 @@ def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking
     first rise, re-arms at the first rise at or after each firing, and the
     reading that ends the run fires a due timer or cancels it. Runs are found
     with blocked scans; each run's firings come from a fold over its clocks.
+    ``order`` lists the columns that give the arrival order; they must identify a row.
     """
+    order = list(order)
     blocking = blocking or plan_blocks(readings, "seq")
-    base = readings.select("seq", "id", "temperature", F.col(clock).alias("_c"))
-    h = previous_values(base, ["id"], ["seq"], "temperature", 1, blocking, "_h")
+    base = readings.select(*dict.fromkeys(["id", "temperature", *order]), F.col(clock).alias("_c"))
+    h = previous_values(base, ["id"], order, "temperature", 1, blocking, "_h")
     rise = F.coalesce(F.col("temperature") > F.get(F.col("_h"), 0), F.lit(False))
-    flagged = h.withColumn("_rise", rise).withColumn("_flat_seq", F.when(~F.col("_rise"), F.col("seq")))
-    marked = running(flagged, ["id"], ["seq"],
-                     [("_run_in", "max", "_flat_seq", True), ("_run_before", "max", "_flat_seq", False)],
+    position = F.struct(*[F.col(c) for c in order])
+    flagged = h.withColumn("_rise", rise).withColumn("_flat_at", F.when(~F.col("_rise"), position))
+    marked = running(flagged, ["id"], order,
+                     [("_run_in", "max", "_flat_at", True), ("_run_before", "max", "_flat_at", False)],
                      blocking)
     runs = (marked.where("_rise")
             .groupBy("id", F.col("_run_in").alias("_run"))
-            .agg(F.sort_array(F.collect_list(F.struct("seq", "_c"))).alias("_times")))
+            .agg(F.sort_array(F.collect_list(F.struct(position.alias("_pos"), F.col("_c")))).alias("_times")))
     ends = (marked.where(~F.col("_rise") & F.col("_run_before").isNotNull())
             .select("id", F.col("_run_before").alias("_run"), F.col("_c").alias("_end")))
     iv = F.lit(interval)

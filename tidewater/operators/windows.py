@@ -91,7 +91,8 @@ def window_apply(readings: DataFrame, fn, schema: str, size: str = "15 seconds",
     return grouped.groupBy("id", "window_start", "window_end").applyInPandas(fn, schema)
 
 
-def sessions(readings: DataFrame, gap: int, time: str = "ts", blocking: Blocking | None = None) -> DataFrame:
+def sessions(readings: DataFrame, gap: int, time: str = "ts", blocking: Blocking | None = None,
+             tiebreak=("seq",)) -> DataFrame:
     """``(id, session_start, session_end, cnt)`` for gap sessions in event time.
 
     A session ends when the next reading is more than ``gap`` seconds later; a
@@ -99,9 +100,10 @@ def sessions(readings: DataFrame, gap: int, time: str = "ts", blocking: Blocking
     time plus ``gap`` (exclusive).
     """
     blocking = blocking or plan_blocks(readings, time)
-    h = previous_values(readings.select("seq", "id", time), ["id"], [time, "seq"], time, 1, blocking, "_h")
+    order = [time, *tiebreak]
+    h = previous_values(readings.select(*dict.fromkeys(["id", *order])), ["id"], order, time, 1, blocking, "_h")
     start = F.when((F.size("_h") == 0) | (F.col(time) - F.get(F.col("_h"), 0) > gap), F.col(time))
-    r = running(h.withColumn("_start", start), ["id"], [time, "seq"], [("_sess", "max", "_start")], blocking)
+    r = running(h.withColumn("_start", start), ["id"], order, [("_sess", "max", "_start")], blocking)
     return (r.groupBy("id", "_sess")
             .agg(F.min(time).alias("session_start"), (F.max(time) + gap).alias("session_end"),
                  F.count(F.lit(1)).alias("cnt"))

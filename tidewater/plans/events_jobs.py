@@ -6,33 +6,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import alerts, lateness, windows
+from tidewater.plans.sql_text import rising_alert_sql
 from tidewater.session import configure
 from tidewater.sources.readings import events_as_readings
 from tidewater.sources.tables import read_table
 
 
+# ``event_id`` may repeat. Rows with the same id are ordered by time, value and
+# sensor, and numbered, so that every order below is total and repeatable.
+ARRIVAL = ("seq", "dup")
+
+
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return events_as_readings(read_table(spark, folder, "events"))
+    ev = events_as_readings(read_table(spark, folder, "events"))
+    same_id = Window.partitionBy("seq").orderBy("ts", "temperature", "id")
+    return ev.withColumn("dup", F.row_number().over(same_id))
 
 
 def events_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Sensors that jumped by 10 or more between consecutive events."""
-    return alerts.jump_alerts(_events(spark, folder), 10.0)
+    return alerts.jump_alerts(_events(spark, folder), 10.0, order=ARRIVAL)
 
 
 def events_session_count(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per sensor with a 6-hour gap."""
-    return windows.sessions(_events(spark, folder), 21_600)
+    return windows.sessions(_events(spark, folder), 21_600, tiebreak=ARRIVAL)
 
 
 def events_rising_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Rising alerts with a 12-hour interval on event time."""
-    return (alerts.rising_alerts(_events(spark, folder), "ts", 43_200)
+    return (alerts.rising_alerts(_events(spark, folder), "ts", 43_200, order=ARRIVAL)
             .select("id", F.col("fire_at").alias("fire_ts"), F.lit(43_200_000).cast("bigint").alias("interval_ms")))
 
 
@@ -45,46 +53,28 @@ def lateness_classes(readings: DataFrame, size: int = 86_400, delay: int = 3_600
 
 # ------------------------------------------------------------ reference SQL
 
-_EVENTS_CTE = """ev AS (
+_EVENTS_CTE = """ev0 AS (
   SELECT event_id AS seq, 'sensor_' || CAST(user_id AS VARCHAR) AS id, epoch_us(ts) // 1000000 AS ts,
          value AS temperature
-  FROM events WHERE user_id IS NOT NULL AND value IS NOT NULL AND ts IS NOT NULL)"""
+  FROM events WHERE user_id IS NOT NULL AND value IS NOT NULL AND ts IS NOT NULL),
+ev AS (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ts, temperature, id) AS dup FROM ev0)"""
 
 EVENTS_JUMP_ALERT_SQL = f"""
 WITH {_EVENTS_CTE},
-p AS (SELECT id, seq, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS prev_temp, temperature AS temp FROM ev)
+p AS (SELECT id, seq, lag(temperature) OVER (PARTITION BY id ORDER BY seq, dup) AS prev_temp, temperature AS temp FROM ev)
 SELECT id, seq, prev_temp, temp FROM p WHERE abs(temp - prev_temp) >= 10.0
 """
 
 EVENTS_SESSION_COUNT_SQL = f"""
 WITH {_EVENTS_CTE},
-g AS (SELECT id, ts, seq, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq) AS prev_ts FROM ev),
+g AS (SELECT id, ts, seq, dup, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq, dup) AS prev_ts FROM ev),
 s AS (SELECT id, ts, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > 21600 THEN 1 ELSE 0 END)
-                       OVER (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+                       OVER (PARTITION BY id ORDER BY ts, seq, dup ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
       FROM g)
 SELECT id, min(ts) AS session_start, max(ts) + 21600 AS session_end, count(*) AS cnt FROM s GROUP BY id, n
 """
 
 EVENTS_RISING_ALERT_SQL = f"""
-WITH RECURSIVE {_EVENTS_CTE},
-r AS (SELECT seq, id, ts AS c, temperature, lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS prev FROM ev),
-f AS (SELECT *, coalesce(temperature > prev, false) AS rise FROM r),
-g AS (SELECT *,
-        max(CASE WHEN NOT rise THEN seq END) OVER (PARTITION BY id ORDER BY seq
-          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_in,
-        max(CASE WHEN NOT rise THEN seq END) OVER (PARTITION BY id ORDER BY seq
-          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run_before
-      FROM f),
-rises AS (SELECT id, run_in AS run, c FROM g WHERE rise),
-ends AS (SELECT id, run_before AS run, c AS end_c FROM g WHERE NOT rise AND run_before IS NOT NULL),
-timers(id, run, t) AS (
-  SELECT id, run, min(c) + 43200 FROM rises GROUP BY id, run
-  UNION ALL
-  SELECT tm.id, tm.run, (SELECT min(x.c) FROM rises x WHERE x.id = tm.id AND x.run = tm.run AND x.c >= tm.t) + 43200
-  FROM timers tm
-  WHERE EXISTS (SELECT 1 FROM rises x WHERE x.id = tm.id AND x.run = tm.run AND x.c >= tm.t))
-SELECT tm.id, tm.t AS fire_ts, CAST(43200000 AS BIGINT) AS interval_ms
-FROM timers tm LEFT JOIN ends e ON tm.id = e.id AND tm.run = e.run
-WHERE e.end_c IS NULL OR e.end_c >= tm.t
-   OR EXISTS (SELECT 1 FROM rises x WHERE x.id = tm.id AND x.run = tm.run AND x.c >= tm.t)
+SELECT id, fire_at AS fire_ts, CAST(43200000 AS BIGINT) AS interval_ms FROM ({rising_alert_sql(
+    f"WITH {_EVENTS_CTE} SELECT id, seq, dup, ts AS c, temperature AS x FROM ev", "seq, dup", 43_200)})
 """

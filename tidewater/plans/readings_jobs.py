@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import aggregates, alerts, lateness, partitioning, stateful, transforms, windows
 from tidewater.session import configure, scratch_dir
 from tidewater.sinks.files import write_parquet
+from tidewater.plans.sql_text import rising_alert_sql
 from tidewater.sources.readings import readings, valid_readings
 
 CORE = ("seq", "id", "ts", "temperature")
@@ -415,28 +416,9 @@ SELECT id, seq, prev_temp, temp FROM p WHERE abs(temp - prev_temp) >= 10.0
 """
 
 TEMP_RISING_ALERT_SQL = f"""
-WITH RECURSIVE {VALID_READINGS_CTE},
-r AS (SELECT seq, id, epoch_us(pt) // 1000 AS c, temperature,
-             lag(temperature) OVER (PARTITION BY id ORDER BY seq) AS prev FROM valid),
-f AS (SELECT *, coalesce(temperature > prev, false) AS rise FROM r),
-g AS (SELECT *,
-        max(CASE WHEN NOT rise THEN seq END) OVER (PARTITION BY id ORDER BY seq
-          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_in,
-        max(CASE WHEN NOT rise THEN seq END) OVER (PARTITION BY id ORDER BY seq
-          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run_before
-      FROM f),
-rises AS (SELECT id, run_in AS run, c FROM g WHERE rise),
-ends AS (SELECT id, run_before AS run, c AS end_c FROM g WHERE NOT rise AND run_before IS NOT NULL),
-timers(id, run, t) AS (
-  SELECT id, run, min(c) + 10000 FROM rises GROUP BY id, run
-  UNION ALL
-  SELECT tm.id, tm.run, (SELECT min(x.c) FROM rises x WHERE x.id = tm.id AND x.run = tm.run AND x.c >= tm.t) + 10000
-  FROM timers tm
-  WHERE EXISTS (SELECT 1 FROM rises x WHERE x.id = tm.id AND x.run = tm.run AND x.c >= tm.t))
-SELECT tm.id, tm.t AS fire_ms, CAST(10000 AS BIGINT) AS interval_ms
-FROM timers tm LEFT JOIN ends e ON tm.id = e.id AND tm.run = e.run
-WHERE e.end_c IS NULL OR e.end_c >= tm.t
-   OR EXISTS (SELECT 1 FROM rises x WHERE x.id = tm.id AND x.run = tm.run AND x.c >= tm.t)
+SELECT id, fire_at AS fire_ms, CAST(10000 AS BIGINT) AS interval_ms FROM ({rising_alert_sql(
+    f"WITH {VALID_READINGS_CTE} SELECT id, seq, epoch_us(pt) // 1000 AS c, temperature AS x FROM valid",
+    "seq", 10_000)})
 """
 
 EVENT_TIME_NOTICE_SQL = f"""

@@ -40,3 +40,30 @@ FROM (
       SELECT *, regexp_replace(f[3], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS f3
       FROM (SELECT {keep}, {value}, {f} AS f FROM {table}))))
 """
+
+
+def rising_alert_sql(source: str, order: str, interval: int) -> str:
+    """Rising alerts as a per-row state machine (recursive CTE), one step per reading of a key.
+
+    ``source`` is a SELECT of ``id, c, x`` (clock and temperature) plus the
+    ``order`` columns; the result has ``id, fire_at``.
+    """
+    return f"""
+WITH RECURSIVE src AS (
+  SELECT id, c, x, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn FROM ({source})),
+sm(id, rn, last, timer, fired) AS (
+  SELECT id, rn, x, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) FROM src WHERE rn = 1
+  UNION ALL
+  SELECT s.id, s.rn, s.x,
+         CASE WHEN sm.timer IS NOT NULL AND sm.timer <= s.c
+                THEN CASE WHEN s.x > sm.last THEN s.c + {interval} END
+              WHEN s.x > sm.last THEN coalesce(sm.timer, s.c + {interval})
+              ELSE NULL END,
+         CASE WHEN sm.timer IS NOT NULL AND sm.timer <= s.c THEN sm.timer END
+  FROM sm JOIN src s ON s.id = sm.id AND s.rn = sm.rn + 1),
+last_row AS (SELECT id, max(rn) AS rn FROM src GROUP BY id)
+SELECT id, fired AS fire_at FROM sm WHERE fired IS NOT NULL
+UNION ALL
+SELECT sm.id, sm.timer AS fire_at FROM sm JOIN last_row l ON sm.id = l.id AND sm.rn = l.rn
+WHERE sm.timer IS NOT NULL
+"""
