@@ -10,7 +10,7 @@ id exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_fields
@@ -22,6 +22,29 @@ _NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
+def parse_columns(df: DataFrame, value: str = "value", keep=("seq",)) -> DataFrame:
+    """``(*keep, _raw, ok, id, ts, temperature)`` for every row, each piece computed once.
+
+    The steps are separate projections, so the optimizer keeps the split and the
+    field checks as shared intermediate columns instead of inlining them into
+    every output column.
+    """
+    fields = df.select(*keep, F.col(value).alias("_raw"), split_fields(value, ",").alias("_f"))
+    pieces = fields.select(*keep, "_raw", F.size("_f").alias("_n"), F.get(F.col("_f"), 0).alias("_f1"),
+                           F.get(F.col("_f"), 1).alias("_f2"),
+                           F.regexp_replace(F.get(F.col("_f"), 2), _EDGE_CONTROL, "").alias("_f3"))
+    typed = pieces.select(*keep, "_raw", "_n", "_f1",
+                          F.when(F.col("_f2").rlike(_TS_PATTERN), F.col("_f2").try_cast("bigint")).alias("_ts"),
+                          F.when(F.col("_f3").rlike(_NUMBER_PATTERN), F.col("_f3").try_cast("double")).alias("_t"))
+    ok = (F.coalesce(F.col("_n") >= 3, F.lit(False)) & F.col("_ts").isNotNull() & F.col("_t").isNotNull()
+          & ~F.isnan(F.coalesce(F.col("_t"), F.lit(0.0)))
+          & (F.abs(F.coalesce(F.col("_t"), F.lit(0.0))) != F.lit(float("inf"))))
+    checked = typed.select(*keep, "_raw", "_f1", "_ts", "_t", ok.alias("ok"))
+    return checked.select(*keep, "_raw", "ok", F.when(F.col("ok"), F.col("_f1")).alias("id"),
+                          F.when(F.col("ok"), F.col("_ts")).alias("ts"),
+                          F.when(F.col("ok"), F.col("_t")).alias("temperature"))
+
+
 def parse_line(value) -> Column:
     """A struct ``(ok, id, ts, temperature)``; fields are null when ``ok`` is false."""
     v = F.col(value) if isinstance(value, str) else value

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_fields, utf16_length
-from tidewater.functions.parse import parse_line
+from tidewater.functions.parse import parse_columns
 
 
 def line_length(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -82,13 +82,9 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
     ``status`` is ``ok`` or ``rejected``; ``raw`` keeps the line only when rejected.
     """
-    p = parse_line(value)
-    return (lines.select("seq", F.col(value).alias("_raw"), p.alias("_p"))
-            .select("seq",
-                    F.when(F.col("_p.ok"), "ok").otherwise("rejected").alias("status"),
-                    F.col("_p.id").alias("id"), F.col("_p.ts").alias("ts"),
-                    F.col("_p.temperature").alias("temperature"),
-                    F.when(~F.col("_p.ok"), F.col("_raw")).alias("raw")))
+    p = parse_columns(lines, value, keep=("seq",))
+    return p.select("seq", F.when(F.col("ok"), "ok").otherwise("rejected").alias("status"),
+                    "id", "ts", "temperature", F.when(~F.col("ok"), F.col("_raw")).alias("raw"))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.parse import parse_line
+from tidewater.functions.parse import parse_columns
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
@@ -47,7 +47,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
     are left out.
     """
     text = F.col("value").cast("string")
-    p = (records.where(F.col("value").isNotNull() & F.is_valid_utf8(text))
-         .select("partition_id", "msg_offset", parse_line(text).alias("p")))
-    return p.where("p.ok").select("partition_id", "msg_offset", F.col("p.id").alias("id"),
-                                  F.col("p.ts").alias("ts"), F.col("p.temperature").alias("temp"))
+    bodies = (records.where(F.col("value").isNotNull() & F.is_valid_utf8(text))
+              .select("partition_id", "msg_offset", text.alias("body")))
+    p = parse_columns(bodies, "body", keep=("partition_id", "msg_offset"))
+    return p.where("ok").select("partition_id", "msg_offset", "id", "ts", F.col("temperature").alias("temp"))
