@@ -51,38 +51,41 @@ def duck(folder):
     return con
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return round(v, digits) + 0.0 if digits is not None else v
     if isinstance(v, datetime.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=datetime.timezone.utc)
         return int(v.timestamp() * 1_000_000)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def as_bag(rows):
-    return Counter(tuple(_norm(x) for x in r) for r in rows)
+def as_bag(rows, digits=None):
+    return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
+
+
+def _close(u, v, rel):
+    if isinstance(u, float) and isinstance(v, float):
+        return math.isclose(u, v, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(x, y, rel) for x, y in zip(u, v))
+    return u == v
 
 
 def assert_same_rows(actual, expected, rel=1e-9):
-    """Multiset equality; floats match within ``rel`` (printing ties may round either way)."""
-    a, e = sorted(as_bag(actual).elements(), key=repr), sorted(as_bag(expected).elements(), key=repr)
-    if a == e:
-        return
+    """Multiset equality; floats match within ``rel`` (the last bits may differ with summation order)."""
+    a = [tuple(_norm(x) for x in r) for r in actual]
+    e = [tuple(_norm(x) for x in r) for r in expected]
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
 
     def key(r):
-        return tuple(round(x, 4) if isinstance(x, float) else x for x in r)
+        return repr(tuple(_norm(x, 3) for x in r))
 
-    a, e = sorted(a, key=lambda r: repr(key(r))), sorted(e, key=lambda r: repr(key(r)))
+    a, e = sorted(a, key=key), sorted(e, key=key)
     for x, y in zip(a, e):
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-12), (x, y)
-            else:
-                assert u == v, (x, y)
+        assert _close(x, y, rel), (x, y)
