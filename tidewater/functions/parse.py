@@ -17,11 +17,16 @@ from tidewater.functions.text import split_fields
 
 PARSED_SCHEMA_DDL = "ok boolean, id string, ts bigint, temperature double"
 
-_TS_PATTERN = r"^[+-]?[0-9]+$"
-_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_TS_PATTERN = r"^([+-]?[0-9]+)$"
+_NUMBER_PATTERN = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
 _EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
+def _checked_cast(text, pattern: str, type_: str):
+    """``text`` cast to ``type_`` when the whole of it matches ``pattern``, else null."""
+    return F.regexp_extract(text, pattern, 1).try_cast(type_)
+
+
 def parse_columns(df: DataFrame, value: str = "value", keep=("seq",)) -> DataFrame:
     """``(*keep, _raw, ok, id, ts, temperature)`` for every row, each piece computed once.
 
@@ -33,12 +38,13 @@ def parse_columns(df: DataFrame, value: str = "value", keep=("seq",)) -> DataFra
     pieces = fields.select(*keep, "_raw", F.size("_f").alias("_n"), F.get(F.col("_f"), 0).alias("_f1"),
                            F.get(F.col("_f"), 1).alias("_f2"),
                            F.regexp_replace(F.get(F.col("_f"), 2), _EDGE_CONTROL, "").alias("_f3"))
+    # Each piece is referenced once, so a filter that the optimizer pushes below
+    # these projections (inlining them) stays small.
     typed = pieces.select(*keep, "_raw", "_n", "_f1",
-                          F.when(F.col("_f2").rlike(_TS_PATTERN), F.col("_f2").try_cast("bigint")).alias("_ts"),
-                          F.when(F.col("_f3").rlike(_NUMBER_PATTERN), F.col("_f3").try_cast("double")).alias("_t"))
-    ok = (F.coalesce(F.col("_n") >= 3, F.lit(False)) & F.col("_ts").isNotNull() & F.col("_t").isNotNull()
-          & ~F.isnan(F.coalesce(F.col("_t"), F.lit(0.0)))
-          & (F.abs(F.coalesce(F.col("_t"), F.lit(0.0))) != F.lit(float("inf"))))
+                          _checked_cast(F.col("_f2"), _TS_PATTERN, "bigint").alias("_ts"),
+                          _checked_cast(F.col("_f3"), _NUMBER_PATTERN, "double").alias("_t"))
+    ok = (F.coalesce(F.col("_n") >= 3, F.lit(False)) & F.col("_ts").isNotNull()
+          & F.coalesce(F.abs(F.col("_t")) < F.lit(float("inf")), F.lit(False)))
     checked = typed.select(*keep, "_raw", "_f1", "_ts", "_t", ok.alias("ok"))
     return checked.select(*keep, "_raw", "ok", F.when(F.col("ok"), F.col("_f1")).alias("id"),
                           F.when(F.col("ok"), F.col("_ts")).alias("ts"),
@@ -52,12 +58,10 @@ def parse_line(value) -> Column:
     f1 = fields.getItem(0)
     f2 = F.get(fields, 1)
     f3 = F.regexp_replace(F.get(fields, 2), _EDGE_CONTROL, "")
-    ts = F.when(f2.rlike(_TS_PATTERN), f2.try_cast("bigint"))
-    temp = F.when(f3.rlike(_NUMBER_PATTERN), f3.try_cast("double"))
-    ok = (F.coalesce(F.size(fields) >= 3, F.lit(False))
-          & ts.isNotNull() & temp.isNotNull()
-          & ~F.isnan(F.coalesce(temp, F.lit(0.0)))
-          & (F.abs(F.coalesce(temp, F.lit(0.0))) != F.lit(float("inf"))))
+    ts = _checked_cast(f2, _TS_PATTERN, "bigint")
+    temp = _checked_cast(f3, _NUMBER_PATTERN, "double")
+    ok = (F.coalesce(F.size(fields) >= 3, F.lit(False)) & ts.isNotNull()
+          & F.coalesce(F.abs(temp) < F.lit(float("inf")), F.lit(False)))
     return F.struct(
         ok.alias("ok"),
         F.when(ok, f1).alias("id"),

@@ -30,11 +30,8 @@ def split_fields(value, sep: str) -> Column:
     v = _col(value)
     q = re.escape(sep)
     # \z is the absolute end; $ would also match before a final line break.
-    stripped = F.regexp_replace(v, f"(?:{q})+\\z", "")
-    parts = F.split(stripped, q, -1)
-    return (F.when(v.isNull(), F.lit(None))
-            .when((stripped == F.lit("")) & (v != F.lit("")), F.array().cast("array<string>"))
-            .otherwise(parts))
+    parts = F.split(F.regexp_replace(v, f"(?:{q})+\\z", ""), q, -1)
+    return F.when(v.rlike(f"^(?:{q})+\\z"), F.array().cast("array<string>")).otherwise(parts)
 
 
 def utf16_length(value) -> Column:
@@ -73,14 +70,17 @@ RETURN CAST(pmod(
 def decimal_text(value) -> Column:
     """The shortest plain decimal text that reads back to the same double.
 
-    At least one digit follows the point (``37.1``, ``30.0``, ``-0.0``). Values
-    that need more than 17 fraction digits, and NaN or infinities, fall back to
-    Spark's own double-to-string form.
+    At least one digit follows the point (``37.1``, ``30.0``, ``-0.0``). The
+    precisions 1 to 17 are tried in order inside one higher-order expression;
+    values that need more digits, and NaN or infinities, fall back to Spark's
+    own double-to-string form.
     """
     v = _col(value).cast("double")
-    expr = None
-    for digits in range(1, _MAX_FRACTION_DIGITS + 1):
-        text = F.format_string(f"%.{digits}f", v)
-        cond = text.cast("double") == v
-        expr = F.when(cond, text) if expr is None else expr.when(cond, text)
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(v.cast("string")))
+
+    def fmt(d):
+        return F.call_function("format_string", F.concat(F.lit("%."), d.cast("string"), F.lit("f")), v)
+
+    shortest = F.aggregate(
+        F.sequence(F.lit(1), F.lit(_MAX_FRACTION_DIGITS)), F.lit(None).cast("string"),
+        lambda acc, d: F.coalesce(acc, F.when(fmt(d).cast("double") == v, fmt(d))))
+    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(shortest, v.cast("string")))

@@ -77,7 +77,10 @@ def feed_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_csv_export(spark: SparkSession, folder: str, wanted: str = "sensor_1") -> DataFrame:
     """File job: feed lines as CSV source, keep one sensor's id and temperature, write headerless CSV."""
-    records = transforms.accepted(transforms.parse_lines(_feed(spark, folder)))
+    # A record of ``wanted`` starts with "wanted,": a cheap test on the raw line
+    # that the Parquet scan can use before any line is parsed.
+    lines = _feed(spark, folder).where(F.col("value").startswith(f"{wanted},"))
+    records = transforms.accepted(transforms.parse_lines(lines))
     result = records.where(F.col("id") == F.lit(wanted)).select("id", "temperature")
     out = scratch_dir(spark, "sensor_csv_export")
     write_csv(result, f"{out}/out", columns=["id", "temperature"])

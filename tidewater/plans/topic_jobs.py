@@ -44,7 +44,10 @@ def reading_text(id_col="id", ts_col="ts", temp_col="temp"):
 def topic_filter_relay(spark: SparkSession, folder: str, wanted: str = "sensor_1",
                        servers: str | None = None, target: str = "sinktest") -> DataFrame:
     """Topic to topic: keep one sensor and publish ``id,temp`` to ``sinktest``."""
-    typed = decode_readings(_topic(spark, folder)).where(F.col("id") == F.lit(wanted))
+    # A body of ``wanted`` starts with the bytes of "wanted,"; tested before decoding.
+    prefix = F.lit(f"{wanted},".encode("utf-8"))
+    records = _topic(spark, folder).where(F.startswith(F.col("value"), prefix))
+    typed = decode_readings(records).where(F.col("id") == F.lit(wanted))
     value = F.concat(F.col("id"), F.lit(","), decimal_text("temp"))
     out = None if servers else scratch_dir(spark, "topic_filter_relay")
     publish(topic_records(typed, value, target), target, servers, out)

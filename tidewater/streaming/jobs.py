@@ -55,7 +55,8 @@ def feed_parse(spark: SparkSession, feed: DataFrame, readings_out: str, quaranti
 
 def csv_export(spark: SparkSession, feed: DataFrame, wanted: str, out: str, checkpoint: str) -> StreamingQuery:
     """Append one sensor's ``id, temperature`` from a feed stream to headerless CSV files."""
-    records = transforms.accepted(transforms.parse_lines(feed))
+    lines = feed.where(F.col("value").startswith(f"{wanted},"))
+    records = transforms.accepted(transforms.parse_lines(lines))
     result = records.where(F.col("id") == F.lit(wanted)).select("id", "temperature")
     return _start(csv_stream_writer(result, out, checkpoint))
 
