@@ -21,6 +21,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK = "_blk"
 ROWS_PER_BLOCK_CONF = "tidewater.scan.rowsPerBlock"
@@ -150,17 +151,26 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
     v = F.col(value) if isinstance(value, str) else value
     d = df.withColumn(BLOCK, blocking.block()).withColumn("_v", v)
     order_cols = [F.col(c) for c in order]
-    desc = Window.partitionBy(*keys, BLOCK).orderBy(*[c.desc() for c in order_cols])
-    tails = (d.select(*keys, BLOCK, *order, "_v")
-             .withColumn("_r", F.row_number().over(desc))
-             .where(F.col("_r") <= n)
-             .groupBy(*keys, BLOCK)
-             .agg(F.sort_array(F.collect_list(F.struct(*order_cols, F.col("_v").alias("_v"))))
-                  .alias("_tail")))
-    prev = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(-n, -1)
-    carry = tails.select(*keys, BLOCK,
-                         F.flatten(F.collect_list(F.transform("_tail", lambda s: s["_v"])).over(prev))
-                         .alias("_carry"))
+    if n == 1:
+        # The last row of each block is a plain aggregate, combined map-side. With a
+        # single order column the buffer is fixed-width, so Spark hashes instead of sorting.
+        by = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
+        last = d.groupBy(*keys, BLOCK).agg(F.max_by("_v", by).alias("_lv"), F.max(by).alias("_lo"))
+        w = Window.partitionBy(*keys).orderBy(BLOCK)
+        carry = last.select(*keys, BLOCK, F.when(F.lag("_lo").over(w).isNull(), F.array().cast(
+            T.ArrayType(d.schema["_v"].dataType))).otherwise(F.array(F.lag("_lv").over(w))).alias("_carry"))
+    else:
+        desc = Window.partitionBy(*keys, BLOCK).orderBy(*[c.desc() for c in order_cols])
+        tails = (d.select(*keys, BLOCK, *order, "_v")
+                 .withColumn("_r", F.row_number().over(desc))
+                 .where(F.col("_r") <= n)
+                 .groupBy(*keys, BLOCK)
+                 .agg(F.sort_array(F.collect_list(F.struct(*order_cols, F.col("_v").alias("_v"))))
+                      .alias("_tail")))
+        prev = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(-n, -1)
+        carry = tails.select(*keys, BLOCK,
+                             F.flatten(F.collect_list(F.transform("_tail", lambda s: s["_v"])).over(prev))
+                             .alias("_carry"))
     joined = _join_carry(d, carry, keys, blocking)
     win = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols).rowsBetween(-n, -1)
     # A window frame over no rows collects an empty array, never null.
