@@ -45,11 +45,15 @@ def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking
     base = readings.select(*dict.fromkeys(["id", "temperature", *order]), F.col(clock).alias("_c"))
     h = previous_values(base, ["id"], order, "temperature", 1, blocking, "_h")
     rise = F.coalesce(F.col("temperature") > F.get(F.col("_h"), 0), F.lit(False))
-    position = F.struct(*[F.col(c) for c in order])
-    flagged = h.withColumn("_rise", rise).withColumn("_flat_at", F.when(~F.col("_rise"), position))
+    # Runs are numbered by the count of flat or falling readings so far: a rise
+    # belongs to the run opened after the last of them, and a flat or falling
+    # reading closes the run numbered by the count before it. Counts stay
+    # distinct even when rows repeat exactly.
+    flagged = h.withColumn("_rise", rise).withColumn("_flat", F.when(F.col("_rise"), 0).otherwise(1))
     marked = running(flagged, ["id"], order,
-                     [("_run_in", "max", "_flat_at", True), ("_run_before", "max", "_flat_at", False)],
+                     [("_run_in", "sum", "_flat", True), ("_run_before", "sum", "_flat", False)],
                      blocking)
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
     runs = (marked.where("_rise")
             .groupBy("id", F.col("_run_in").alias("_run"))
             .agg(F.sort_array(F.collect_list(F.struct(position.alias("_pos"), F.col("_c")))).alias("_times")))

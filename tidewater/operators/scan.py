@@ -73,7 +73,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
     """Add running aggregates per ``keys`` in ``order``.
 
     ``specs`` is a list of ``(name, kind, value)`` with kind one of ``count``
-    (rows), ``sum`` (double sum, added in order within a block),
+    (rows), ``sum`` (sum of ``value``, added in order within a block),
     ``max``, ``min`` and ``first`` (value of the first row). With
     ``inclusive=False`` the current row is left out of its own aggregate
     (``count`` gives 0 and the others null for the first row). A spec may carry
@@ -127,7 +127,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
             res = F.coalesce(carry, F.lit(0)) + F.count(F.lit(1)).over(win)
         elif kind == "sum":
             within = F.sum(v).over(win)
-            res = F.when(carry.isNull(), within).otherwise(carry + F.coalesce(within, F.lit(0.0)))
+            res = F.when(carry.isNull(), within).otherwise(carry + F.coalesce(within, F.lit(0)))
         elif kind == "max":
             res = F.greatest(carry, F.max(v).over(win))
         elif kind == "min":

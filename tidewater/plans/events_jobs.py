@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import alerts, lateness, windows
@@ -16,16 +16,14 @@ from tidewater.sources.readings import events_as_readings
 from tidewater.sources.tables import read_table
 
 
-# ``event_id`` may repeat. Rows with the same id are ordered by time, value and
-# sensor, and numbered, so that every order below is total and repeatable.
-ARRIVAL = ("seq", "dup")
+# ``event_id`` may repeat. Rows of one sensor with the same id are ordered by
+# time, then value; rows equal in all of these are interchangeable.
+ARRIVAL = ("seq", "ts", "temperature")
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    ev = events_as_readings(read_table(spark, folder, "events"))
-    same_id = Window.partitionBy("seq").orderBy("ts", "temperature", "id")
-    return ev.withColumn("dup", F.row_number().over(same_id))
+    return events_as_readings(read_table(spark, folder, "events"))
 
 
 def events_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +33,7 @@ def events_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_session_count(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per sensor with a 6-hour gap."""
-    return windows.sessions(_events(spark, folder), 21_600, tiebreak=ARRIVAL)
+    return windows.sessions(_events(spark, folder), 21_600, tiebreak=("seq", "temperature"))
 
 
 def events_rising_alert(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,24 +55,24 @@ _EVENTS_CTE = """ev0 AS (
   SELECT event_id AS seq, 'sensor_' || CAST(user_id AS VARCHAR) AS id, epoch_us(ts) // 1000000 AS ts,
          value AS temperature
   FROM events WHERE user_id IS NOT NULL AND value IS NOT NULL AND ts IS NOT NULL),
-ev AS (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY ts, temperature, id) AS dup FROM ev0)"""
+ev AS (SELECT * FROM ev0)"""
 
 EVENTS_JUMP_ALERT_SQL = f"""
 WITH {_EVENTS_CTE},
-p AS (SELECT id, seq, lag(temperature) OVER (PARTITION BY id ORDER BY seq, dup) AS prev_temp, temperature AS temp FROM ev)
+p AS (SELECT id, seq, lag(temperature) OVER (PARTITION BY id ORDER BY seq, ts, temperature) AS prev_temp, temperature AS temp FROM ev)
 SELECT id, seq, prev_temp, temp FROM p WHERE abs(temp - prev_temp) >= 10.0
 """
 
 EVENTS_SESSION_COUNT_SQL = f"""
 WITH {_EVENTS_CTE},
-g AS (SELECT id, ts, seq, dup, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq, dup) AS prev_ts FROM ev),
+g AS (SELECT id, ts, seq, temperature, lag(ts) OVER (PARTITION BY id ORDER BY ts, seq, temperature) AS prev_ts FROM ev),
 s AS (SELECT id, ts, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > 21600 THEN 1 ELSE 0 END)
-                       OVER (PARTITION BY id ORDER BY ts, seq, dup ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+                       OVER (PARTITION BY id ORDER BY ts, seq, temperature ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
       FROM g)
 SELECT id, min(ts) AS session_start, max(ts) + 21600 AS session_end, count(*) AS cnt FROM s GROUP BY id, n
 """
 
 EVENTS_RISING_ALERT_SQL = f"""
 SELECT id, fire_at AS fire_ts, CAST(43200000 AS BIGINT) AS interval_ms FROM ({rising_alert_sql(
-    f"WITH {_EVENTS_CTE} SELECT id, seq, dup, ts AS c, temperature AS x FROM ev", "seq, dup", 43_200)})
+    f"WITH {_EVENTS_CTE} SELECT id, seq, ts AS c, temperature AS x FROM ev", "seq, c, x", 43_200)})
 """
