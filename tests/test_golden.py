@@ -159,3 +159,12 @@ def test_reading_text(demo):
 
     row = demo.where("seq = 1").select(reading_text("id", "ts", "temperature").alias("v")).first()
     assert row["v"] == "SensorReading{id='sensor_1', timestamp=1547718199, temperature=35.8}"
+
+
+def test_inline_sources_number_rows_in_order(spark):
+    from tidewater.sources.inline import from_values, readings_from_records
+
+    demo = readings_from_records(spark, [r[1:] for r in DEMO[:4]])
+    assert [tuple(r) for r in demo.orderBy("seq").collect()] == [tuple(r) for r in DEMO[:4]]
+    assert [tuple(r) for r in from_values(spark, range(1, 10)).orderBy("seq").collect()] == \
+        [(i, i) for i in range(1, 10)]
