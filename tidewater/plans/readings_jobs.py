@@ -262,11 +262,16 @@ WITH {VALID_READINGS_CTE}
 SELECT id, count(*) AS cnt, avg(temperature) AS avg_temp FROM valid GROUP BY id
 """
 
+# The running sum is added one reading at a time (a recursive step per reading),
+# the order in which the job adds it, so the means agree to the last bit.
 GROUP_CHANGELOG_SQL = f"""
-WITH {VALID_READINGS_CTE},
-r AS (
-  SELECT seq, id, count(*) OVER w AS cnt, sum(temperature) OVER w / count(*) OVER w AS avg_temp
-  FROM valid WINDOW w AS (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+WITH RECURSIVE {VALID_READINGS_CTE},
+src AS (SELECT id, seq, temperature AS x, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM valid),
+acc(id, rn, seq, cnt, total) AS (
+  SELECT id, rn, seq, CAST(1 AS BIGINT), x FROM src WHERE rn = 1
+  UNION ALL
+  SELECT s.id, s.rn, s.seq, a.cnt + 1, a.total + s.x FROM acc a JOIN src s ON s.id = a.id AND s.rn = a.rn + 1),
+r AS (SELECT seq, id, cnt, total / cnt AS avg_temp FROM acc),
 p AS (SELECT *, lag(avg_temp) OVER (PARTITION BY id ORDER BY seq) AS prev_avg FROM r)
 SELECT seq, true AS is_add, id, cnt, avg_temp FROM p
 UNION ALL
