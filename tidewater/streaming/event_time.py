@@ -114,6 +114,11 @@ def _run_batch(batch: DataFrame, fn):
         batch.unpersist()
 
 
+def _session(batch: DataFrame) -> SparkSession:
+    """The stream's own session: it carries the settings the query started with."""
+    return batch.sparkSession
+
+
 # ------------------------------------------------------------ tumbling count and mean
 
 OPEN_WINDOWS = "id string, window_end bigint, cnt bigint, total double"
@@ -127,6 +132,7 @@ def tumble_count_avg_batch(spark: SparkSession, out: str, state: str, size: int
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = _session(batch)
         before = BatchState.before(spark, state, batch_id)
         carry = before.max_ts()
         rows = with_arrival_watermark(batch, carry, delay).withColumn("window_end", _window_end(size))
@@ -195,6 +201,7 @@ def over_rows_batch(spark: SparkSession, out: str, state: str, preceding: int =
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = _session(batch)
         before = BatchState.before(spark, state, batch_id)
         carry = before.max_ts()
         rows = with_arrival_watermark(batch, carry, delay)
@@ -254,6 +261,7 @@ def coldest_lateness_batch(spark: SparkSession, out: str, state: str, size: int
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = _session(batch)
         before = BatchState.before(spark, state, batch_id)
         carry = before.max_ts()
         rows = with_arrival_watermark(batch, carry, delay).withColumn("window_end", _window_end(size))
