@@ -1,7 +1,6 @@
 """Boundary cases: lateness classes, alerts, ties, count windows and sessions."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, alerts, lateness, transforms, windows
 
