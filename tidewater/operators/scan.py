@@ -49,14 +49,24 @@ def rows_per_block(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_BLOCK
 
 
+def single_block(column: str) -> Blocking:
+    """One block for all rows: for inputs known to be small, with no statistics pass."""
+    return Blocking(column, 0, 1 << 62, 1)
+
+
 def plan_blocks(df: DataFrame, column: str, target_rows: int | None = None) -> Blocking:
     """Choose block ranges so that a block holds about ``target_rows`` rows."""
     target_rows = target_rows or rows_per_block(df)
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
                  F.count(column).alias("n")).first()
-    if row is None or row["lo"] is None:
+    return blocks_from_bounds(column, row["lo"], row["hi"], row["n"], target_rows)
+
+
+def blocks_from_bounds(column: str, lo, hi, n, target_rows: int) -> Blocking:
+    """Block ranges from the bounds and row count of ``column``, computed by the caller."""
+    if lo is None or not n:
         return Blocking(column, 0, 1, 1)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    lo, hi, n = int(lo), int(hi), int(n)
     blocks = max(1, math.ceil(n / target_rows))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
     return Blocking(column, lo, width, math.ceil((hi - lo + 1) / width))
