@@ -55,6 +55,7 @@ def ship_package(spark: SparkSession) -> None:
     stateful stream processors) call this once per session; it zips the
     package into the checkpoint root and adds it with ``addPyFile``.
     """
+    import io
     import zipfile
 
     from pyspark import cloudpickle
@@ -71,14 +72,23 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_dir(spark, "python")
-    archive = os.path.join(target.removeprefix("file:"), "tidewater.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    # Written to the shared checkpoint root through Hadoop's file system API, so
+    # the archive never lives in a machine-local folder.
+    archive = f"{scratch_dir(spark, 'python')}/tidewater.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     _SHIPPED.add(key)
 
@@ -111,3 +121,19 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of ``path`` on any Hadoop-supported file system (empty if absent)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

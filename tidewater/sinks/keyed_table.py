@@ -8,24 +8,18 @@ key. Writing the same rows again gives the same contents.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.session import list_folder, path_exists
+
 
-def _versions(path: str) -> list[int]:
-    local = path.removeprefix("file:")
-    if not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        if name.startswith("v=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name[2:]) for name in list_folder(spark, path)
+                  if name.startswith("v=") and path_exists(spark, f"{path}/{name}/_SUCCESS"))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    versions = _versions(path)
+    versions = _versions(spark, path)
     if not versions:
         return None
     return spark.read.parquet(f"{path}/v={versions[-1]}")
@@ -36,7 +30,7 @@ def merge_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str])
     current = read_latest(spark, path)
     merged = rows if current is None else current.join(rows.select(*keys), on=keys, how="left_anti") \
         .unionByName(rows)
-    versions = _versions(path)
+    versions = _versions(spark, path)
     target = f"{path}/v={(versions[-1] + 1) if versions else 0}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

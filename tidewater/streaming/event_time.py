@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.lateness import LATE, ON_TIME, TOO_LATE
 from tidewater.operators.scan import blocks_from_bounds, previous_values, rows_per_block, running, single_block
 from tidewater.operators.windows import coldest
+from tidewater.session import list_folder, path_exists
 from tidewater.streaming.sinks import write_batch
 
 PROGRESS = "progress"
@@ -31,25 +32,10 @@ PROGRESS = "progress"
 
 # ------------------------------------------------------------ versioned state
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def state_versions(spark: SparkSession, path: str) -> list[int]:
     """Batch ids with a completely written state under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(st.getPath(), f"{PROGRESS}/_SUCCESS")
-        if name.startswith("batch_id=") and fs.exists(done):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(int(name.split("=", 1)[1]) for name in list_folder(spark, path)
+                  if name.startswith("batch_id=") and path_exists(spark, f"{path}/{name}/{PROGRESS}/_SUCCESS"))
 
 
 class BatchState:
