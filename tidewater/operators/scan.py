@@ -110,6 +110,9 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
             summary_aggs.append(F.min_by(v, F.struct(*[F.col(c) for c in order])).alias(name))
         else:
             raise ValueError(f"unknown running aggregate {kind!r}")
+    if blocking.blocks == 1:
+        # Everything is one block: nothing to carry, no summary and no join.
+        return _running_within(d, keys, order, specs, vals, incl, carried=False)
     summary = d.groupBy(*keys, BLOCK).agg(*summary_aggs)
     prev = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -126,12 +129,20 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
         carry_cols.append(carry.alias(f"_carry_{name}"))
     carry = summary.select(*keys, BLOCK, *carry_cols)
     joined = _join_carry(d, carry, keys, blocking)
+    return _running_within(joined, keys, order, specs, vals, incl, carried=True)
 
+
+def _running_within(joined: DataFrame, keys, order, specs, vals, incl, carried: bool) -> DataFrame:
     out = joined
     for name, kind, _ in specs:
         v = vals[name]
         win = (Window.partitionBy(*keys, BLOCK).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, 0 if incl[name] else -1))
+        if not carried:
+            within = {"count": F.count(F.lit(1)), "sum": F.sum(v), "max": F.max(v), "min": F.min(v),
+                      "first": F.first(v)}[kind]
+            out = out.withColumn(name, within.over(win))
+            continue
         carry = F.col(f"_carry_{name}")
         if kind == "count":
             res = F.coalesce(carry, F.lit(0)) + F.count(F.lit(1)).over(win)
@@ -145,7 +156,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
         else:
             res = F.coalesce(carry, F.first(v).over(win))
         out = out.withColumn(name, res)
-    return out.drop(BLOCK, *[f"_carry_{name}" for name, _, _ in specs])
+    return out.drop(BLOCK, *([f"_carry_{name}" for name, _, _ in specs] if carried else []))
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], value, n: int,
@@ -161,6 +172,9 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
     v = F.col(value) if isinstance(value, str) else value
     d = df.withColumn(BLOCK, blocking.block()).withColumn("_v", v)
     order_cols = [F.col(c) for c in order]
+    if blocking.blocks == 1:
+        win = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols).rowsBetween(-n, -1)
+        return d.withColumn(name, F.collect_list("_v").over(win)).drop(BLOCK, "_v")
     if n == 1:
         # The last row of each block is a plain aggregate, combined map-side. With a
         # single order column the buffer is fixed-width, so Spark hashes instead of sorting.
