@@ -46,6 +46,10 @@ class BatchState:
 
     @classmethod
     def before(cls, spark: SparkSession, path: str, batch_id: int) -> "BatchState":
+        # Batches run one after another, so the state of batch_id - 1 is normally
+        # there; the folder is listed only when it is not (the first batch).
+        if batch_id > 0 and path_exists(spark, f"{path}/batch_id={batch_id - 1}/{PROGRESS}/_SUCCESS"):
+            return cls(spark, path, batch_id - 1)
         older = [v for v in state_versions(spark, path) if v < batch_id]
         return cls(spark, path, older[-1] if older else None)
 

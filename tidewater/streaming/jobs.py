@@ -48,10 +48,8 @@ def state_partitions(spark: SparkSession) -> int:
     return int(conf) if conf else spark.sparkContext.defaultParallelism
 
 
-def _start(writer, trigger_once: bool = True, spark: SparkSession | None = None) -> StreamingQuery:
+def _start(spark: SparkSession, writer, trigger_once: bool = True) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if trigger_once else writer
-    if spark is None:
-        return writer.start()
     # The query plans its shuffles and state with the session settings of its start.
     with _shuffle_partitions(spark, state_partitions(spark)):
         return writer.start()
@@ -62,7 +60,7 @@ def _start(writer, trigger_once: bool = True, spark: SparkSession | None = None)
 def ingest_lines(spark: SparkSession, landing: str, out: str, checkpoint: str) -> StreamingQuery:
     """Append every line of the files landing under ``landing`` to a Parquet table, once."""
     lines = stream_text_lines(spark, landing)
-    return _start(spark=spark, writer=lines.writeStream.format("parquet").option("path", out)
+    return _start(spark, lines.writeStream.format("parquet").option("path", out)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
@@ -79,7 +77,7 @@ def feed_parse(spark: SparkSession, feed: DataFrame, readings_out: str, quaranti
         finally:
             parsed.unpersist()
 
-    return _start(spark=spark, writer=feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+    return _start(spark, feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
 
 def csv_export(spark: SparkSession, feed: DataFrame, wanted: str, out: str, checkpoint: str) -> StreamingQuery:
@@ -87,7 +85,7 @@ def csv_export(spark: SparkSession, feed: DataFrame, wanted: str, out: str, chec
     lines = feed.where(F.col("value").startswith(f"{wanted},"))
     records = transforms.accepted(transforms.parse_lines(lines))
     result = records.where(F.col("id") == F.lit(wanted)).select("id", "temperature")
-    return _start(spark=spark, writer=csv_stream_writer(result, out, checkpoint))
+    return _start(spark, csv_stream_writer(result, out, checkpoint))
 
 
 def threshold_split(spark: SparkSession, readings: DataFrame, high_out: str, low_out: str,
@@ -104,7 +102,7 @@ def threshold_split(spark: SparkSession, readings: DataFrame, high_out: str, low
         finally:
             tagged.unpersist()
 
-    return _start(spark=spark, writer=readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+    return _start(spark, readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
 
 # ------------------------------------------------------------ built-in stateful aggregates
@@ -113,7 +111,7 @@ def word_counts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str
     """Running word counts; each batch's updated counts are kept per batch id."""
     words = lines.select(F.explode(split_fields("value", " ")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(spark=spark, writer=counts.writeStream.outputMode("update")
+    return _start(spark, counts.writeStream.outputMode("update")
                   .foreachBatch(lambda b, i: write_batch(b, i, out)).option("checkpointLocation", checkpoint))
 
 
@@ -121,14 +119,14 @@ def group_count_avg(spark: SparkSession, readings: DataFrame, out: str, checkpoi
     """Running count and mean per sensor, emitted as updated rows per batch."""
     agg = (valid_readings(readings).groupBy("id")
            .agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp")))
-    return _start(spark=spark, writer=agg.writeStream.outputMode("update")
+    return _start(spark, agg.writeStream.outputMode("update")
                   .foreachBatch(lambda b, i: write_batch(b, i, out)).option("checkpointLocation", checkpoint))
 
 
 def key_counts(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Running row count per sensor id (all rows with an id count)."""
     agg = readings.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
-    return _start(spark=spark, writer=agg.writeStream.outputMode("update")
+    return _start(spark, agg.writeStream.outputMode("update")
                   .foreachBatch(lambda b, i: write_batch(b, i, out)).option("checkpointLocation", checkpoint))
 
 
@@ -141,7 +139,7 @@ def session_counts(spark: SparkSession, readings: DataFrame, out: str, checkpoin
                 .agg(F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("last_ts"))
                 .select("id", F.unix_seconds(F.col("s.start")).alias("session_start"),
                         F.unix_seconds(F.col("s.end")).alias("session_end"), "cnt"))
-    return _start(spark=spark, writer=sessions.writeStream.format("parquet").option("path", out)
+    return _start(spark, sessions.writeStream.format("parquet").option("path", out)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
@@ -158,7 +156,7 @@ def coldest_windows_cheap(spark: SparkSession, readings: DataFrame, out: str, ch
     coldest = F.min(F.struct("temperature", "seq", "ts")).alias("m")
     agg = (rows.groupBy("id", F.window("rt", size).alias("w")).agg(coldest)
            .select("id", F.unix_seconds(F.col("w.end")).alias("window_end"), "m.seq", "m.ts", "m.temperature"))
-    return _start(spark=spark, writer=agg.writeStream.outputMode("update")
+    return _start(spark, agg.writeStream.outputMode("update")
                   .foreachBatch(lambda b, i: write_batch(b, i, out)).option("checkpointLocation", checkpoint))
 
 
@@ -173,7 +171,7 @@ def latest_upsert(spark: SparkSession, readings: DataFrame, url: str, table: str
                   .agg(F.max_by("temperature", "seq").alias("temp")))
         jdbc.upsert(spark, latest, url, table, driver=driver, staging=f"{table}_staging")
 
-    return _start(spark=spark, writer=readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+    return _start(spark, readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
 
 # ------------------------------------------------------------ per-key processors
@@ -184,7 +182,7 @@ def _keyed(spark: SparkSession, readings: DataFrame, processor, output: str, out
     configure(spark)
     result = readings.groupBy("id").transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode=time_mode)
-    return _start(spark=spark, writer=result.writeStream.format("parquet").option("path", out)
+    return _start(spark, result.writeStream.format("parquet").option("path", out)
                   .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
@@ -219,7 +217,7 @@ def rising_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint
 def _event_time_job(spark: SparkSession, readings: DataFrame, fn, checkpoint: str) -> StreamingQuery:
     configure(spark)
     rows = valid_readings(readings).select("seq", "id", "ts", "temperature")
-    return _start(spark=spark, writer=rows.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint))
+    return _start(spark, rows.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint))
 
 
 def tumble_count_avg(spark: SparkSession, readings: DataFrame, out: str, state: str, checkpoint: str,
