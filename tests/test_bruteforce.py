@@ -11,7 +11,7 @@ from tidewater.operators.scan import plan_blocks
 from tidewater.operators.stateful import apply_map_edits
 
 
-def _rising_reference(rows, interval):
+def _rising_replay(rows, interval):
     """Step-by-step timer rules per key, in arrival order."""
     by_key = defaultdict(list)
     for r in sorted(rows, key=lambda r: r[0]):
@@ -44,7 +44,7 @@ def test_rising_alerts_follow_the_timer_rules(spark, seed):
         c = clock - rng.choice([0, 0, 0, 0, 2])
         rows.append((seq, rng.choice(["a", "b", "hot", "hot", "hot"]), c, float(rng.randint(0, 6))))
     df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
-    expected = _rising_reference(rows, 10)
+    expected = _rising_replay(rows, 10)
     for target in (10**9, 37):
         got = {(r["id"], r["fire_at"]) for r in alerts.rising_alerts(df, "ts", 10, plan_blocks(df, "seq", target)).collect()}
         assert got == expected

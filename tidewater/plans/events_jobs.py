@@ -49,7 +49,7 @@ def lateness_classes(readings: DataFrame, size: int = 86_400, delay: int = 3_600
     return c.select("seq", "id", F.col("ts").alias("t"), "window_end", "class")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _EVENTS_CTE = """ev0 AS (
   SELECT event_id AS seq, 'sensor_' || CAST(user_id AS VARCHAR) AS id, epoch_us(ts) // 1000000 AS ts,

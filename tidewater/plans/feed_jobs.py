@@ -87,7 +87,7 @@ def sensor_csv_export(spark: SparkSession, folder: str, wanted: str = "sensor_1"
     return read_csv(spark, f"{out}/out", "id STRING, temperature DOUBLE")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 LINE_LENGTH_SQL = f"SELECT seq, {utf16_length_sql('value')} AS length FROM sensor_feed"
 

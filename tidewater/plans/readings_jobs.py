@@ -227,7 +227,7 @@ def single_partition(spark: SparkSession, folder: str) -> DataFrame:
     return partitioning.with_partition_index(rows)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 # Plain window SQL over the table ``sensor_readings`` that states what each job
 # returns. The tests run it in DuckDB and compare it with the Spark job.
 

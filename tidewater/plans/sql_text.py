@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the SQL that states each job's result.
 
 They restate, in plain SQL, the field-splitting and text rules of
 :mod:`tidewater.functions`; the tests use them to check the Spark jobs.

@@ -24,7 +24,7 @@ def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.document_word_count(read_table(spark, folder, "documents").select("text"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _WORDS = split_fields_sql("value", " ")
 

@@ -68,7 +68,7 @@ def reading_topic_publish(spark: SparkSession, folder: str, servers: str | None
     return spark.read.parquet(out).select("partition_id", "msg_offset", "value")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 _TOPIC_PARSED = parsed_feed_sql(
     "(SELECT partition_id, msg_offset, TRY(decode(value)) AS body FROM sensor_topic WHERE value IS NOT NULL)",

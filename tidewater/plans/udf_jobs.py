@@ -69,7 +69,7 @@ def task_index_map(spark: SparkSession, folder: str) -> DataFrame:
     return udfs.map_with_task_context(readings(spark, folder, ("seq", "id")), ["seq", "id"])
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ result SQL
 
 ID_HASH_TAG_SQL = """
 WITH u AS (SELECT seq, id, ts, list_transform(str_split(id, ''), lambda c: unicode(c)) AS units
