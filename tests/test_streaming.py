@@ -109,3 +109,21 @@ def test_grouped_result_is_refused_by_append_csv(spark, tmp_path):
     agg = spark.readStream.text(str(lines)).groupBy("value").count()
     with pytest.raises(Exception):
         csv_stream_writer(agg, str(tmp_path / "out"), str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+
+
+def test_stream_sessions_equal_batch_sessions_once_closed(spark):
+    from tidewater.operators import windows
+
+    rng = random.Random(21)
+    rows, ts = [], 0
+    for seq in range(1, 400):
+        ts += rng.choice([1, 5, 30, 60, 61, 200])
+        rows.append((seq, rng.choice(["a", "b"]), ts, 1.0, None))
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double, pt timestamp")
+    base = _land_and_run(spark, df, lambda p, b: jobs.session_counts(
+        spark, stream_readings(spark, p, max_files_per_trigger=1), f"{b}/out", f"{b}/ckpt"), 3)
+    streamed = spark.read.parquet(f"{base}/out").collect()
+    # Append mode emits a session once the watermark (2 s behind the latest time) passes its end.
+    closed_before = ts - 2
+    batch = [r for r in windows.sessions(df, 60).collect() if r["session_end"] <= closed_before]
+    assert sorted(tuple(r) for r in streamed) == sorted(tuple(r) for r in batch)
