@@ -127,3 +127,19 @@ def test_stream_sessions_equal_batch_sessions_once_closed(spark):
     closed_before = ts - 2
     batch = [r for r in windows.sessions(df, 60).collect() if r["session_end"] <= closed_before]
     assert sorted(tuple(r) for r in streamed) == sorted(tuple(r) for r in batch)
+
+
+def test_cheap_coldest_windows_equal_batch_without_late_readings(spark):
+    from tidewater.operators import windows
+
+    rng = random.Random(8)
+    rows, ts = [], 0
+    for seq in range(1, 300):
+        ts += rng.choice([0, 1, 4, 9])
+        rows.append((seq, rng.choice(["a", "b", "c"]), ts, float(rng.randint(-3, 3)), None))
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double, pt timestamp")
+    base = _land_and_run(spark, df, lambda p, b: jobs.coldest_windows_cheap(
+        spark, stream_readings(spark, p, max_files_per_trigger=1), f"{b}/out", f"{b}/ckpt"), 3)
+    got = read_latest_per_key(spark, f"{base}/out", ["id", "window_end"])
+    assert_same_rows(got.select("id", "window_end", "seq", "ts", "temperature").collect(),
+                     windows.tumble_min_reading(df, 15).collect())
