@@ -91,3 +91,23 @@ def test_parse_rules(spark):
     for i, (line, ok, id_, ts, t) in enumerate(FEED_CASES):
         r = got[i]
         assert (r["ok"], r["id"], r["ts"], r["temperature"]) == (ok, id_, ts, t), line
+
+
+def test_sql_and_python_table_functions_split_alike(spark):
+    from tidewater.functions.udfs import register_split_words, register_split_words_sql
+    from tidewater.session import ship_package
+
+    ship_package(spark)
+    values = ["sensor_10", " sensor_3", "_a__b__", "___", "", "x", "é_\U0001F600", "a.b..c"]
+    spark.createDataFrame([(i, v) for i, v in enumerate(values)], "seq long, id string") \
+        .createOrReplaceTempView("split_inputs")
+    for sep in ["_", "."]:
+        py = register_split_words(spark, sep, "split_py")
+        sql = register_split_words_sql(spark, sep, "split_sql")
+        rows = {}
+        for fn in (py, sql):
+            rows[fn] = sorted(tuple(r) for r in spark.sql(
+                f"SELECT i.seq, s.pos, s.word, s.length FROM split_inputs i, LATERAL {fn}(i.id) s").collect())
+        assert rows[py] == rows[sql]
+        if sep == "_":
+            assert (0, 1, "10", 2) in rows[sql] and not [r for r in rows[sql] if r[0] == 3]

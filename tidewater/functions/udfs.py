@@ -8,6 +8,8 @@ really is user code, and then batched through Arrow.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
@@ -60,11 +62,31 @@ def split_words_udtf(sep: str):
 
 
 def register_split_words(spark: SparkSession, sep: str = "_", name: str = "split_words") -> str:
-    """Register the splitting table function for lateral use in SQL."""
+    """Register the Python splitting table function for lateral use in SQL."""
     spark.udtf.register(name, split_words_udtf(sep))
     return name
 
 
+SPLIT_WORDS_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING)
+RETURNS TABLE (pos INT, word STRING, length INT)
+RETURN SELECT pos, word, CAST(octet_length(encode(word, 'UTF-16BE')) / 2 AS INT) AS length
+FROM (SELECT posexplode(CASE WHEN s RLIKE '^(?:{sep})+\\\\z' THEN array()
+                             ELSE split(regexp_replace(s, '(?:{sep})+\\\\z', ''), '{sep}', -1) END) AS (pos, word))
+"""
+
+
+def register_split_words_sql(spark: SparkSession, sep: str = "_", name: str = "split_words") -> str:
+    """Register the splitting table function as a SQL table function.
+
+    Same rows as :func:`split_words_udtf`, but defined in SQL, so it runs inside
+    the JVM with the rest of the query instead of calling Python per row.
+    """
+    pattern = re.escape(sep).replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(SPLIT_WORDS_SQL.format(name=name, sep=pattern))
+    return name
+
+
 # ------------------------------------------------------------ aggregate
 
 class AvgAccumulator:

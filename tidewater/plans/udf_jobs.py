@@ -22,9 +22,12 @@ def id_hash_tag(spark: SparkSession, folder: str, factor: int = 13) -> DataFrame
 
 
 def id_split_udtf(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reading joined laterally with the registered id-splitting table function."""
-    ship_package(spark)
-    name = udfs.register_split_words(spark, "_", "split_words")
+    """Each reading joined laterally with the registered id-splitting table function.
+
+    The function is registered as a SQL table function, so the split runs in the
+    JVM; ``udfs.register_split_words`` registers the same function in Python.
+    """
+    name = udfs.register_split_words_sql(spark, "_", "split_words")
     readings(spark, folder, ("seq", "id", "ts")).createOrReplaceTempView("readings_ids")
     return spark.sql(f"""
         SELECT r.seq, r.id, r.ts, s.pos, s.word, s.length
