@@ -29,6 +29,11 @@ def split_fields(value, sep: str) -> Column:
     """
     v = _col(value)
     q = re.escape(sep)
+    if len(sep) == 1:
+        # One character: trimming it from the right needs no regular expression.
+        stripped = F.rtrim(v, F.lit(sep))
+        return F.when((stripped == F.lit("")) & (v != F.lit("")), F.array().cast("array<string>")) \
+            .otherwise(F.split(stripped, q, -1))
     # \z is the absolute end; $ would also match before a final line break.
     parts = F.split(F.regexp_replace(v, f"(?:{q})+\\z", ""), q, -1)
     return F.when(v.rlike(f"^(?:{q})+\\z"), F.array().cast("array<string>")).otherwise(parts)
