@@ -5,10 +5,12 @@ Every job takes ``(spark, folder)`` and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, mixing
+from tidewater.llm import bpe, exact_dedup, mixing, simhash
 from tidewater.llm.store import saved
 from tidewater.sources.tables import read_table
 
@@ -26,3 +28,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sizes = saved(docs.select("doc_id", "source", mixing.word_count().alias("size")), "mix-sizes")
     return mixing.mixed_copies(sizes, MIX_WEIGHTS, size=F.col("size")).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near-duplicates by SimHash?"""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=3)
+
+
+def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens has each document, with digests of its ids and of what they decode to?"""
+    return bpe.encoding_digests(read_table(spark, folder, "documents"),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
