@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, exact_dedup, mixing, simhash
+from tidewater.llm import bpe, exact_dedup, mixing, quality_ranker, quality_trees, simhash
 from tidewater.llm.store import saved
 from tidewater.sources.tables import read_table
 
@@ -39,3 +39,13 @@ def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens has each document, with digests of its ids and of what they decode to?"""
     return bpe.encoding_digests(read_table(spark, folder, "documents"),
                                 os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """How good is each document, and which ones pass?"""
+    return quality_ranker.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents keep to the limits and look good to the trees?"""
+    return quality_trees.judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
