@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, exact_dedup, mixing, quality_ranker, quality_trees, simhash
+from tidewater.llm import (bpe, exact_dedup, language, mixing, quality_ranker, quality_trees, simhash,
+                           token_counts)
 from tidewater.llm.store import saved
 from tidewater.sources.tables import read_table
 
@@ -49,3 +50,15 @@ def quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents keep to the limits and look good to the trees?"""
     return quality_trees.judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens has each document, and which ones pass a context of 1024?"""
+    counted = token_counts.token_counts(read_table(spark, folder, "documents"),
+                                        os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which language is each document in?"""
+    return language.languages_of(read_table(spark, folder, "documents"))
