@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bpe, exact_dedup, language, mixing, quality_ranker, quality_trees, simhash,
-                           token_counts)
+from tidewater.llm import (bpe, exact_dedup, language, maxent_lm, mixing, quality_ranker, quality_trees,
+                           simhash, token_counts)
 from tidewater.llm.store import saved
 from tidewater.sources.tables import read_table
 
@@ -62,3 +62,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Which language is each document in?"""
     return language.languages_of(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document under a model of the others?"""
+    return maxent_lm.text_scores(read_table(spark, folder, "documents"))
