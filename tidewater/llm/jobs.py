@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (bpe, exact_dedup, language, maxent_lm, mixing, quality_ranker, quality_trees,
-                           simhash, token_counts)
+                           simhash, token_counts, url_filter)
 from tidewater.llm.store import saved
 from tidewater.sources.tables import read_table
 
 MIX_WEIGHTS = [3, 1, 2]
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +74,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document under a model of the others?"""
     return maxent_lm.text_scores(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, by their URL?"""
+    return url_filter.judged_urls(read_table(spark, folder, "pages"), URL_RULES)
