@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import SLAB
+from tidewater.llm.words import SLAB, byte_slices
 from tidewater.session import ship_package
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -276,7 +276,7 @@ def load(ranks_text: bytes) -> ByteBPE:
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Token ids of every text and what they decode to.
 
-    Returns ``doc_id``, ``ids`` (array), ``decoded`` (binary). A null text is encoded as the empty text.
+    Returns ``doc_id``, ``ids`` (array) and ``decoded`` (binary). A null text is encoded as the empty text.
     ``ranks_path`` is a rank file of byte-level BPE tokens, read on the driver.
     """
     def rows(bpe: ByteBPE, texts: list[str]):
@@ -321,7 +321,8 @@ def _map_texts(docs: DataFrame, ranks_path: str, rows, schema: str) -> DataFrame
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks.value)
         for part in parts:
-            texts = [text or "" for text in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *rows(bpe, texts)], names)
+            for some in byte_slices(part):
+                texts = [text or "" for text in some.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), *rows(bpe, texts)], names)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, schema)

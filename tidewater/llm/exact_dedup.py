@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import saved
@@ -20,7 +20,7 @@ INDEX_SCHEMA = "digest binary, keep_id bigint, keep_row bigint, batch string"
 _LOWEST = -(1 << 63)
 
 
-def text_digest(text="text"):
+def text_digest(text: str = "text") -> Column:
     """SHA-256 of the unchanged text in UTF-8; null counts as the empty text."""
     return F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
 
@@ -78,12 +78,22 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, scratch_dir(spark, "digest-index") + "/table")
 
 
+def row_key() -> Column:
+    """``doc_id`` as a join key that is never null."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+
+
+def matching_rows(docs: DataFrame, stays: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose id and text digest are in ``stays`` (``row_key``, ``digest``).
+
+    Rows that repeat both id and text come back once.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"), text_digest().alias("digest"))
+    # Repeats meet on the keys of the join, so dropping them needs no further shuffle.
+    return rows.join(stays, ["row_key", "digest"], "left_semi").dropDuplicates(["row_key", "digest"]).select("doc.*")
+
+
 def distinct_texts(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, that stay after deduplication."""
     kept = (index or new_index(docs.sparkSession)).add(docs).filter("kept")
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    stays = kept.select(key.alias("row_key"), F.unhex("text_sha256").alias("digest"))
-    rows = docs.select(F.struct("*").alias("doc"), key.alias("row_key"), text_digest().alias("digest"))
-    # The join leaves rows that repeat both id and text; they meet on the same keys, so
-    # dropping the repeats needs no further shuffle.
-    return rows.join(stays, ["row_key", "digest"], "left_semi").dropDuplicates(["row_key", "digest"]).select("doc.*")
+    return matching_rows(docs, kept.select(row_key().alias("row_key"), F.unhex("text_sha256").alias("digest")))

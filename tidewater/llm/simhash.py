@@ -24,7 +24,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.llm.exact_dedup import matching_rows, row_key, text_digest
 from tidewater.llm.graph import components
 from tidewater.llm.store import saved
 from tidewater.llm.words import as_bytes, slabs
@@ -73,14 +75,15 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``code`` (the SimHash) of every row of ``docs``."""
+    """The rows of ``docs`` with ``code``, the SimHash of ``text``, in place of the text."""
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             codes = [fingerprint(text, shingle) for text in as_bytes(part.column("text"))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(codes, pa.int64())], ["doc_id", "code"])
+            yield part.drop_columns(["text"]).append_column("code", pa.array(codes, pa.int64()))
 
     ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, "doc_id bigint, code bigint")
+    others = docs.drop("text")
+    return docs.mapInArrow(batches, StructType([*docs.drop("text").schema, StructField("code", LongType())]))
 
 
 # ---- the index
@@ -268,6 +271,18 @@ def code_links(codes: DataFrame, max_bits: int, node_limit: int = NODE_LIMIT) ->
             return found
 
 
+def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """The rows of ``docs`` with ``code`` instead of ``text``, and their group: ``root`` and ``component_id``."""
+    coded = saved(fingerprints(docs, shingle), "simhash-codes")
+    firsts = saved(coded.groupBy("code").agg(F.min("doc_id").alias("first")), "simhash-distinct")
+    groups = saved(components(code_links(firsts.select("code"), max_bits)), "simhash-components")
+    members = firsts.join(groups.withColumnRenamed("node", "code"), "code", "left").select(
+        "code", "first", F.coalesce("root", "code").alias("root"))
+    least = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    placed = saved(members.join(least, "root").select("code", "root", "component_id"), "simhash-placed")
+    return coded.join(placed, "code")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The group of near-duplicates of each document.
 
@@ -276,12 +291,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     shingle are hashed whole; null, empty and blank texts have fingerprint zero and are linked like
     any other. A null ``doc_id`` never names a group that has an id.
     """
-    coded = saved(fingerprints(docs, shingle), "simhash-codes")
-    firsts = saved(coded.groupBy("code").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    groups = saved(components(code_links(firsts.select("code"), max_bits)), "simhash-components")
-    members = firsts.join(groups.withColumnRenamed("node", "code"), "code", "left").select(
-        "code", "first", F.coalesce("root", "code").alias("root"))
-    least = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    placed = saved(members.join(least, "root").select("code", "component_id"), "simhash-placed")
-    return coded.join(placed, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
-                                             "component_id")
+    return grouped(docs.select(F.col("doc_id").cast("bigint"), "text"), shingle, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One row of ``docs`` from every group of near-duplicates, with all its columns: that of the smallest ``doc_id``."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), "text")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
+    stays = grouped(rows, shingle, max_bits).groupBy("root").agg(first).select("first.doc_id", "first.digest")
+    return matching_rows(docs, stays.select(row_key().alias("row_key"), "digest"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLAB = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -29,3 +31,12 @@ def slabs(text: bytes, size: int = SLAB) -> Iterator[bytes]:
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The strings of an Arrow column in UTF-8; null becomes the empty text."""
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
+
+
+def byte_slices(part: pa.RecordBatch, size: int = 4 * SLAB) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``part`` with about ``size`` bytes of ``text`` each; one row may have more."""
+    lengths = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(lengths, dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for at, end in zip(starts, [*starts[1:], len(part)]):
+        yield part.slice(at, end - at)
