@@ -100,3 +100,69 @@ def test_map_edits(spark):
     df = spark.createDataFrame(rows, "seq long, id string, op string, entry string, value double")
     got = sorted(tuple(r) for r in apply_map_edits(df).collect())
     assert got == [("s", "e", None), ("t", "x", 1.0)]
+
+
+def test_mean_is_callable_by_one_name(spark):
+    from tidewater.functions.udfs import register_avg
+    from tidewater.session import ship_package
+
+    ship_package(spark)
+    name, _ = register_avg(spark, "mean_of")
+    spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 5.0)], "id string, t double").createOrReplaceTempView("few")
+    assert dict(map(tuple, spark.sql(f"SELECT id, {name}(t) FROM few GROUP BY id").collect())) == {"a": 1.5, "b": 5.0}
+
+
+def test_hash_factor_has_a_default(spark):
+    from tidewater.functions.udfs import register_string_hash
+
+    name = register_string_hash(spark, "hash_code")
+    row = spark.sql(f"SELECT {name}('sensor_1') AS a, {name}('sensor_1', 13) AS b, {name}('sensor_1', 1) AS c").first()
+    assert row.a == row.b != row.c
+
+
+def test_grouped_results_are_refused_by_csv(spark, tmp_path):
+    import pytest
+
+    from tidewater.sinks.files import UpdatingResultError, write_csv
+
+    df = spark.createDataFrame([("a", 1.0)], "id string, t double")
+    write_csv(df, f"{tmp_path}/rows")
+    with pytest.raises(UpdatingResultError):
+        write_csv(df.groupBy("id").count(), f"{tmp_path}/counts")
+
+
+def test_tear_down_runs_once_per_task_also_after_a_failure(spark, tmp_path):
+    import os
+    import uuid
+
+    import pytest
+    from pyspark.errors import PythonException
+
+    from tidewater.functions.udfs import map_with_task_context
+
+    folder = str(tmp_path)
+
+    def start():
+        mark = uuid.uuid4().hex
+        open(f"{folder}/start-{mark}", "w").close()
+        return mark
+
+    def end(mark):
+        open(f"{folder}/end-{mark}", "w").close()
+
+    def marks():
+        names = os.listdir(folder)
+        return [{n.split("-")[1] for n in names if n.startswith(kind)} for kind in ("start", "end")]
+
+    rows = spark.range(0, 40, 1, 4)
+    assert map_with_task_context(rows, ["id"], start, end).select("task").distinct().count() == 4
+    started, ended = marks()
+    assert len(started) == 4 and started == ended
+
+    def fail(batch, resource):
+        raise ValueError("made-up failure")
+
+    with pytest.raises(PythonException, match="made-up failure"):
+        map_with_task_context(rows, ["id"], start, end, fail).collect()
+    started, ended = marks()
+    assert len(started) > 4 and started == ended

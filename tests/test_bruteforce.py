@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tidewater.operators import alerts, windows
-from tidewater.operators.scan import plan_blocks
+from tidewater.operators.scan import Blocking
 from tidewater.operators.stateful import apply_map_edits
 
 
@@ -46,7 +46,7 @@ def test_rising_alerts_follow_the_timer_rules(spark, seed):
     df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
     expected = _rising_replay(rows, 10)
     for target in (10**9, 37):
-        got = {(r["id"], r["fire_at"]) for r in alerts.rising_alerts(df, "ts", 10, plan_blocks(df, "seq", target)).collect()}
+        got = {(r["id"], r["fire_at"]) for r in alerts.rising_alerts(df, "ts", 10, Blocking("seq", target)).collect()}
         assert got == expected
 
 
@@ -82,7 +82,7 @@ def test_sessions_follow_the_gap_rule(spark):
             prev, n = t, n + 1
         expected.append((key, start, prev + 60, n))
     df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
-    got = sorted(tuple(r) for r in windows.sessions(df, 60, blocking=plan_blocks(df, "ts", 23)).collect())
+    got = sorted(tuple(r) for r in windows.sessions(df, 60).collect())
     assert got == sorted(expected)
 
 

@@ -56,6 +56,7 @@ def test_registered_hash_function_equals_expression(spark):
 @pytest.mark.parametrize("value,expected", [
     (37.1, "37.1"), (30.0, "30.0"), (-0.0, "-0.0"), (0.1 + 0.2, "0.30000000000000004"),
     (-12.3456, "-12.3456"), (1e-5, "0.00001"), (123456789.0, "123456789.0"),
+    (1.234567e-13, "0.0000000000001234567"), (-2.5e-300, "-0." + "0" * 299 + "25"), (1e22, "10000000000000000000000.0"),
 ])
 def test_decimal_text_is_shortest_round_trip(spark, value, expected):
     assert _one(spark, decimal_text("v"), value, "v double") == expected
@@ -82,6 +83,10 @@ FEED_CASES = [
     ("s,1,1.5f", False, None, None, None),
     (",1,2", True, "", 1, 2.0),
     ("s,,2", False, None, None, None),
+    ("a,123\r,20.0", False, None, None, None),
+    ("a,123\u0085,20.0", False, None, None, None),
+    ("a,123,20.0\u0085", False, None, None, None),
+    ("a,123,20.0\n", True, "a", 123, 20.0),
 ]
 
 

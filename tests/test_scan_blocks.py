@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tidewater.operators import aggregates, alerts, lateness, stateful, windows
-from tidewater.operators.scan import plan_blocks
+from tidewater.operators.scan import Blocking
 
 
 @pytest.fixture(scope="module")
@@ -50,13 +50,10 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_blocks_do_not_change_results(readings, name):
-    one = CASES[name](readings, plan_blocks(readings, "seq", 10**9))
-    many = CASES[name](readings, plan_blocks(readings, "seq", 17))
+    one = CASES[name](readings, Blocking("seq", 10**9))
+    many = CASES[name](readings, Blocking("seq", 17))
     _same(one, many)
 
 
-@pytest.mark.parametrize("name", ["over_rows", "sessions"])
-def test_event_time_blocks(readings, name):
-    fn = {"over_rows": lambda b: windows.over_rows_count_avg(readings, 2, b),
-          "sessions": lambda b: windows.sessions(readings, 60, blocking=b)}[name]
-    _same(fn(plan_blocks(readings, "ts", 10**9)), fn(plan_blocks(readings, "ts", 13)))
+def test_event_time_blocks(readings):
+    _same(*(windows.over_rows_count_avg(readings, 2, Blocking("ts", width)) for width in (10**9, 13)))

@@ -6,9 +6,9 @@ from tidewater.functions.text import (
     utf16_length,
     string_hash,
 )
-from tidewater.functions.parse import parse_columns, parse_line, PARSED_SCHEMA_DDL
+from tidewater.functions.parse import parse_columns, PARSED_SCHEMA_DDL
 
 __all__ = [
     "decimal_text", "split_fields", "utf16_length", "string_hash",
-    "parse_columns", "parse_line", "PARSED_SCHEMA_DDL",
+    "parse_columns", "PARSED_SCHEMA_DDL",
 ]

@@ -10,16 +10,17 @@ id exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_fields
 
 PARSED_SCHEMA_DDL = "ok boolean, id string, ts bigint, temperature double"
 
-_TS_PATTERN = r"^([+-]?[0-9]+)$"
-_NUMBER_PATTERN = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# \z is the absolute end of the text; $ would also match before a final line break.
+_TS_PATTERN = r"^([+-]?[0-9]+)\z"
+_NUMBER_PATTERN = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _checked_cast(text, pattern: str, type_: str):
@@ -50,21 +51,3 @@ def parse_columns(df: DataFrame, value: str = "value", keep=("seq",)) -> DataFra
                           F.when(F.col("ok"), F.col("_ts")).alias("ts"),
                           F.when(F.col("ok"), F.col("_t")).alias("temperature"))
 
-
-def parse_line(value) -> Column:
-    """A struct ``(ok, id, ts, temperature)``; fields are null when ``ok`` is false."""
-    v = F.col(value) if isinstance(value, str) else value
-    fields = split_fields(v, ",")
-    f1 = fields.getItem(0)
-    f2 = F.get(fields, 1)
-    f3 = F.regexp_replace(F.get(fields, 2), _EDGE_CONTROL, "")
-    ts = _checked_cast(f2, _TS_PATTERN, "bigint")
-    temp = _checked_cast(f3, _NUMBER_PATTERN, "double")
-    ok = (F.coalesce(F.size(fields) >= 3, F.lit(False)) & ts.isNotNull()
-          & F.coalesce(F.abs(temp) < F.lit(float("inf")), F.lit(False)))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, f1).alias("id"),
-        F.when(ok, ts).alias("ts"),
-        F.when(ok, temp).alias("temperature"),
-    )

@@ -62,7 +62,7 @@ def string_hash(value, factor=13) -> Column:
 
 
 STRING_HASH_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, factor INT) RETURNS INT
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, factor INT DEFAULT 13) RETURNS INT
 RETURN CAST(pmod(
     aggregate(
       transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{{4}})', 1),
@@ -76,9 +76,9 @@ def decimal_text(value) -> Column:
     """The shortest plain decimal text that reads back to the same double.
 
     At least one digit follows the point (``37.1``, ``30.0``, ``-0.0``). The
-    precisions 1 to 17 are tried in order inside one higher-order expression;
-    values that need more digits, and NaN or infinities, fall back to Spark's
-    own double-to-string form.
+    precisions 1 to 17 are tried in order inside one higher-order expression. Smaller
+    values come in scientific form from Spark and have their point moved. NaN and
+    infinities keep Spark's own text.
     """
     v = _col(value).cast("double")
 
@@ -88,4 +88,8 @@ def decimal_text(value) -> Column:
     shortest = F.aggregate(
         F.sequence(F.lit(1), F.lit(_MAX_FRACTION_DIGITS)), F.lit(None).cast("string"),
         lambda acc, d: F.coalesce(acc, F.when(fmt(d).cast("double") == v, fmt(d))))
-    return F.when(v.isNull(), F.lit(None).cast("string")).otherwise(F.coalesce(shortest, v.cast("string")))
+    text = v.cast("string")
+    part = [F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+?)0*E-([0-9]+)\z", i) for i in range(5)]
+    small = F.concat(part[1], F.lit("0."), F.repeat(F.lit("0"), part[4].try_cast("int") - 1), part[2],
+                     F.when(part[3] != "0", part[3]).otherwise(F.lit("")))
+    return F.when(v.isNotNull(), F.coalesce(shortest, F.when(part[0] != "", small), text))

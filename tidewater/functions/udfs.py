@@ -8,12 +8,14 @@ really is user code, and then batched through Arrow.
 
 from __future__ import annotations
 
+import logging
 import re
+import time
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import pandas_udf, udtf
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import DoubleType
 
 from tidewater.functions.text import STRING_HASH_SQL
 
@@ -109,9 +111,15 @@ class AvgAccumulator:
         return acc[0] / acc[1] if acc[1] else None
 
 
-@pandas_udf(ArrayType(DoubleType()))
-def avg_partial(values: pd.Series) -> list:
-    return AvgAccumulator.accumulate(AvgAccumulator.create(), values)
+def accumulate_batches(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, acc)``: one accumulator for every key and Arrow batch of ``df``, made where the rows are read."""
+    def run(batches):
+        for rows in batches:
+            groups = rows.groupby(key, sort=False)[value]
+            yield pd.DataFrame([(k, AvgAccumulator.accumulate(AvgAccumulator.create(), v)) for k, v in groups],
+                               columns=[key, "acc"])
+
+    return df.select(key, value).mapInPandas(run, f"{key} {df.schema[key].dataType.simpleString()}, acc array<double>")
 
 
 @pandas_udf(DoubleType())
@@ -122,17 +130,21 @@ def avg_final(accs: pd.Series) -> float:
     return AvgAccumulator.result(acc)
 
 
+@pandas_udf(DoubleType())
+def avg_whole(values: pd.Series) -> float:
+    return AvgAccumulator.result(AvgAccumulator.accumulate(AvgAccumulator.create(), values))
+
+
 def register_avg(spark: SparkSession, name: str = "avg_temp") -> tuple[str, str]:
-    """Register the mean as two aggregates: ``<name>_partial`` and ``<name>_final``.
+    """Register the mean as aggregate ``<name>(temperature)``, and its last step as ``<name>_merged(acc)``.
 
-    ``_partial`` accumulates a chunk of rows into ``[sum, count]``; ``_final``
-    merges accumulators and returns ``sum / count``. Grouped Python aggregates
-    get whole groups, so the partial step runs on bounded chunks of a key
-    (ranges of arrival order) and only the small accumulators meet per key.
+    A grouped Python aggregate gets a whole group at once, which suits groups that fit in a
+    task. For larger ones :func:`accumulate_batches` reduces the rows before the shuffle and
+    ``<name>_merged`` merges the accumulators that are left.
     """
-    spark.udf.register(f"{name}_partial", avg_partial)
-    spark.udf.register(f"{name}_final", avg_final)
-    return f"{name}_partial", f"{name}_final"
+    spark.udf.register(name, avg_whole)
+    spark.udf.register(f"{name}_merged", avg_final)
+    return name, f"{name}_merged"
 
 
 # ------------------------------------------------------------ table aggregate
@@ -170,10 +182,24 @@ def register_top_k(spark: SparkSession, k: int = 2, name: str = "top2") -> str:
 
 # ------------------------------------------------------------ per-task set-up
 
-def map_with_task_context(df: DataFrame, columns: list[str], setup=None, teardown=None) -> DataFrame:
+def start_task_log() -> tuple[logging.Logger, float]:
+    """Set-up of a mapping task: a logger and the time it started."""
+    log = logging.getLogger("tidewater.tasks")
+    log.info("mapping starts")
+    return log, time.monotonic()
+
+
+def end_task_log(resource: tuple[logging.Logger, float]) -> None:
+    """Tear-down of a mapping task, after success or failure."""
+    log, started = resource
+    log.info("mapping ended after %.3f s", time.monotonic() - started)
+
+
+def map_with_task_context(df: DataFrame, columns: list[str], setup=None, teardown=None, fn=None) -> DataFrame:
     """Map rows in Arrow batches with one ``setup`` and one ``teardown`` per task.
 
-    Adds ``task``, the index of the task (partition) that mapped the row.
+    Adds ``task``, the index of the task (partition) that mapped the row. ``fn(batch, resource)`` may
+    change a batch's values; ``resource`` is what ``setup`` returned.
     ``teardown`` runs in a ``finally`` block, so it also runs after a failure.
     """
     from pyspark import TaskContext
@@ -185,6 +211,8 @@ def map_with_task_context(df: DataFrame, columns: list[str], setup=None, teardow
         try:
             for pdf in batches:
                 out = pdf[columns].copy()
+                if fn:
+                    out = fn(out, resource)
                 out["task"] = task
                 yield out
         finally:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_fields
-from tidewater.operators.scan import Blocking, plan_blocks, previous_values, running
+from tidewater.operators.scan import Blocking, row_blocks, running
 
 
 # ---------------------------------------------------------------- words
@@ -35,7 +35,7 @@ def running_word_count(lines: DataFrame, blocking: Blocking | None = None) -> Da
     a single task.
     """
     occ = words(lines)
-    blocking = blocking or plan_blocks(lines, "seq")
+    blocking = blocking or row_blocks(lines)
     out = running(occ, ["word"], ["seq", "pos"], [("count", "count", None)], blocking)
     return out.select("seq", "pos", "word", "count")
 
@@ -49,7 +49,7 @@ def group_count_avg(readings: DataFrame, key: str = "id") -> DataFrame:
 
 def running_count_avg(readings: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """Per reading, ``cnt`` and ``avg_temp`` of its key so far (seq order)."""
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     r = running(readings, ["id"], ["seq"],
                 [("cnt", "count", None), ("_sum", "sum", "temperature")], blocking)
     return r.withColumn("avg_temp", F.col("_sum") / F.col("cnt")).drop("_sum")
@@ -59,17 +59,17 @@ def group_changelog(readings: DataFrame, blocking: Blocking | None = None) -> Da
     """Change log of the per-key ``(cnt, avg_temp)`` result.
 
     The first reading of a key adds a row; every later one withdraws the previous
-    result (``is_add = false``) and adds the new one. A withdrawal repeats the
-    previous add row exactly (it is carried, not recomputed), so folding the log
-    leaves one row per key: the key's current result.
+    result (``is_add = false``) and adds the new one, so folding the log leaves one row
+    per key: the key's current result.
     """
-    blocking = blocking or plan_blocks(readings, "seq")
-    r = running_count_avg(readings, blocking).select("seq", "id", "cnt", "avg_temp")
-    r = previous_values(r, ["id"], ["seq"], "avg_temp", 1, blocking, "_prev")
-    add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("cnt"), F.col("avg_temp").alias("avg_temp"))
+    blocking = blocking or row_blocks(readings)
+    r = running(readings.select("seq", "id", "temperature"), ["id"], ["seq"],
+                [("cnt", "count", None), ("_sum", "sum", "temperature"),
+                 ("_prev_sum", "sum", "temperature", False)], blocking)
+    add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("cnt"), (F.col("_sum") / F.col("cnt")).alias("avg_temp"))
     withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("cnt"),
-                        F.get(F.col("_prev"), 0).alias("avg_temp"))
-    changes = F.when(F.size("_prev") > 0, F.array(add, withdraw)).otherwise(F.array(add))
+                        (F.col("_prev_sum") / F.nullif(F.col("cnt") - 1, F.lit(0))).alias("avg_temp"))
+    changes = F.when(F.col("cnt") > 1, F.array(add, withdraw)).otherwise(F.array(add))
     return (r.select("seq", "id", F.explode(changes).alias("c"))
             .select("seq", F.col("c.is_add").alias("is_add"), "id",
                     F.col("c.cnt").alias("cnt"), F.col("c.avg_temp").alias("avg_temp")))
@@ -79,7 +79,7 @@ def group_changelog(readings: DataFrame, blocking: Blocking | None = None) -> Da
 
 def running_max_reading(readings: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """The whole hottest reading so far per key; the earlier reading wins ties."""
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     best = F.struct(F.col("temperature").alias("t"), (-F.col("seq")).alias("neg_seq"),
                     F.col("seq").alias("seq"), F.col("ts").alias("ts"))
     r = running(readings, ["id"], ["seq"], [("_best", "max", best)], blocking)
@@ -89,7 +89,7 @@ def running_max_reading(readings: DataFrame, blocking: Blocking | None = None) -
 
 def running_max_first_fields(readings: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """Running maximum temperature; ``ts`` stays that of the key's first reading."""
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     r = running(readings, ["id"], ["seq"],
                 [("_max", "max", "temperature"), ("_first_ts", "first", "ts")], blocking)
     return r.select("seq", "id", F.col("_first_ts").alias("ts"), F.col("_max").alias("temperature"))
@@ -97,7 +97,7 @@ def running_max_first_fields(readings: DataFrame, blocking: Blocking | None = No
 
 def running_max_latest_ts(readings: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """Running maximum temperature with the current (latest-arrived) reading's ``ts``."""
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     r = running(readings, ["id"], ["seq"], [("_max", "max", "temperature")], blocking)
     return r.select("seq", "id", "ts", F.col("_max").alias("temperature"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Blocking, plan_blocks, previous_values, running
+from tidewater.operators.scan import Blocking, previous_values, row_blocks, running
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocking: Blocking | None = None,
@@ -16,11 +16,13 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocking: Blocking
     ``order`` lists the columns that give the arrival order (``seq`` first).
     """
     order = list(order)
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     h = previous_values(readings.select(*dict.fromkeys(["id", "temperature", *order])), ["id"], order,
                         "temperature", 1, blocking, "_h")
     prev = F.get(F.col("_h"), 0)
-    return (h.where((F.size("_h") == 1) & (F.abs(F.col("temperature") - prev) >= F.lit(threshold)))
+    jump = F.abs(F.col("temperature") - prev)
+    # NaN compares as larger than every number here, but it is no jump.
+    return (h.where((F.size("_h") == 1) & (jump >= F.lit(threshold)) & ~F.isnan(jump))
             .select("id", "seq", prev.alias("prev_temp"), F.col("temperature").alias("temp")))
 
 
@@ -41,7 +43,7 @@ def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking
     ``order`` lists the columns that give the arrival order; they must identify a row.
     """
     order = list(order)
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     base = readings.select(*dict.fromkeys(["id", "temperature", *order]), F.col(clock).alias("_c"))
     h = previous_values(base, ["id"], order, "temperature", 1, blocking, "_h")
     rise = F.coalesce(F.col("temperature") > F.get(F.col("_h"), 0), F.lit(False))
@@ -54,11 +56,11 @@ def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking
                      [("_run_in", "sum", "_flat", True), ("_run_before", "sum", "_flat", False)],
                      blocking)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
-    runs = (marked.where("_rise")
-            .groupBy("id", F.col("_run_in").alias("_run"))
-            .agg(F.sort_array(F.collect_list(F.struct(position.alias("_pos"), F.col("_c")))).alias("_times")))
-    ends = (marked.where(~F.col("_rise") & F.col("_run_before").isNotNull())
-            .select("id", F.col("_run_before").alias("_run"), F.col("_c").alias("_end")))
+    rises = F.when(F.col("_rise"), F.struct(position.alias("_pos"), F.col("_c")))
+    runs = (marked.groupBy("id", F.when(F.col("_rise"), F.col("_run_in")).otherwise(F.col("_run_before")).alias("_run"))
+            .agg(F.sort_array(F.collect_list(rises)).alias("_times"),
+                 F.max(F.when(~F.col("_rise"), F.col("_c"))).alias("_end"))
+            .where(F.size("_times") > 0))
     iv = F.lit(interval)
     times = F.transform("_times", lambda s: s["_c"])
     init = F.struct((F.get(times, 0) + iv).alias("t"),
@@ -70,5 +72,4 @@ def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking
         .otherwise(acc),
         lambda acc: F.when(F.col("_end").isNull() | (F.col("_end") >= acc["t"]),
                            F.array_append(acc["fired"], acc["t"])).otherwise(acc["fired"]))
-    return (runs.join(ends, on=["id", "_run"], how="left")
-            .select("id", F.explode(folded).alias("fire_at")))
+    return runs.select("id", F.explode(folded).alias("fire_at"))

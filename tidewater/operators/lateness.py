@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Blocking, plan_blocks, running
+from tidewater.operators.scan import Blocking, row_blocks, running
 from tidewater.operators.windows import coldest
 
 ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
@@ -20,14 +20,14 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late", "too_late"
 def with_watermark_column(readings: DataFrame, delay: int = 2, time: str = "ts", order: str = "seq",
                           blocking: Blocking | None = None, name: str = "wm") -> DataFrame:
     """Add ``wm``: largest ``time`` among earlier arrivals minus ``delay`` (null first)."""
-    blocking = blocking or plan_blocks(readings, order)
+    blocking = blocking or row_blocks(readings, order)
     r = running(readings, [], [order], [("_prev_max", "max", time)], blocking, inclusive=False)
     return r.withColumn(name, F.col("_prev_max") - F.lit(delay)).drop("_prev_max")
 
 
 def ascending_check(readings: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """``(seq, id, ts, prev_max, backwards)``: flag readings older than one seen before."""
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     r = running(readings.select("seq", "id", "ts"), [], ["seq"], [("prev_max", "max", "ts")],
                 blocking, inclusive=False)
     return r.select("seq", "id", "ts", "prev_max",
@@ -41,13 +41,17 @@ def classify(readings: DataFrame, size: int, delay: int, lateness: int, time: st
     On time: no watermark yet or ``wm < end``. Late: ``end <= wm < end + lateness``.
     Too late: the rest.
     """
-    w = with_watermark_column(readings, delay, time, blocking=blocking)
+    return window_classes(with_watermark_column(readings, delay, time, blocking=blocking), size, lateness, time)
+
+
+def window_classes(readings: DataFrame, size: int, lateness: int, time: str = "ts") -> DataFrame:
+    """Add ``window_end`` and ``class`` to readings that have a watermark ``wm``."""
     end = F.col(time) - F.pmod(F.col(time), F.lit(size)) + F.lit(size)
     wm = F.col("wm")
     cls = (F.when(wm.isNull() | (wm < F.col("window_end")), ON_TIME)
            .when(wm < F.col("window_end") + F.lit(lateness), LATE)
            .otherwise(TOO_LATE))
-    return w.withColumn("window_end", end).withColumn("class", cls)
+    return readings.withColumn("window_end", end).withColumn("class", cls)
 
 
 def too_late(readings: DataFrame, size: int = 15, delay: int = 2, lateness: int = 60,
@@ -70,7 +74,7 @@ def coldest_firings(classified: DataFrame, blocking: Blocking | None = None) ->
     on_time = (classified.where(F.col("class") == ON_TIME)
                .groupBy("id", "window_end").agg(F.min(coldest()).alias("_m")))
     late = classified.where(F.col("class") == LATE).select("seq", "id", "ts", "temperature", "window_end")
-    blocking = blocking or plan_blocks(late, "seq")
+    blocking = blocking or row_blocks(late)
     late = running(late, ["id", "window_end"], ["seq"],
                    [("fire_no", "count", None), ("_late_min", "min", coldest())], blocking)
     refired = (late.join(on_time, on=["id", "window_end"], how="left")

@@ -10,12 +10,13 @@ block the carry-in from the blocks before it; the carry is joined back on
 ``(key, block)``. Both the join and the window need the same hash partitioning,
 so the rows are shuffled once.
 
-The block width comes from one pass over the order column (min, max, count).
+Blocks have a fixed width, so every table size runs the same plan and no pass over the
+data is needed to choose them. A block of ``seq``, which is unique, never holds more
+rows than its width; blocks of a time column cover a fixed number of seconds.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -25,57 +26,30 @@ from pyspark.sql import types as T
 
 BLOCK = "_blk"
 ROWS_PER_BLOCK_CONF = "tidewater.scan.rowsPerBlock"
-DEFAULT_ROWS_PER_BLOCK = 4_000_000
-# A carry table with at most this many rows (one per block) is broadcast when
-# the scan has no key; beyond it the join shuffles.
-MAX_BROADCAST_BLOCKS = 200_000
+SECONDS_PER_BLOCK_CONF = "tidewater.scan.secondsPerBlock"
+ROWS_PER_BLOCK = 1_000_000
+SECONDS_PER_BLOCK = 3_600
 
 
 @dataclass(frozen=True)
 class Blocking:
-    """Equal-width ranges of an integer order column."""
+    """Ranges of ``width`` values of an integer order column."""
 
     column: str
-    lo: int
     width: int
-    blocks: int
 
     def block(self) -> Column:
-        return F.expr(f"(`{self.column}` - ({self.lo}L)) div ({self.width}L)")
+        return F.expr(f"(`{self.column}` - pmod(`{self.column}`, {self.width}L)) div ({self.width}L)")
 
 
-def rows_per_block(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, None)
-    return int(conf) if conf else DEFAULT_ROWS_PER_BLOCK
+def row_blocks(df: DataFrame, column: str = "seq") -> Blocking:
+    """Blocks of a unique arrival number."""
+    return Blocking(column, int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK))))
 
 
-def single_block(column: str) -> Blocking:
-    """One block for all rows: for inputs known to be small, with no statistics pass."""
-    return Blocking(column, 0, 1 << 62, 1)
-
-
-def plan_blocks(df: DataFrame, column: str, target_rows: int | None = None) -> Blocking:
-    """Choose block ranges so that a block holds about ``target_rows`` rows."""
-    target_rows = target_rows or rows_per_block(df)
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
-                 F.count(column).alias("n")).first()
-    return blocks_from_bounds(column, row["lo"], row["hi"], row["n"], target_rows)
-
-
-def blocks_from_bounds(column: str, lo, hi, n, target_rows: int) -> Blocking:
-    """Block ranges from the bounds and row count of ``column``, computed by the caller."""
-    if lo is None or not n:
-        return Blocking(column, 0, 1, 1)
-    lo, hi, n = int(lo), int(hi), int(n)
-    blocks = max(1, math.ceil(n / target_rows))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    return Blocking(column, lo, width, math.ceil((hi - lo + 1) / width))
-
-
-def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str], blocking: Blocking) -> DataFrame:
-    if not keys and blocking.blocks <= MAX_BROADCAST_BLOCKS:
-        carry = F.broadcast(carry)
-    return rows.join(carry, on=[*keys, BLOCK], how="inner")
+def time_blocks(df: DataFrame, column: str = "ts") -> Blocking:
+    """Blocks of a time in seconds."""
+    return Blocking(column, int(df.sparkSession.conf.get(SECONDS_PER_BLOCK_CONF, str(SECONDS_PER_BLOCK))))
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blocking: Blocking,
@@ -110,9 +84,6 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
             summary_aggs.append(F.min_by(v, F.struct(*[F.col(c) for c in order])).alias(name))
         else:
             raise ValueError(f"unknown running aggregate {kind!r}")
-    if blocking.blocks == 1:
-        # Everything is one block: nothing to carry, no summary and no join.
-        return _running_within(d, keys, order, specs, vals, incl, carried=False)
     summary = d.groupBy(*keys, BLOCK).agg(*summary_aggs)
     prev = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -128,21 +99,11 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
             carry = F.first(c).over(prev)
         carry_cols.append(carry.alias(f"_carry_{name}"))
     carry = summary.select(*keys, BLOCK, *carry_cols)
-    joined = _join_carry(d, carry, keys, blocking)
-    return _running_within(joined, keys, order, specs, vals, incl, carried=True)
-
-
-def _running_within(joined: DataFrame, keys, order, specs, vals, incl, carried: bool) -> DataFrame:
-    out = joined
+    out = d.join(carry, [*keys, BLOCK])
     for name, kind, _ in specs:
         v = vals[name]
         win = (Window.partitionBy(*keys, BLOCK).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, 0 if incl[name] else -1))
-        if not carried:
-            within = {"count": F.count(F.lit(1)), "sum": F.sum(v), "max": F.max(v), "min": F.min(v),
-                      "first": F.first(v)}[kind]
-            out = out.withColumn(name, within.over(win))
-            continue
         carry = F.col(f"_carry_{name}")
         if kind == "count":
             res = F.coalesce(carry, F.lit(0)) + F.count(F.lit(1)).over(win)
@@ -156,25 +117,23 @@ def _running_within(joined: DataFrame, keys, order, specs, vals, incl, carried:
         else:
             res = F.coalesce(carry, F.first(v).over(win))
         out = out.withColumn(name, res)
-    return out.drop(BLOCK, *([f"_carry_{name}" for name, _, _ in specs] if carried else []))
+    return out.drop(BLOCK, *(f"_carry_{name}" for name, _, _ in specs))
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], value, n: int,
-                    blocking: Blocking, name: str = "history") -> DataFrame:
+                    blocking: Blocking, name: str = "history", number: str | None = None) -> DataFrame:
     """Add ``name``: the ``value`` of up to ``n`` rows directly before each row, oldest first.
 
     The first row of a key gets an empty array. The tail of each block (its last
     ``n`` rows, found with a rank filter that Spark limits before the shuffle)
     feeds the next blocks; since every block has a row, the ``n`` blocks before
-    a block hold all the rows it can need.
+    a block hold all the rows it can need. ``number`` names a column for the row's place
+    in its key, 1 for the first, which comes from the same pass.
     """
     keys, order = list(keys), list(order)
     v = F.col(value) if isinstance(value, str) else value
     d = df.withColumn(BLOCK, blocking.block()).withColumn("_v", v)
     order_cols = [F.col(c) for c in order]
-    if blocking.blocks == 1:
-        win = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols).rowsBetween(-n, -1)
-        return d.withColumn(name, F.collect_list("_v").over(win)).drop(BLOCK, "_v")
     if n == 1:
         # The last row of each block is a plain aggregate, combined map-side. With a
         # single order column the buffer is fixed-width, so Spark hashes instead of sorting.
@@ -195,7 +154,15 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
         carry = tails.select(*keys, BLOCK,
                              F.flatten(F.collect_list(F.transform("_tail", lambda s: s["_v"])).over(prev))
                              .alias("_carry"))
-    joined = _join_carry(d, carry, keys, blocking)
+    if number:
+        rows = d.groupBy(*keys, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+        before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        carry = carry.join(rows.select(*keys, BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n")),
+                           [*keys, BLOCK])
+    joined = d.join(carry, [*keys, BLOCK])
+    if number:
+        place = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order_cols))
+        joined = joined.withColumn(number, F.col("_n") + place).drop("_n")
     win = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols).rowsBetween(-n, -1)
     # A window frame over no rows collects an empty array, never null.
     both = F.concat(F.col("_carry"), F.collect_list("_v").over(win))

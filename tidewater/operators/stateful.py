@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import utf16_length
-from tidewater.operators.scan import Blocking, plan_blocks, previous_values, running
+from tidewater.operators.scan import Blocking, previous_values, row_blocks, running
 
 
 def running_total_count(rows: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """``(seq, total)``: the number of rows seen so far over the whole input."""
-    blocking = blocking or plan_blocks(rows, "seq")
+    blocking = blocking or row_blocks(rows)
     return running(rows.select("seq"), [], ["seq"], [("total", "count", None)], blocking)
 
 
 def running_key_count(rows: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """``(seq, id, count)``: 1, 2, 3, ... for the successive rows of each key."""
-    blocking = blocking or plan_blocks(rows, "seq")
+    blocking = blocking or row_blocks(rows)
     return running(rows.select("seq", "id"), ["id"], ["seq"], [("count", "count", None)], blocking) \
         .select("seq", "id", "count")
 
 
 def keyed_history(readings: DataFrame, n: int = 3, blocking: Blocking | None = None) -> DataFrame:
     """``(seq, id, history)``: the key's previous ``n`` temperatures, oldest first."""
-    blocking = blocking or plan_blocks(readings, "seq")
+    blocking = blocking or row_blocks(readings)
     return previous_values(readings.select("seq", "id", "temperature"), ["id"], ["seq"],
                            "temperature", n, blocking, "history").select("seq", "id", "history")
 

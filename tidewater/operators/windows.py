@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Blocking, plan_blocks, previous_values, running
+from tidewater.operators.scan import Blocking, previous_values, row_blocks, time_blocks
 
 
 def _window_start(ts: str, size: int) -> Column:
@@ -23,7 +23,7 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2, blocking: Block
 
     Order is event time (``ts``, then ``seq``) per key; blocks cut ``ts`` ranges.
     """
-    blocking = blocking or plan_blocks(readings, "ts")
+    blocking = blocking or time_blocks(readings)
     h = previous_values(readings, ["id"], ["ts", "seq"], "temperature", preceding, blocking, "_h")
     frame = F.concat(F.col("_h"), F.array(F.col("temperature")))
     return h.select("seq", "id", "ts", F.size(frame).cast("bigint").alias("cnt"), _mean(frame).alias("avg_temp"))
@@ -35,9 +35,8 @@ def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
 
     Partial windows fire too, so the first output averages ``slide`` readings.
     """
-    blocking = blocking or plan_blocks(readings, "seq")
-    numbered = running(readings, ["id"], ["seq"], [("_k", "count", None)], blocking)
-    h = previous_values(numbered, ["id"], ["seq"], "temperature", size - 1, blocking, "_h")
+    blocking = blocking or row_blocks(readings)
+    h = previous_values(readings, ["id"], ["seq"], "temperature", size - 1, blocking, "_h", number="_k")
     frame = F.concat(F.col("_h"), F.array(F.col("temperature")))
     return (h.where(F.pmod(F.col("_k"), F.lit(slide)) == 0)
             .select("seq", "id", _mean(frame).alias("avg_temp")))
@@ -91,20 +90,19 @@ def window_apply(readings: DataFrame, fn, schema: str, size: str = "15 seconds",
     return grouped.groupBy("id", "window_start", "window_end").applyInPandas(fn, schema)
 
 
-def sessions(readings: DataFrame, gap: int, time: str = "ts", blocking: Blocking | None = None,
-             tiebreak=("seq",)) -> DataFrame:
+def sessions(readings: DataFrame, gap: int, time: str = "ts") -> DataFrame:
     """``(id, session_start, session_end, cnt)`` for gap sessions in event time.
 
     A session ends when the next reading is more than ``gap`` seconds later; a
     gap of exactly ``gap`` stays in the session. ``session_end`` is the last
-    time plus ``gap`` (exclusive).
+    time plus ``gap`` (exclusive). Readings are counted per key and second first,
+    so a key has at most 86,400 rows a day left to order, however many readings it sent.
     """
-    blocking = blocking or plan_blocks(readings, time)
-    order = [time, *tiebreak]
-    h = previous_values(readings.select(*dict.fromkeys(["id", *order])), ["id"], order, time, 1, blocking, "_h")
-    start = F.when((F.size("_h") == 0) | (F.col(time) - F.get(F.col("_h"), 0) > gap), F.col(time))
-    r = running(h.withColumn("_start", start), ["id"], order, [("_sess", "max", "_start")], blocking)
-    return (r.groupBy("id", "_sess")
-            .agg(F.min(time).alias("session_start"), (F.max(time) + gap).alias("session_end"),
-                 F.count(F.lit(1)).alias("cnt"))
+    seconds = readings.groupBy("id", F.col(time).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    by_time = Window.partitionBy("id").orderBy("_t")
+    before = F.lag("_t").over(by_time)
+    opened = seconds.withColumn("_opens", F.when(before.isNull() | (F.col("_t") - before > gap), F.col("_t")))
+    return (opened.withColumn("session_start", F.max("_opens").over(by_time))
+            .groupBy("id", "session_start")
+            .agg((F.max("_t") + gap).alias("session_end"), F.sum("_n").alias("cnt"))
             .select("id", "session_start", "session_end", "cnt"))

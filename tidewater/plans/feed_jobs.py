@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import transforms
@@ -37,42 +37,32 @@ def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
     Rejected lines go to a reject output (``seq``, ``raw``) written beside the
     accepted rows; the accepted rows are returned.
     """
-    parsed = transforms.parse_lines(_feed(spark, folder)).cache()
-    out = scratch_dir(spark, "parse_readings")
-    write_parquet(transforms.rejected(parsed), f"{out}/rejected")
-    result = transforms.accepted(parsed)
-    write_parquet(result, f"{out}/readings")
-    parsed.unpersist()
-    return spark.read.parquet(f"{out}/readings")
+    return transforms.accepted(_write_parsed(spark, folder, "parse_readings")[0])
+
+
+def _write_parsed(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, int]:
+    """Parse the feed in one pass and write it to two folders, ``status=ok`` and ``status=rejected``.
+
+    Returns what was written and the number of lines read.
+    """
+    out = scratch_dir(spark, job) + "/lines"
+    seen = Observation()
+    parsed = transforms.parse_lines(_feed(spark, folder))
+    write_parquet(parsed.observe(seen, F.count(F.lit(1)).alias("lines")), out, partition_by="status")
+    return spark.read.schema(parsed.schema).parquet(out), seen.get["lines"]
 
 
 def feed_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every feed line as a typed reading or a quarantined line, written as two outputs.
 
-    The feed is parsed once (kept on executors for both writes); accepted rows
-    go to a typed readings table and rejected lines, with their seq, to a
-    quarantine folder. The job checks that accepted plus rejected equals the
-    lines read and returns both outputs read back, one row per line.
+    The job checks that accepted plus rejected equals the lines read and returns both
+    outputs read back, one row per line.
     """
-    from pyspark import StorageLevel
-
-    out = scratch_dir(spark, "feed_parse_quarantine")
-    parsed = transforms.parse_lines(_feed(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(transforms.accepted(parsed), f"{out}/readings")
-        write_parquet(transforms.rejected(parsed), f"{out}/quarantine")
-        lines = parsed.count()
-    finally:
-        parsed.unpersist()
-    ok = spark.read.parquet(f"{out}/readings")
-    bad = spark.read.parquet(f"{out}/quarantine")
-    if ok.count() + bad.count() != lines:
+    written, lines = _write_parsed(spark, folder, "feed_parse_quarantine")
+    if written.count() != lines:
         raise RuntimeError(f"accepted plus rejected differs from the {lines} lines read")
-    return (ok.select("seq", F.lit("ok").alias("status"), "id", "ts", "temperature",
-                      F.lit(None).cast("string").alias("raw"))
-            .unionByName(bad.select("seq", F.lit("rejected").alias("status"), F.lit(None).cast("string").alias("id"),
-                                    F.lit(None).cast("bigint").alias("ts"),
-                                    F.lit(None).cast("double").alias("temperature"), "raw")))
+    ok = F.col("status") == "ok"
+    return written.select("seq", "status", "id", "ts", "temperature", F.when(~ok, F.col("raw")).alias("raw"))
 
 
 def sensor_csv_export(spark: SparkSession, folder: str, wanted: str = "sensor_1") -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import udfs
-from tidewater.operators.scan import plan_blocks
 from tidewater.plans.readings_jobs import LATERAL_SPLIT_SQL, VALID_READINGS_CTE
 from tidewater.session import ship_package
 from tidewater.sources.readings import readings, valid_readings
@@ -38,14 +37,10 @@ def id_split_udtf(spark: SparkSession, folder: str) -> DataFrame:
 def avg_udaf(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per sensor with the registered sum-and-count aggregate."""
     ship_package(spark)
-    partial, final = udfs.register_avg(spark, "avg_temp")
+    _, merged = udfs.register_avg(spark, "avg_temp")
     valid = valid_readings(readings(spark, folder))
-    blocking = plan_blocks(valid, "seq")
-    valid.withColumn("chunk", blocking.block()).createOrReplaceTempView("valid_readings")
-    return spark.sql(f"""
-        SELECT id, {final}(acc) AS avg_temp
-        FROM (SELECT id, chunk, {partial}(temperature) AS acc FROM valid_readings GROUP BY id, chunk)
-        GROUP BY id""")
+    udfs.accumulate_batches(valid, "id", "temperature").createOrReplaceTempView("temperature_sums")
+    return spark.sql(f"SELECT id, {merged}(acc) AS avg_temp FROM temperature_sums GROUP BY id")
 
 
 def top2_udtagg(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +64,8 @@ def top2_udtagg(spark: SparkSession, folder: str) -> DataFrame:
 def task_index_map(spark: SparkSession, folder: str) -> DataFrame:
     """Readings mapped with per-task set-up and tear-down, tagged with the task index."""
     ship_package(spark)
-    return udfs.map_with_task_context(readings(spark, folder, ("seq", "id")), ["seq", "id"])
+    return udfs.map_with_task_context(readings(spark, folder, ("seq", "id")), ["seq", "id"],
+                                      udfs.start_task_log, udfs.end_task_log)
 
 
 # ------------------------------------------------------------ result SQL

@@ -21,13 +21,23 @@ def _csv_options(writer):
 
 
 class UpdatingResultError(ValueError):
-    """An updating (grouped, unwindowed) stream was sent to an append-only sink."""
+    """A grouped result, whose rows change as input arrives, was sent to an append-only sink."""
+
+
+def is_grouped(df: DataFrame) -> bool:
+    """Whether an aggregation takes part in ``df``."""
+    return "Aggregate [" in df._jdf.queryExecution().analyzed().toString()
 
 
 def write_csv(df: DataFrame, path: str, columns=None, mode: str = "append") -> None:
-    """Write rows as a headerless CSV folder; ``columns`` renames by position."""
+    """Write rows as a headerless CSV folder; ``columns`` renames by position.
+
+    Refuses grouped results, as the stream writer does.
+    """
     if df.isStreaming:
         raise ValueError("use csv_stream_writer for a streaming DataFrame")
+    if is_grouped(df):
+        raise UpdatingResultError("a headerless CSV folder only takes rows that never change")
     out = df.toDF(*columns) if columns else df
     _csv_options(out.write.mode(mode)).csv(path)
 

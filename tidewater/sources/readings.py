@@ -26,16 +26,15 @@ def valid_readings(df: DataFrame) -> DataFrame:
                     & F.col("temperature").isNotNull() & ~F.isnan("temperature"))
 
 
-def events_as_readings(events: DataFrame, complete_only: bool = True) -> DataFrame:
+def events_as_readings(events: DataFrame, *needed: str) -> DataFrame:
     """Map a generic ``events`` table onto readings.
 
     ``seq = event_id``, ``id = 'sensor_' || user_id``, ``temperature = value`` and
-    ``ts`` = event time in epoch seconds (UTC). With ``complete_only`` rows
-    without a user, a value or a time are not readings and are left out.
+    ``ts`` = event time in epoch seconds (UTC). Rows with a null in one of the ``needed``
+    columns are left out, and no others.
     """
-    if complete_only:
-        events = events.where(F.col("user_id").isNotNull() & F.col("value").isNotNull()
-                              & F.col("ts").isNotNull())
+    for column in needed:  # not dropna(), which would also drop NaN
+        events = events.where(F.col(column).isNotNull())
     out = (events
            .select(F.col("event_id").alias("seq"),
                    F.concat(F.lit("sensor_"), F.col("user_id").cast("string")).alias("id"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import LATE, ON_TIME, TOO_LATE
-from tidewater.operators.scan import blocks_from_bounds, previous_values, rows_per_block, running, single_block
+from tidewater.operators.scan import previous_values, row_blocks, running, time_blocks
 from tidewater.operators.windows import coldest
 from tidewater.session import list_folder, path_exists
 from tidewater.streaming.sinks import write_batch
@@ -78,17 +78,14 @@ class BatchState:
             .write.mode("overwrite").parquet(f"{base}/{PROGRESS}")
 
 
-def batch_bounds(batch: DataFrame):
-    """One pass over a batch: seq bounds and row count (for the scan blocks) and the largest ts."""
-    return batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n"),
-                     F.max("ts").alias("max_ts")).first()
+def latest(batch: DataFrame, carry_max):
+    """The largest ``ts`` of this batch and all earlier ones, or None."""
+    return max((v for v in (batch.agg(F.max("ts")).first()[0], carry_max) if v is not None), default=None)
 
 
-def with_arrival_watermark(batch: DataFrame, carry_max, delay: int, bounds=None) -> DataFrame:
+def with_arrival_watermark(batch: DataFrame, carry_max, delay: int) -> DataFrame:
     """Add ``wm``: largest ``ts`` of all earlier readings (this batch and before) minus ``delay``."""
-    bounds = bounds or batch_bounds(batch)
-    blocking = blocks_from_bounds("seq", bounds["lo"], bounds["hi"], bounds["n"], rows_per_block(batch))
-    r = running(batch, [], ["seq"], [("_pm", "max", "ts")], blocking, inclusive=False)
+    r = running(batch, [], ["seq"], [("_pm", "max", "ts")], row_blocks(batch), inclusive=False)
     prev = F.greatest(F.col("_pm"), F.lit(carry_max).cast("bigint")) if carry_max is not None else F.col("_pm")
     return r.withColumn("wm", prev - F.lit(delay)).drop("_pm")
 
@@ -97,11 +94,6 @@ def _window_end(size: int):
     return F.col("ts") - F.pmod(F.col("ts"), F.lit(size)) + F.lit(size)
 
 
-def _new_max(bounds, carry_max):
-    vals = [v for v in (bounds["max_ts"], carry_max) if v is not None]
-    return max(vals) if vals else None
-
-
 def _run_batch(batch: DataFrame, fn):
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -131,14 +123,13 @@ def tumble_count_avg_batch(spark: SparkSession, out: str, state: str, size: int
         spark = _session(batch)
         before = BatchState.before(spark, state, batch_id)
         carry = before.max_ts()
-        bounds = batch_bounds(batch)
-        rows = with_arrival_watermark(batch, carry, delay, bounds).withColumn("window_end", _window_end(size))
+        rows = with_arrival_watermark(batch, carry, delay).withColumn("window_end", _window_end(size))
         kept = rows.where(F.col("wm").isNull() | (F.col("wm") < F.col("window_end")))
         fresh = kept.groupBy("id", "window_end").agg(F.count(F.lit(1)).alias("cnt"),
                                                       F.sum("temperature").alias("total"))
         windows = (before.table("windows", OPEN_WINDOWS).unionByName(fresh)
                    .groupBy("id", "window_end").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total")))
-        new_max = _new_max(bounds, carry)
+        new_max = latest(batch, carry)
         wm_after = None if new_max is None else new_max - delay
         closed = F.lit(False) if wm_after is None else F.col("window_end") <= F.lit(wm_after)
         windows = windows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -176,8 +167,7 @@ TAIL = "seq bigint, id string, ts bigint, temperature double"
 def _frames(spark: SparkSession, tail: DataFrame, ready: DataFrame, preceding: int) -> tuple[DataFrame, DataFrame]:
     """Count and mean over each ready reading and the ``preceding`` readings before it."""
     both = tail.withColumn("_ready", F.lit(False)).unionByName(ready.withColumn("_ready", F.lit(True)))
-    # Readings waiting for the watermark plus a short tail per key: one block suffices.
-    h = previous_values(both, ["id"], ["ts", "seq"], "temperature", preceding, single_block("ts"), "_h")
+    h = previous_values(both, ["id"], ["ts", "seq"], "temperature", preceding, time_blocks(both), "_h")
     frame = F.concat(F.col("_h"), F.array(F.col("temperature")))
     emitted = h.where("_ready").select(
         "seq", "id", "ts", F.size(frame).cast("bigint").alias("cnt"),
@@ -201,11 +191,10 @@ def over_rows_batch(spark: SparkSession, out: str, state: str, preceding: int =
         spark = _session(batch)
         before = BatchState.before(spark, state, batch_id)
         carry = before.max_ts()
-        bounds = batch_bounds(batch)
-        rows = with_arrival_watermark(batch, carry, delay, bounds)
+        rows = with_arrival_watermark(batch, carry, delay)
         kept = rows.where(F.col("wm").isNull() | (F.col("ts") >= F.col("wm"))).select("seq", "id", "ts", "temperature")
         pending = before.table("pending", PENDING).unionByName(kept)
-        new_max = _new_max(bounds, carry)
+        new_max = latest(batch, carry)
         wm_after = None if new_max is None else new_max - delay
         ready_cond = F.lit(False) if wm_after is None else F.col("ts") <= F.lit(wm_after)
         pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
@@ -262,20 +251,19 @@ def coldest_lateness_batch(spark: SparkSession, out: str, state: str, size: int
         spark = _session(batch)
         before = BatchState.before(spark, state, batch_id)
         carry = before.max_ts()
-        bounds = batch_bounds(batch)
-        rows = with_arrival_watermark(batch, carry, delay, bounds).withColumn("window_end", _window_end(size))
+        rows = with_arrival_watermark(batch, carry, delay).withColumn("window_end", _window_end(size))
         wm, end = F.col("wm"), F.col("window_end")
         rows = rows.withColumn("class", F.when(wm.isNull() | (wm < end), ON_TIME)
                                .when(wm < end + F.lit(lateness), LATE).otherwise(TOO_LATE))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new_max = _new_max(bounds, carry)
+            new_max = latest(batch, carry)
             wm_after = None if new_max is None else new_max - delay
             on_time = (rows.where(F.col("class") == ON_TIME).groupBy("id", "window_end")
                        .agg(F.min(coldest()).alias("batch_on_m")))
             late_rows = rows.where(F.col("class") == LATE).select("seq", "id", "ts", "temperature", "window_end")
             late_run = running(late_rows, ["id", "window_end"], ["seq"],
-                               [("k", "count", None), ("late_m", "min", coldest())], single_block("seq"))
+                               [("k", "count", None), ("late_m", "min", coldest())], row_blocks(late_rows))
             late_tot = late_rows.groupBy("id", "window_end").agg(F.count(F.lit(1)).alias("n_new"),
                                                                   F.min(coldest()).alias("late_min"))
             prev = before.table("windows", WINDOW_STATE)

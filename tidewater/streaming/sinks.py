@@ -32,9 +32,3 @@ def read_latest_per_key(spark: SparkSession, path: str, keys: list[str], schema:
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
-
-def update_sink(path: str):
-    """A ``foreachBatch`` function that keeps every batch's updated rows."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, path)
-    return run
