@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import aggregates, alerts, lateness
+from tidewater.operators import aggregates, alerts, lateness, windows
 from tidewater.streaming import event_time, jobs
 from tidewater.streaming.sinks import read_batches, read_latest_per_key
 from tidewater.streaming.sources import stream_readings, stream_text_lines
@@ -43,14 +43,15 @@ def _land_and_run(spark, df, start, cuts):
 
 
 @pytest.mark.parametrize("cuts", [1, 3])
-def test_processors_equal_batch(spark, cuts):
+def test_ordered_results_equal_batch(spark, cuts):
     df = _readings(spark)
     src = lambda p: stream_readings(spark, p, max_files_per_trigger=1)
     for start, batch in [(jobs.jump_alerts, alerts.jump_alerts(df, 10.0)),
                          (jobs.running_max, aggregates.running_max_reading(df)),
-                         (jobs.changelog, aggregates.group_changelog(df))]:
+                         (jobs.changelog, aggregates.group_changelog(df)),
+                         (jobs.count_window_avg, windows.count_window_avg(df, 10, 2))]:
         base = _land_and_run(spark, df, lambda p, b: start(spark, src(p), f"{b}/out", f"{b}/ckpt"), cuts)
-        out = spark.read.parquet(f"{base}/out")
+        out = read_batches(spark, f"{base}/out")
         assert_same_rows(out.select(*batch.columns).collect(), batch.collect())
 
 
@@ -98,6 +99,10 @@ def test_word_counts_survive_restarts(spark):
         spark, stream_text_lines(spark, p, max_files_per_trigger=1), f"{b}/out", f"{b}/ckpt"), 4)
     got = read_latest_per_key(spark, f"{base}/out", ["word"])
     assert_same_rows(got.collect(), aggregates.word_count(lines).collect())
+    base = _land_and_run(spark, lines, lambda p, b: jobs.word_trace(
+        spark, stream_text_lines(spark, p), f"{b}/out", f"{b}/ckpt"), 4)
+    got = read_batches(spark, f"{base}/out").select("seq", "pos", "word", "count")
+    assert_same_rows(got.collect(), aggregates.running_word_count(lines).collect())
 
 
 def test_grouped_result_is_refused_by_append_csv(spark, tmp_path):

@@ -63,9 +63,15 @@ def group_changelog(readings: DataFrame, blocking: Blocking | None = None) -> Da
     per key: the key's current result.
     """
     blocking = blocking or row_blocks(readings)
-    r = running(readings.select("seq", "id", "temperature"), ["id"], ["seq"],
-                [("cnt", "count", None), ("_sum", "sum", "temperature"),
-                 ("_prev_sum", "sum", "temperature", False)], blocking)
+    return changes(running(readings.select("seq", "id", "temperature"), ["id"], ["seq"], CHANGELOG_SUMS, blocking))
+
+
+# Count and sum up to each reading, and the sum before it.
+CHANGELOG_SUMS = [("cnt", "count", None), ("_sum", "sum", "temperature"), ("_prev_sum", "sum", "temperature", False)]
+
+
+def changes(r: DataFrame) -> DataFrame:
+    """Change log rows from the running ``CHANGELOG_SUMS`` of every reading."""
     add = F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("cnt"), (F.col("_sum") / F.col("cnt")).alias("avg_temp"))
     withdraw = F.struct(F.lit(False).alias("is_add"), (F.col("cnt") - 1).alias("cnt"),
                         (F.col("_prev_sum") / F.nullif(F.col("cnt") - 1, F.lit(0))).alias("avg_temp"))

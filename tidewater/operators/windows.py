@@ -13,7 +13,7 @@ def _window_start(ts: str, size: int) -> Column:
     return F.col(ts) - F.pmod(F.col(ts), F.lit(size))
 
 
-def _mean(values: Column) -> Column:
+def mean_of(values: Column) -> Column:
     """Mean of a non-empty array of doubles, summed in array order."""
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.size(values)
 
@@ -26,7 +26,7 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2, blocking: Block
     blocking = blocking or time_blocks(readings)
     h = previous_values(readings, ["id"], ["ts", "seq"], "temperature", preceding, blocking, "_h")
     frame = F.concat(F.col("_h"), F.array(F.col("temperature")))
-    return h.select("seq", "id", "ts", F.size(frame).cast("bigint").alias("cnt"), _mean(frame).alias("avg_temp"))
+    return h.select("seq", "id", "ts", F.size(frame).cast("bigint").alias("cnt"), mean_of(frame).alias("avg_temp"))
 
 
 def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
@@ -39,7 +39,7 @@ def count_window_avg(readings: DataFrame, size: int = 10, slide: int = 2,
     h = previous_values(readings, ["id"], ["seq"], "temperature", size - 1, blocking, "_h", number="_k")
     frame = F.concat(F.col("_h"), F.array(F.col("temperature")))
     return (h.where(F.pmod(F.col("_k"), F.lit(slide)) == 0)
-            .select("seq", "id", _mean(frame).alias("avg_temp")))
+            .select("seq", "id", mean_of(frame).alias("avg_temp")))
 
 
 def tumble_count_avg(readings: DataFrame, size: int = 10) -> DataFrame:

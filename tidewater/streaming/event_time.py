@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from tidewater.operators.lateness import LATE, ON_TIME, TOO_LATE
 from tidewater.operators.scan import previous_values, row_blocks, running, time_blocks
 from tidewater.operators.windows import coldest
-from tidewater.session import list_folder, path_exists
+from tidewater.session import delete_folder, list_folder, path_exists
 from tidewater.streaming.sinks import write_batch
 
 PROGRESS = "progress"
+_WRITTEN: dict[str, list[str]] = {}  # state folders that this process made, oldest first
 
 
 # ------------------------------------------------------------ versioned state
@@ -76,6 +77,12 @@ class BatchState:
         # Written last: its _SUCCESS marks the state as complete.
         spark.createDataFrame([(max_ts,)], "max_ts bigint").coalesce(1) \
             .write.mode("overwrite").parquet(f"{base}/{PROGRESS}")
+        # A replay needs the state of the batch before. Older ones that this process wrote can go.
+        written = _WRITTEN.setdefault(path, [])
+        if base not in written:
+            written.append(base)
+        while len(written) > 2:
+            delete_folder(spark, written.pop(0))
 
 
 def latest(batch: DataFrame, carry_max):

@@ -22,7 +22,7 @@ from tidewater.sinks import jdbc
 from tidewater.sinks.files import csv_stream_writer
 from tidewater.sources.readings import valid_readings
 from tidewater.sources.text import stream_text_lines
-from tidewater.streaming import stateful
+from tidewater.streaming import carried, stateful
 from tidewater.streaming.sinks import write_batch
 
 
@@ -174,31 +174,51 @@ def latest_upsert(spark: SparkSession, readings: DataFrame, url: str, table: str
     return _start(spark, readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
 
-# ------------------------------------------------------------ per-key processors
+# ------------------------------------------------------------ ordered results per key
 
-def _keyed(spark: SparkSession, readings: DataFrame, processor, output: str, out: str, checkpoint: str,
-           time_mode: str = "None") -> StreamingQuery:
-    ship_package(spark)
-    configure(spark)
-    result = readings.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode=time_mode)
-    return _start(spark, result.writeStream.format("parquet").option("path", out)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+def _carried(spark: SparkSession, rows: DataFrame, step: carried.Step, carry: str, out: str,
+             checkpoint: str) -> StreamingQuery:
+    run = carried.carried_batch(step, carry, out, f"{checkpoint}-carry")
+    return _start(spark, rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
 
 def jump_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    rows = valid_readings(readings).select("seq", "id", "temperature")
-    return _keyed(spark, rows, stateful.JumpAlertProcessor(), stateful.JUMP_OUTPUT, out, checkpoint)
+    """Consecutive readings of a sensor that differ by 10 degrees or more."""
+    return _carried(spark, valid_readings(readings), carried.jump_step(10.0), carried.LAST_READING, out, checkpoint)
 
 
 def running_max(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    rows = valid_readings(readings).select("seq", "id", "ts", "temperature")
-    return _keyed(spark, rows, stateful.RunningMaxProcessor(), stateful.RUNNING_MAX_OUTPUT, out, checkpoint)
+    """The hottest reading so far, for every reading of a sensor."""
+    return _carried(spark, valid_readings(readings), carried.running_max_step, carried.BEST_READING, out, checkpoint)
 
 
 def changelog(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    rows = valid_readings(readings).select("seq", "id", "temperature")
-    return _keyed(spark, rows, stateful.ChangelogProcessor(), stateful.CHANGELOG_OUTPUT, out, checkpoint)
+    """Added and withdrawn results of each sensor's count and mean."""
+    return _carried(spark, valid_readings(readings), carried.changelog_step, carried.TOTALS, out, checkpoint)
+
+
+def word_trace(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Every word occurrence with the number of times the word has been seen."""
+    return _carried(spark, lines, carried.word_trace_step, carried.WORD_COUNTS, out, checkpoint)
+
+
+def count_window_avg(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str, size: int = 10,
+                     slide: int = 2) -> StreamingQuery:
+    """On every ``slide``-th reading of a sensor, the mean of its last ``size`` readings."""
+    return _carried(spark, valid_readings(readings), carried.count_window_step(size, slide),
+                    carried.NUMBERED_READINGS, out, checkpoint)
+
+
+# ------------------------------------------------------------ per-key processors
+
+def _keyed(spark: SparkSession, readings: DataFrame, processor, output: str, out: str, checkpoint: str,
+           time_mode: str = "None") -> StreamingQuery:
+    ship_package(spark)
+    configure(spark)
+    result = readings.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode=time_mode)
+    return _start(spark, result.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 def rising_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str,

@@ -9,7 +9,6 @@ key's rows in ``seq`` order across batches.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -21,108 +20,6 @@ def _rows(rows) -> pd.DataFrame:
     return pdf.sort_values("seq", kind="stable").reset_index(drop=True)
 
 
-JUMP_OUTPUT = "id string, seq bigint, prev_temp double, temp double"
-
-
-class JumpAlertProcessor(StatefulProcessor):
-    """Alert when consecutive readings of a key differ by ``threshold`` or more."""
-
-    threshold = 10.0
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", StructType([StructField("t", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows)
-        temps = pdf["temperature"].to_numpy(dtype="float64")
-        before = self.last.get()[0] if self.last.exists() else np.nan
-        prev = np.concatenate([[before], temps[:-1]])
-        hit = ~np.isnan(prev) & (np.abs(temps - prev) >= self.threshold)
-        self.last.update((float(temps[-1]),))
-        yield pd.DataFrame({"id": key[0], "seq": pdf["seq"].to_numpy()[hit],
-                            "prev_temp": prev[hit], "temp": temps[hit]})
-
-    def close(self) -> None:
-        pass
-
-
-RUNNING_MAX_OUTPUT = "seq bigint, id string, max_seq bigint, max_ts bigint, max_temperature double"
-
-
-class RunningMaxProcessor(StatefulProcessor):
-    """One row per reading: the key's hottest reading so far (earliest on ties)."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.best = handle.getValueState("best", StructType([
-            StructField("t", DoubleType()), StructField("seq", LongType()), StructField("ts", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows)
-        t = pdf["temperature"].to_numpy(dtype="float64")
-        seq = pdf["seq"].to_numpy(dtype="int64")
-        ts = pdf["ts"].to_numpy(dtype="int64")
-        if self.best.exists():
-            b = self.best.get()
-            t0, s0, ts0 = float(b[0]), int(b[1]), int(b[2])
-        else:
-            t0, s0, ts0 = -np.inf, -1, -1
-        prev_max = np.maximum.accumulate(np.concatenate([[t0], t]))[:-1]
-        is_new = t > prev_max
-        idx = pd.Series(np.where(is_new, np.arange(len(t)), np.nan)).ffill().to_numpy()
-        has = ~np.isnan(idx)
-        pick = np.where(has, idx, 0).astype("int64")
-        out = pd.DataFrame({
-            "seq": seq, "id": key[0],
-            "max_seq": np.where(has, seq[pick], s0),
-            "max_ts": np.where(has, ts[pick], ts0),
-            "max_temperature": np.where(has, t[pick], t0)})
-        last = out.iloc[-1]
-        self.best.update((float(last["max_temperature"]), int(last["max_seq"]), int(last["max_ts"])))
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-CHANGELOG_OUTPUT = "seq bigint, is_add boolean, id string, cnt bigint, avg_temp double"
-
-
-class ChangelogProcessor(StatefulProcessor):
-    """Change log of the key's ``(cnt, avg_temp)``: add the new result, withdraw the old one."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.result = handle.getValueState("result", StructType([
-            StructField("cnt", LongType()), StructField("sum", DoubleType()), StructField("avg", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = _rows(rows)
-        t = pdf["temperature"].to_numpy(dtype="float64")
-        seq = pdf["seq"].to_numpy(dtype="int64")
-        if self.result.exists():
-            c0, s0, a0 = self.result.get()
-            c0, s0, a0 = int(c0), float(s0), float(a0)
-        else:
-            c0, s0, a0 = 0, None, np.nan
-        # Sums are added one reading at a time, as the batch form does.
-        sums = np.empty(len(t))
-        acc = s0
-        for i, x in enumerate(t):
-            acc = x if acc is None else acc + x
-            sums[i] = acc
-        cnt = c0 + np.arange(1, len(t) + 1)
-        avg = sums / cnt
-        prev_avg = np.concatenate([[a0], avg[:-1]])
-        adds = pd.DataFrame({"seq": seq, "is_add": True, "id": key[0], "cnt": cnt, "avg_temp": avg})
-        back = cnt > 1
-        withdrawals = pd.DataFrame({"seq": seq[back], "is_add": False, "id": key[0], "cnt": cnt[back] - 1,
-                                    "avg_temp": prev_avg[back]})
-        self.result.update((int(cnt[-1]), float(sums[-1]), float(avg[-1])))
-        yield pd.concat([adds, withdrawals], ignore_index=True)
-
-    def close(self) -> None:
-        pass
-
-
 RISING_OUTPUT = "id string, fire_ms bigint, interval_ms bigint"
 
 
