@@ -86,9 +86,9 @@ def test_event_time_jobs_equal_batch(spark, cuts):
     event_time.coldest_lateness_flush(spark, f"{base}/out", f"{base}/state")
     classified = lateness.classify(df, 15, 2, 60)
     firings = lateness.coldest_firings(classified)
-    out = read_batches(spark, f"{base}/out")
-    assert_same_rows(out.where("output = 'window'").select(*firings.columns).collect(), firings.collect())
-    assert_same_rows(out.where("output = 'late'").select("seq").collect(),
+    fired, late = (read_batches(spark, f"{base}/out/{name}") for name in ("windows", "late"))
+    assert_same_rows(fired.select(*firings.columns).collect(), firings.collect())
+    assert_same_rows(late.select("seq").collect(),
                      classified.where("class = 'too_late'").select("seq").collect())
 
 

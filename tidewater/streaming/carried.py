@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, alerts
 from tidewater.operators.scan import previous_values, row_blocks, running
+from tidewater.operators.stateful import processing_time_notices
 from tidewater.operators.windows import mean_of
 from tidewater.streaming.event_time import BatchState
 from tidewater.streaming.sinks import write_batch
@@ -118,3 +119,33 @@ def count_window_step(size: int = 10, slide: int = 2) -> Step:
                 numbered.select("seq", "id", "temperature", "k").withColumn("_r", newest).where(F.col("_r") < size).drop("_r"))
 
     return step
+
+
+PENDING_TIMERS = "id string, fire_ms bigint"
+
+
+def processing_notice_step(delay_ms: int = 5000) -> Step:
+    """Records at once, and a notice per key when the recorded clock passes its timer.
+
+    The carry holds the timers that are still set; :func:`fire_pending` fires them at input end.
+    """
+    def step(rows: DataFrame, carry: DataFrame, last: int | None) -> tuple[DataFrame, DataFrame]:
+        noted = processing_time_notices(rows, delay_ms)
+        timers = carry.unionByName(noted.where("kind = 'timer'").select("id", "fire_ms")).distinct()
+        now = rows.agg(F.unix_millis(F.max("pt"))).first()[0]
+        due = F.lit(False) if now is None else F.col("fire_ms") <= now
+        return (noted.where("kind = 'record'").unionByName(_timer_rows(timers.where(due))), timers.where(~due))
+
+    return step
+
+
+def _timer_rows(timers: DataFrame) -> DataFrame:
+    return timers.select(F.lit("timer").alias("kind"), F.lit(None).cast("bigint").alias("seq"), "id",
+                         F.lit(None).cast("int").alias("id_length"), "fire_ms")
+
+
+def fire_pending(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """At input end, fire the timers that :func:`processing_notice_step` has left."""
+    newest = BatchState.newest(spark, f"{checkpoint}-carry")
+    if newest.batch_id is not None:
+        write_batch(_timer_rows(newest.table("carry", PENDING_TIMERS)), newest.batch_id + 1, out)

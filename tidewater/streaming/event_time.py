@@ -250,7 +250,7 @@ def coldest_lateness_batch(spark: SparkSession, out: str, state: str, size: int
 
     A window with on-time readings fires (``fire_no`` 0) once the watermark
     reaches its end; each late reading fires it again over everything joined so
-    far; too-late readings go to the ``late`` output. Window state is dropped
+    far. Firings go to ``<out>/windows`` and too-late readings to ``<out>/late``. Window state is dropped
     once the watermark passes the end plus the lateness.
     """
 
@@ -290,7 +290,8 @@ def coldest_lateness_batch(spark: SparkSession, out: str, state: str, size: int
             too_late = rows.where(F.col("class") == TOO_LATE).select(
                 F.lit("late").alias("output"), "id", "window_end", F.lit(None).cast("int").alias("fire_no"),
                 "seq", "ts", "temperature")
-            write_batch(first.unionByName(refired).unionByName(too_late), batch_id, out)
+            write_batch(first.unionByName(refired), batch_id, f"{out}/windows")
+            write_batch(too_late, batch_id, f"{out}/late")
             keep = F.lit(True) if wm_after is None else F.col("window_end") + F.lit(lateness) > F.lit(wm_after)
             new_state = merged.where(keep).select(
                 "id", "window_end", F.col("on_total").alias("on_m"), F.least("base_m", "late_min").alias("m"),
@@ -315,5 +316,5 @@ def coldest_lateness_flush(spark: SparkSession, out: str, state: str) -> None:
     windows = newest.table("windows", WINDOW_STATE)
     pending = windows.where(~F.col("fired") & F.col("on_m").isNotNull())
     bid = newest.batch_id + 1
-    write_batch(_firing(pending, "window", "on_m", F.lit(0)), bid, out)
+    write_batch(_firing(pending, "window", "on_m", F.lit(0)), bid, f"{out}/windows")
     BatchState.write(spark, state, bid, {"windows": windows.withColumn("fired", F.lit(True))}, newest.max_ts())

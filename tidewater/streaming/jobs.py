@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.text import split_fields
+from tidewater.functions.text import decimal_text, split_fields
 from tidewater.operators import transforms
 from tidewater.session import configure, ship_package
-from tidewater.sinks import jdbc
+from tidewater.sinks import jdbc, kv, search
 from tidewater.sinks.files import csv_stream_writer
+from tidewater.sinks.topic import publish, publish_stream, topic_records
 from tidewater.sources.readings import valid_readings
 from tidewater.sources.text import stream_text_lines
+from tidewater.sources.topic import decode_lines, decode_readings
 from tidewater.streaming import carried, stateful
 from tidewater.streaming.sinks import write_batch
 
@@ -174,6 +176,67 @@ def latest_upsert(spark: SparkSession, readings: DataFrame, url: str, table: str
     return _start(spark, readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
 
+def latest_hash(spark: SparkSession, feed: DataFrame, name: str, checkpoint: str, client_factory=None,
+                table_path: str | None = None) -> StreamingQuery:
+    """Keep each sensor's last-arrived temperature from a line feed in hash ``name``."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        readings = transforms.accepted(transforms.parse_lines(batch))
+        kv.write_hash(spark, kv.hash_fields(kv.latest_per_key(readings)), name, client_factory, table_path)
+
+    return _start(spark, feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+
+
+def reading_index(spark: SparkSession, feed: DataFrame, index: str, checkpoint: str, client_factory=None,
+                  out: str | None = None) -> StreamingQuery:
+    """Send one document per reading of a line feed to a search index in bulk.
+
+    Without a client the documents of each batch are kept under ``out``.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        docs = search.reading_documents(transforms.accepted(transforms.parse_lines(batch)))
+        if client_factory is None:
+            write_batch(docs, batch_id, out)
+        else:
+            search.index_documents(spark, docs, index, client_factory)
+
+    return _start(spark, feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+
+
+# ------------------------------------------------------------ topic to topic
+
+def topic_lines(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Append the bodies of topic records as text; a restart goes on after the last record read."""
+    return _start(spark, decode_lines(records).writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", checkpoint).outputMode("append"))
+
+
+def topic_relay(spark: SparkSession, records: DataFrame, wanted: str, target: str, checkpoint: str,
+                servers: str | None = None, folder: str | None = None) -> StreamingQuery:
+    """Publish one sensor's readings from a topic as ``id,temp`` to another topic."""
+    # A body of ``wanted`` starts with the bytes of "wanted,"; tested before decoding.
+    candidates = records.where(F.startswith(F.col("value"), F.lit(f"{wanted},".encode())))
+    typed = decode_readings(candidates).where(F.col("id") == wanted)
+    value = F.concat("id", F.lit(","), decimal_text("temp"))
+    return _start(spark, publish_stream(topic_records(typed, value, target), target, checkpoint, servers, folder))
+
+
+def topic_stats(spark: SparkSession, records: DataFrame, target: str, checkpoint: str, servers: str | None = None,
+                folder: str | None = None) -> StreamingQuery:
+    """Publish every update of each sensor's count and mean as ``cnt,avg``, keyed by sensor."""
+    stats = decode_readings(records).groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temp").alias("avg"))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        value = F.concat_ws(",", F.col("cnt").cast("string"), F.col("avg").cast("string"))
+        messages = topic_records(batch, value, target, key=F.col("id"))
+        if servers:
+            publish(messages, target, servers)
+        else:
+            write_batch(messages, batch_id, folder)
+
+    return _start(spark, stats.writeStream.outputMode("update").foreachBatch(run)
+                  .option("checkpointLocation", checkpoint))
+
+
 # ------------------------------------------------------------ ordered results per key
 
 def _carried(spark: SparkSession, rows: DataFrame, step: carried.Step, carry: str, out: str,
@@ -197,6 +260,12 @@ def changelog(spark: SparkSession, readings: DataFrame, out: str, checkpoint: st
     return _carried(spark, valid_readings(readings), carried.changelog_step, carried.TOTALS, out, checkpoint)
 
 
+def processing_notices(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """A record per reading, and a notice per sensor 5 seconds of arrival time later."""
+    rows = readings.where(F.col("id").isNotNull()).select("seq", "id", "pt")
+    return _carried(spark, rows, carried.processing_notice_step(5000), carried.PENDING_TIMERS, out, checkpoint)
+
+
 def word_trace(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Every word occurrence with the number of times the word has been seen."""
     return _carried(spark, lines, carried.word_trace_step, carried.WORD_COUNTS, out, checkpoint)

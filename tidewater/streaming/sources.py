@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.sources.tables import FEED_DDL, READINGS_DDL, TEXT_LINES_DDL
+from tidewater.sources.tables import FEED_DDL, READINGS_DDL, TEXT_LINES_DDL, TOPIC_DDL
 
 
 def stream_table_files(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,3 +25,8 @@ def stream_feed(spark: SparkSession, path: str, **kw) -> DataFrame:
 
 def stream_text_lines(spark: SparkSession, path: str, **kw) -> DataFrame:
     return stream_table_files(spark, path, TEXT_LINES_DDL, **kw)
+
+
+def stream_topic_records(spark: SparkSession, path: str, **kw) -> DataFrame:
+    """Recorded topic records as they land, in the layout of a live topic."""
+    return stream_table_files(spark, path, TOPIC_DDL, **kw)
