@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 BLOCK = "_blk"
 ROWS_PER_BLOCK_CONF = "tidewater.scan.rowsPerBlock"
 SECONDS_PER_BLOCK_CONF = "tidewater.scan.secondsPerBlock"
-ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_BLOCK = 4_000_000
 SECONDS_PER_BLOCK = 3_600
 
 
