@@ -5,12 +5,13 @@ import random
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, alerts, lateness, windows
 from tidewater.streaming import event_time, jobs
 from tidewater.streaming.sinks import read_batches, read_latest_per_key
-from tidewater.streaming.sources import stream_readings, stream_text_lines
+from tidewater.streaming.sources import stream_readings, stream_text_lines, stream_topic_records
 
 from tests.conftest import assert_same_rows
 
@@ -112,7 +113,7 @@ def test_grouped_result_is_refused_by_append_csv(spark, tmp_path):
     lines.mkdir()
     (lines / "a.txt").write_text("x\n")
     agg = spark.readStream.text(str(lines)).groupBy("value").count()
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException, match="watermark"):
         csv_stream_writer(agg, str(tmp_path / "out"), str(tmp_path / "ckpt")).trigger(availableNow=True).start()
 
 
@@ -148,3 +149,22 @@ def test_cheap_coldest_windows_equal_batch_without_late_readings(spark):
     got = read_latest_per_key(spark, f"{base}/out", ["id", "window_end"])
     assert_same_rows(got.select("id", "window_end", "seq", "ts", "temperature").collect(),
                      windows.tumble_min_reading(df, 15).collect())
+
+
+def test_topic_jobs_resume_after_restarts(spark):
+    from tidewater.sinks.topic import read_published
+
+    bodies = [b"a,1,2.5", b"b,1,3", b"a,x,1", None, b"a,2,-4.0,x", b"\xff,1,1", b"a,1,2.5", b"ab,1,1", b"a,3,1e1"]
+    records = spark.createDataFrame([(i, b"k", v, "sensor", i % 2, i, 0) for i, v in enumerate(bodies)],
+                                    "seq long, key binary, value binary, topic string, partition_id int, "
+                                    "msg_offset long, ts_type int").withColumn("broker_ts", F.current_timestamp())
+    source = lambda p: stream_topic_records(spark, p)
+    base = _land_and_run(spark, records, lambda p, b: jobs.topic_relay(
+        spark, source(p), "a", "target", f"{b}/ckpt", folder=f"{b}/target"), 4)
+    published = sorted(r.value for r in read_published(spark, f"{base}/target").collect())
+    assert published == sorted(["a,2.5", "a,-4.0", "a,2.5", "a,10.0"])
+    base = _land_and_run(spark, records, lambda p, b: jobs.topic_lines(spark, source(p), f"{b}/out", f"{b}/ckpt"), 4)
+    lines = spark.read.parquet(f"{base}/out").collect()
+    assert sorted((r.msg_offset, r.value) for r in lines if r.value) == [
+        (i, v.decode("utf-8", "replace")) for i, v in enumerate(bodies) if v]
+    assert len(lines) == len(bodies)
