@@ -72,9 +72,14 @@ def mixed_copies(docs: DataFrame, weights: list[float], share: float = 1.5, most
             .withColumn("slot", F.pmod("place", F.lit(SLOTS)).cast("int")))
     cells = saved(rows.groupBy(*cell).agg(F.count("*").alias("n"), F.sum("size").alias("words")), "mix-cells")
     targets = source_targets(cells.groupBy("origin").agg(F.sum("words").alias("source_size")), weights, share, most)
-    earlier = W.partitionBy("origin").orderBy("size_class", "slot").rowsBetween(W.unboundedPreceding, -1)
-    starts = (cells.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(targets, "origin")
-              .select(*cell, "start", "source_size", "target"))
+    # Cells before this one: smaller size classes of the source, then earlier slots of the class.
+    smaller = W.partitionBy("origin").orderBy("size_class").rowsBetween(W.unboundedPreceding, -1)
+    earlier = W.partitionBy("origin", "size_class").orderBy("slot").rowsBetween(W.unboundedPreceding, -1)
+    classes = (cells.groupBy("origin", "size_class").agg(F.sum("n").alias("n"))
+               .select("origin", "size_class", F.coalesce(F.sum("n").over(smaller), F.lit(0)).alias("below")))
+    starts = (cells.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+              .join(classes, ["origin", "size_class"]).join(targets, "origin")
+              .select(*cell, (F.col("below") + F.col("before")).alias("start"), "source_size", "target"))
     rank = F.row_number().over(W.partitionBy(*cell).orderBy("size", "place"))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     offset = F.pmod(F.xxhash64("origin", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
