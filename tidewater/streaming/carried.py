@@ -115,8 +115,10 @@ def count_window_step(size: int = 10, slide: int = 2) -> Step:
         due = numbered.where(F.pmod("k", F.lit(slide)) == 0)
         frame = F.concat("_h", F.array("temperature"))
         newest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("seq")))
-        return ((due if last is None else due.where(F.col("seq") > last)).select("seq", "id", mean_of(frame).alias("avg_temp")),
-                numbered.select("seq", "id", "temperature", "k").withColumn("_r", newest).where(F.col("_r") < size).drop("_r"))
+        if last is not None:
+            due = due.where(F.col("seq") > last)
+        kept = numbered.select("seq", "id", "temperature", "k").withColumn("_r", newest).where(F.col("_r") < size)
+        return due.select("seq", "id", mean_of(frame).alias("avg_temp")), kept.drop("_r")
 
     return step
 
