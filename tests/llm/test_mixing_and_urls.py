@@ -27,8 +27,8 @@ def shared_out(sizes, weights, share=1.5, most=2.0):
 ], ids=["odd", "many"])
 def test_mix_meets_its_targets(spark, rows):
     docs = documents(spark, rows)
-    found = mixing.mixed_copies(docs, [3, 1, 2]).select("doc.doc_id", "doc.source", "size", "source_size", "target", "copies")
-    found = found.collect()
+    found = mixing.mixed_copies(docs, [3, 1, 2]).select(
+        "doc.doc_id", "doc.source", "size", "source_size", "target", "copies").collect()
     sizes = defaultdict(int)
     for _, text, _, source in rows:
         sizes[source] += len((text or "").encode().split())

@@ -21,13 +21,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import SLAB, byte_slices
+from tidewater.llm.words import SLAB, small_batches
 from tidewater.session import ship_package
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_ROW = 256  # bytes; longer pieces are merged one at a time with a heap
 ROWS = 1 << 14  # rows of a matrix
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -320,9 +320,8 @@ def _map_texts(docs: DataFrame, ranks_path: str, rows, schema: str) -> DataFrame
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks.value)
-        for part in parts:
-            for some in byte_slices(part):
-                texts = [text or "" for text in some.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), *rows(bpe, texts)], names)
+        for part in small_batches(parts):
+            texts = [text or "" for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *rows(bpe, texts)], names)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(batches, schema)

@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidewater.llm.exact_dedup import matching_rows, row_key, text_digest
 from tidewater.llm.graph import components
 from tidewater.llm.store import saved
-from tidewater.llm.words import as_bytes, slabs
+from tidewater.llm.words import as_bytes, slabs, small_batches
 from tidewater.session import ship_package
 
 SEED = 42
@@ -77,12 +77,11 @@ def fingerprint(text: bytes, shingle: int) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """The rows of ``docs`` with ``code``, the SimHash of ``text``, in place of the text."""
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_batches(parts):
             codes = [fingerprint(text, shingle) for text in as_bytes(part.column("text"))]
             yield part.drop_columns(["text"]).append_column("code", pa.array(codes, pa.int64()))
 
     ship_package(docs.sparkSession)
-    others = docs.drop("text")
     return docs.mapInArrow(batches, StructType([*docs.drop("text").schema, StructField("code", LongType())]))
 
 

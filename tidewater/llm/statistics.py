@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import as_bytes
+from tidewater.llm.words import as_bytes, small_batches
 from tidewater.session import ship_package
 
 SYMBOLS = b"#*$%&|<>"
@@ -77,7 +77,7 @@ def text_statistics(text: bytes) -> tuple[list[int], list[float]]:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id``, the counts and ``features`` (array) of every row of ``docs``; a null text counts as empty."""
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_batches(parts):
             rows = [text_statistics(text) for text in as_bytes(part.column("text"))]
             counts = np.array([r[0] for r in rows], dtype=np.int64).reshape(-1, len(COUNTS))
             features = pa.array([r[1] for r in rows], pa.list_(pa.float64()))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.bpe import text_slabs
 from tidewater.llm.exact_dedup import text_digest
 from tidewater.llm.store import saved
-from tidewater.llm.words import SLAB
+from tidewater.llm.words import SLAB, small_batches
 from tidewater.session import path_exists, scratch_dir, ship_package
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens bigint"
@@ -102,7 +102,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(shared.value, kind)
-        for part in parts:
+        for part in small_batches(parts):
             counts = count(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [part.column("digest"), pa.array([version] * len(counts), pa.string()), pa.array(counts, pa.int64())],

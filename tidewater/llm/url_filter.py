@@ -77,8 +77,8 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: flo
                 prior_weight: float = 2.0) -> DataFrame:
     """Allow or block every page.
 
-    Returns one row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``template`` and ``verdict``. Pages without a rule
-    are blocked if the share of blocked pages among the labelled ones of their merged templates, smoothed with
+    Returns one row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``template`` and ``verdict``.
+    Pages without a rule are blocked if the share of blocked pages among the labelled ones of their merged templates, smoothed with
     ``prior_weight`` pages of the average share, reaches ``purity``; templates without labels are allowed.
     A null URL, or one without a host, is allowed.
     """

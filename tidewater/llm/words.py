@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,14 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if x is None else x for x in column.cast(pa.binary()).to_pylist()]
 
 
-def byte_slices(part: pa.RecordBatch, size: int = 4 * SLAB) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of ``part`` with about ``size`` bytes of ``text`` each; one row may have more."""
-    lengths = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(lengths, dtype=np.int64) // size
-    starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
-    for at, end in zip(starts, [*starts[1:], len(part)]):
-        yield part.slice(at, end - at)
+def small_batches(parts: Iterable[pa.RecordBatch], size: int = 4 * SLAB) -> Iterator[pa.RecordBatch]:
+    """The rows of ``parts`` in batches of about ``size`` bytes of ``text``; one row may have more.
+
+    Workers keep the memory of their largest batch, so batches are cut before anything is computed from them.
+    """
+    for part in parts:
+        lengths = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(lengths, dtype=np.int64) // size
+        starts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        for at, end in zip(starts, [*starts[1:], len(part)]):
+            yield part.slice(at, end - at)
