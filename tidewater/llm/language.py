@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.samples import class_sample, fold
-from tidewater.llm.words import as_bytes, slabs
+from tidewater.llm.words import as_bytes, slabs, small_batches
 from tidewater.session import ship_package
 
 BUCKETS = 1 << 13
@@ -127,7 +127,7 @@ def languages_of(docs: DataFrame, sample: int = 4_000) -> DataFrame:
     ship_package(spark)
 
     def features(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_batches(parts):
             counts = [subword_counts(text) for text in as_bytes(part.column("text"))]
             used = [np.flatnonzero(c) for c in counts]
             yield pa.RecordBatch.from_arrays(
@@ -137,8 +137,7 @@ def languages_of(docs: DataFrame, sample: int = 4_000) -> DataFrame:
 
     labelled = docs.select(F.col("doc_id").cast("bigint"), "text", "lang").filter(
         (fold() != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    kinds = labelled.select("lang").distinct().count()
-    taken = class_sample(labelled, "lang", max(1, sample // max(1, kinds))).select("lang", "text").mapInArrow(
+    taken = class_sample(labelled, "lang", sample).select("lang", "text").mapInArrow(
         features, "lang string, buckets array<int>, counts array<int>").toArrow()
     languages = sorted(set(taken.column("lang").to_pylist()))
     number = {lang: i for i, lang in enumerate(languages)}
@@ -146,7 +145,7 @@ def languages_of(docs: DataFrame, sample: int = 4_000) -> DataFrame:
     model = train(rows, np.array([number[lang] for lang in taken.column("lang").to_pylist()]), languages) if rows else None
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_batches(parts):
             for at in range(0, len(part), 256):
                 some = part.slice(at, 256)
                 texts = as_bytes(some.column("text"))

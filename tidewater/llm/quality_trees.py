@@ -118,7 +118,7 @@ def judged(docs: DataFrame, labels: DataFrame, per_class: int = 20_000, keep_fro
     """
     measured = saved(document_statistics(docs), "document-statistics")
     marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = (measured.join(class_sample(marks, "quality", per_class), "doc_id")
+    sample = (measured.join(class_sample(marks, "quality", 2 * per_class), "doc_id")
               .select("features", F.col("quality").cast("int")).toArrow())
     x = feature_matrix(sample.column("features").combine_chunks()) if len(sample) else np.zeros((0, len(FEATURES)))
     trees = fit_trees(x, sample.column("quality").to_numpy(), [FEATURES.index(name) for name in FALLING])

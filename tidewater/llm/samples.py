@@ -11,13 +11,16 @@ def fold(parts: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts, F.lit(0))
 
 
-def class_sample(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """Rows of ``rows`` with about ``per_class`` of each value of ``label``, or all if there are fewer.
+def class_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """About ``size`` rows of ``rows``, shared evenly among the values of ``label``; all of a value that has fewer.
 
-    A row is taken if the hash of its ``doc_id`` falls below the class's share, so no sort or window over a
-    class is needed and runs agree. Rows without a label are left out.
+    A row is taken if the hash of its ``doc_id`` falls below its value's share. The shares go into the filter, so rows
+    are neither sorted nor shuffled, and runs agree. Rows without a label are left out. ``label`` must be a
+    column with as few values as a model can have classes.
     """
-    rows = rows.filter(F.col(label).isNotNull())
-    shares = rows.groupBy(label).agg((F.lit(float(per_class)) / F.count("*")).alias("share"))
+    counts = rows.filter(F.col(label).isNotNull()).groupBy(label).count().collect()
+    if not counts:
+        return rows.limit(0)
+    shares = F.create_map(*[F.lit(x) for value, n in counts for x in (value, size / len(counts) / n)])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.join(shares, label).filter(draw < F.col("share")).drop("share")
+    return rows.filter(F.col(label).isNotNull() & (draw < shares[F.col(label)]))
