@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.samples import fold
 from tidewater.llm.store import saved
-from tidewater.llm.words import SLAB, as_bytes, slabs
+from tidewater.llm.words import SLAB, as_bytes, slabs, small_batches
 from tidewater.session import ship_package
 
 CLASSES = 64
@@ -120,7 +120,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             counts.clear()
             return pa.RecordBatch.from_arrays(found, ["word", "kind", "n"])
 
-        for part in parts:
+        for part in small_batches(parts):
             for text in as_bytes(part.column("text")):
                 for slab in slabs(text):
                     counts.update(slab.lower().split())
@@ -134,6 +134,17 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word", "kind").agg(F.sum("n").alias("n")))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The words of ``counts`` above the least frequency that leaves no more than ``most`` of them.
+
+    A table of about eight frequency steps per doubling gives the limit, so nothing is sorted.
+    """
+    step = F.floor(F.log2("n") * 8)
+    sizes = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    kept = np.cumsum([size for _, size in sizes]) <= most
+    return counts.filter(step >= sizes[int(kept.sum()) - 1][0]) if kept.any() else counts.limit(0)
+
+
 # ---- the class model
 
 def class_scores(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -181,7 +192,7 @@ def train(docs: DataFrame, bias: np.ndarray, rate: float = 2.0, damping: float =
 
     def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = np.zeros((FEATURES, CLASSES), dtype=np.float32), np.zeros(FEATURES, dtype=np.float32)
-        for part in parts:
+        for part in small_batches(parts):
             for tokens in token_groups(as_bytes(part.column("text"))):
                 features, kind = tokens.contexts()
                 for at in range(0, len(kind), BATCH):
@@ -233,7 +244,7 @@ def text_scores(docs: DataFrame, held_out: int = 1, frequent: int = 200_000) ->
         tallies[:, kind] = n, distinct
     (tokens, vocabulary), mass = tallies.sum(axis=1), tallies[0] + 0.5 * (tallies[1] + 1)
     bias = np.log(mass / mass.sum()).astype(np.float32)
-    common = counts.orderBy(F.desc("n"), "word").limit(frequent)
+    common = frequent_words(counts, frequent)
     shared = spark.sparkContext.broadcast((train(learned, bias), common.select("word", "n").toArrow()))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +252,7 @@ def text_scores(docs: DataFrame, held_out: int = 1, frequent: int = 200_000) ->
         known = dict(zip(as_bytes(table.column("word").combine_chunks()),
                          np.log10(table.column("n").to_numpy() + 0.5).tolist()))
         inside = np.log10(mass)
-        for part in parts:
+        for part in small_batches(parts):
             texts = as_bytes(part.column("text"))
             size, found, model, words = np.zeros((4, len(texts)))
             rare: list[Counter[bytes]] = [Counter() for _ in texts]
