@@ -1,15 +1,20 @@
-"""Language-model scores from a hashed maximum-entropy model.
+"""Language-model scores from a maximum-entropy model.
 
-The probability of a word is that of its class in this context times that of the word in its
+Every pair of neighbouring words in the training text is a feature with a weight of its own, so the
+model grows with the text. The weights solve the maximum-entropy conditions in closed form: after the word ``c``,
+the word ``w`` has the probability ``(n(c, w) + PRIOR * p(w)) / (n(c) + PRIOR)``, where ``n`` are counts and ``p`` is
+a smaller model for what the pairs leave open. A training text is scored without the occurrence that is being scored.
+
+The smaller model multiplies the probability of a word's class in this context by that of the word in its
 class. Classes come from a word's last letters. A softmax over the classes adds up weights of
-hashed context features: the word before (an n-gram) and, skipping it, the classes of the two
+hashed context features: the word before and, skipping it, the classes of the two
 words before that. Within a class, words have their smoothed relative
 frequency over all training text.
 
 Training: every task runs gradient steps over its own documents, and the weights are averaged feature by
-feature, each task counting by how often it saw the feature. Scoring: frequent words are
-looked up where the text is read; the others are joined with the word counts, since
-the vocabulary grows with the corpus.
+feature, each task counting by how often it saw the feature. Scoring: tokens are dealt out by their word pair, or by their
+word if it is not frequent, and counted where they meet. Pairs of the most frequent words are counted in training
+instead, so no pair fills a task.
 """
 
 from __future__ import annotations
@@ -17,10 +22,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +42,11 @@ FEATURES = HASHED + SKIPPED
 REACH = 3  # words of context
 BATCH = 1024  # tokens of a gradient step
 BLOCKS = 64  # parts in which weights are sent and averaged
+TOP = 1024  # most frequent words, whose pairs are counted in training
+PRIOR = 300.0  # weight of the smaller model, in tokens
+DEALT = 4_000_000  # tokens that a task counts pairs of
+LOW = np.uint64(20)  # low bits of a dealt pair, which hold a log probability; the others are from its hash value
+STEPS = 1 << 15  # steps of a log10 probability in those bits
 END = b""  # the token after the last word; no word is empty
 
 
@@ -53,6 +64,13 @@ def word_classes(words: list[bytes]) -> np.ndarray:
     return (mixed >> np.uint32(26)).astype(np.int64)
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hash values, the same in every process."""
+    values = np.empty(len(words), dtype=object)
+    values[:] = words
+    return pd.util.hash_array(values, categorize=False)
+
+
 @dataclass
 class Tokens:
     """Tokens of several texts, one after the other."""
@@ -62,19 +80,31 @@ class Tokens:
     scored: np.ndarray  # false for words that only give context to the next part of a long text
     place: np.ndarray  # words before this one in its text, at most as far as context reaches
 
-    def contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two feature numbers and the class of every scored token."""
-        hashed = np.fromiter(map(crc32, self.words), dtype=np.int64, count=len(self.words)) % (HASHED - 1) + 1
+    def before(self, values: np.ndarray, steps: int, start: int = 0) -> np.ndarray:
+        """The value ``steps`` tokens earlier in the same text, or ``start``."""
+        shifted = np.full_like(values, start)
+        shifted[steps:] = values[:-steps]
+        shifted[self.place < steps] = start
+        return shifted
+
+    def contexts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two feature numbers, the class, and the hash values of word and word pair of every scored token."""
+        word = word_hashes(self.words)
         kind = word_classes(self.words)
+        hashed = (word % np.uint64(HASHED - 1)).astype(np.int64) + 1
+        features = np.stack([self.before(hashed, 1),
+                             HASHED + self.before(kind, 2) * CLASSES + self.before(kind, 3)])
+        pair = (self.before(word, 1) ^ (word >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
+        pair = (pair ^ (pair >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return features[:, self.scored], kind[self.scored], np.stack([word, pair])[:, self.scored]
 
-        def before(values: np.ndarray, steps: int) -> np.ndarray:
-            shifted = np.zeros_like(values)
-            shifted[steps:] = values[:-steps]
-            shifted[self.place < steps] = 0
-            return shifted
+    def places(self, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Number in ``known`` of every scored token and of the one before it, -1 if it has none.
 
-        features = np.stack([before(hashed, 1), HASHED + before(kind, 2) * CLASSES + before(kind, 3)])
-        return features[:, self.scored], kind[self.scored]
+        Before the first token of a text stands the end of another.
+        """
+        own = np.fromiter((known.get(w, -1) for w in self.words), dtype=np.int64, count=len(self.words))
+        return own[self.scored], self.before(own, 1, known.get(END, -1))[self.scored]
 
 
 def token_groups(texts: list[bytes]) -> Iterator[Tokens]:
@@ -186,46 +216,138 @@ def gradient_step(weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, featu
             rate / np.sqrt((counts + damping) * (seen[rows] + damping)))[:, None]
 
 
-def train(docs: DataFrame, bias: np.ndarray, rate: float = 2.0, damping: float = 8.0) -> np.ndarray:
-    """Weights of all features from one pass over ``docs``."""
+def train(docs: DataFrame, bias: np.ndarray, top: dict[bytes, int], rate: float = 2.0,
+          damping: float = 8.0) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of all class features, and counts of the pairs of ``top`` words, from one pass over ``docs``."""
     block_rows = FEATURES // BLOCKS
 
     def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = np.zeros((FEATURES, CLASSES), dtype=np.float32), np.zeros(FEATURES, dtype=np.float32)
+        pairs = np.zeros(TOP * TOP, dtype=np.int64)
         for part in small_batches(parts):
             for tokens in token_groups(as_bytes(part.column("text"))):
-                features, kind = tokens.contexts()
+                features, kind, _ = tokens.contexts()
+                own, last = tokens.places(top)
+                pairs += np.bincount((last * TOP + own)[(last >= 0) & (own >= 0)], minlength=TOP * TOP)
                 for at in range(0, len(kind), BATCH):
                     gradient_step(weights, seen, bias, features[:, at:at + BATCH], kind[at:at + BATCH], rate, damping)
         if seen.any():
-            yield send(weights * seen[:, None], seen)
+            yield send(weights * seen[:, None], seen, pairs)
 
-    def send(total: np.ndarray, seen: np.ndarray, blocks=range(BLOCKS)) -> pa.RecordBatch:
+    def send(*sums: np.ndarray, blocks=range(BLOCKS)) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(list(blocks), pa.int32()),
-             pa.array([x.tobytes() for x in total.reshape(len(blocks), -1)], pa.binary()),
-             pa.array([x.tobytes() for x in seen.reshape(len(blocks), -1)], pa.binary())], ["block", "total", "seen"])
+             *(pa.array([x.tobytes() for x in s.reshape(len(blocks), -1)], pa.binary()) for s in sums)],
+            ["block", "total", "seen", "pairs"])
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, list[np.ndarray]] = {}
         for part in parts:
             for block, *values in zip(*(column.to_pylist() for column in part.columns)):
-                arrays = [np.frombuffer(v, dtype=np.float32) for v in values]
+                arrays = [np.frombuffer(v, dtype=t) for v, t in zip(values, (np.float32, np.float32, np.int64))]
                 sums[block] = [a + b for a, b in zip(sums[block], arrays)] if block in sums else arrays
         if sums:
-            yield send(np.stack([s[0] for s in sums.values()]), np.stack([s[1] for s in sums.values()]), list(sums))
+            yield send(*(np.stack(s) for s in zip(*sums.values())), blocks=list(sums))
 
-    schema = "block int, total binary, seen binary"
+    schema = "block int, total binary, seen binary, pairs binary"
     blocks = docs.select("text").mapInArrow(learn, schema).repartition("block").mapInArrow(add_up, schema).collect()
     weights = np.zeros((BLOCKS, block_rows, CLASSES), dtype=np.float32)
-    for block, total, seen in blocks:
+    counts = np.zeros((BLOCKS, TOP * TOP // BLOCKS), dtype=np.int64)
+    for block, total, seen, pairs in blocks:
         share = np.maximum(np.frombuffer(seen, dtype=np.float32), 1)[:, None]
         weights[block] = np.frombuffer(total, dtype=np.float32).reshape(block_rows, CLASSES) / share
-    return weights.reshape(FEATURES, CLASSES)
+        counts[block] = np.frombuffer(pairs, dtype=np.int64)
+    return weights.reshape(FEATURES, CLASSES), counts.reshape(TOP, TOP)
 
 
 # ---- scoring
 
+def learned_like(keys: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """For every token, how many learned ones have the same key."""
+    if not len(keys):
+        return np.zeros(0, dtype=np.int64)
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    found = np.empty(len(keys), dtype=np.int64)
+    found[order] = np.repeat(np.add.reduceat(learned[order], starts, dtype=np.int64), np.diff(np.r_[starts, len(keys)]))
+    return found
+
+
+def pair_scores(pairs: np.ndarray, learned: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+    """Log10 of what the pair counts and the ``smaller`` model (log10 too) give a token, before division by its context."""
+    return np.log10(pairs - learned + PRIOR * 10.0 ** smaller)
+
+
+def packed(pairs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hash values of pairs and log10 probabilities from -31 to 1 in one number each."""
+    return (pairs << LOW) | np.clip((1 - values) * STEPS + 0.5, 0, (1 << int(LOW)) - 1).astype(np.uint64)
+
+
+def unpacked(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return numbers >> LOW, 1 - (numbers & np.uint64((1 << int(LOW)) - 1)) / STEPS
+
+
+def count_dealt(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score the tokens that met in this task; sums of whole texts pass through."""
+    schema = pa.schema([("batch", pa.int64()), ("ids", pa.list_(pa.int64())), ("text", pa.binary()),
+                        ("sums", pa.binary()), ("score", pa.binary())])
+    batches, texts, pairs, words = [], [], [], []
+    for part in parts:
+        whole = part.filter(part.column("ids").is_valid())
+        if len(whole):
+            yield pa.RecordBatch.from_arrays(
+                [*(whole.column(n) for n in schema.names[:-1]), pa.nulls(len(whole), pa.binary())], schema=schema)
+        dealt = part.filter(part.column("ids").is_null())
+        batches += dealt.column("batch").to_pylist()
+        for found, name, kind in ((texts, "text", np.uint32), (pairs, "pair", np.uint64), (words, "word", np.uint64)):
+            found += [np.frombuffer(x, dtype=kind) for x in dealt.column(name).to_pylist()]
+    if not batches:
+        return
+    ends = np.cumsum([len(t) for t in texts])
+    # The first tokens of every group are those whose word is not frequent.
+    rare = np.concatenate([np.arange(e - len(t), e - len(t) + len(w)) for e, t, w in zip(ends, texts, words)])
+    text = np.concatenate(texts)
+    learned = (text & 1).astype(np.int64)
+    pair, value = unpacked(np.concatenate(pairs))
+    n = learned_like(np.concatenate(words), learned[rare])
+    sums = np.zeros((3, len(text)))  # known tokens, word frequencies, score
+    sums[0, rare], sums[1, rare] = n > 0, np.log10(n + 0.5)
+    value += sums[1]
+    sums[2] = pair_scores(learned_like(pair, learned), learned, value)
+    sums[2, rare] -= np.log10(n - learned[rare] + PRIOR)
+    for batch, own, end in zip(batches, texts, ends.tolist()):
+        places, inverse = np.unique(own >> 1, return_inverse=True)
+        added = np.stack([np.bincount(inverse, x) for x in sums[:, end - len(own):end]])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([batch]), pa.array([None], pa.list_(pa.int64())), pa.array([places.astype(np.uint32).tobytes()]),
+             pa.array([added[:2].tobytes()]), pa.array([added[2].astype(np.float32).tobytes()])], schema=schema)
+
+
+def add_texts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the sums of every text."""
+    ids: dict[int, pa.Array] = {}
+    sums: dict[int, np.ndarray] = {}
+    early: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for part in parts:
+        columns = (part.column(n).to_pylist() for n in ("batch", "text", "sums", "score"))
+        for i, (batch, text, found, score) in enumerate(zip(*columns)):
+            values = np.frombuffer(found, dtype=np.float64)
+            if text is None:
+                ids[batch], sums[batch] = part.column("ids")[i].values, values.reshape(4, -1).copy()
+            else:
+                early.setdefault(batch, []).append(
+                    (np.frombuffer(text, dtype=np.uint32), values.reshape(2, -1), np.frombuffer(score, dtype=np.float32)))
+            if batch in sums:
+                for places, more, scores in early.pop(batch, []):
+                    sums[batch][1:3, places] += more
+                    sums[batch][3, places] += scores
+    for batch, (size, found, words, score) in sums.items():
+        yield pa.RecordBatch.from_arrays(
+            [ids[batch], pa.array(size.astype(np.int64)), pa.array(found.astype(np.int64)), pa.array(words),
+             pa.array(score)], ["doc_id", "n_tokens", "n_known", "words", "score"])
+
+
 def text_scores(docs: DataFrame, held_out: int = 1, frequent: int = 200_000) -> DataFrame:
     """Log10 probabilities of every text under the model and under word frequencies alone.
 
@@ -244,51 +366,65 @@ def text_scores(docs: DataFrame, held_out: int = 1, frequent: int = 200_000) ->
         tallies[:, kind] = n, distinct
     (tokens, vocabulary), mass = tallies.sum(axis=1), tallies[0] + 0.5 * (tallies[1] + 1)
     bias = np.log(mass / mass.sum()).astype(np.float32)
-    common = frequent_words(counts, frequent)
-    shared = spark.sparkContext.broadcast((train(learned, bias), common.select("word", "n").toArrow()))
-
-    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, table = shared.value
-        known = dict(zip(as_bytes(table.column("word").combine_chunks()),
-                         np.log10(table.column("n").to_numpy() + 0.5).tolist()))
+    common = frequent_words(counts, frequent).select("word", "n").toArrow().sort_by(
+        [("n", "descending"), ("word", "ascending")]).combine_chunks()
+    top = {w: i for i, w in enumerate(as_bytes(common.column("word").slice(0, TOP).combine_chunks()))}
+    shared = spark.sparkContext.broadcast((*train(learned, bias, top), common))
+    tasks = max(int(tokens * 1.25) // DEALT + 1, spark.sparkContext.defaultParallelism)
+
+    def deal(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, top_pairs, table = shared.value
+        known = {w: i for i, w in enumerate(as_bytes(table.column("word").combine_chunks()))}
+        times = np.r_[table.column("n").to_numpy(), 0]  # the last one is for words that are not frequent
         inside = np.log10(mass)
+        batch = TaskContext.get().partitionId() << 32
         for part in small_batches(parts):
             texts = as_bytes(part.column("text"))
-            size, found, model, words = np.zeros((4, len(texts)))
-            rare: list[Counter[bytes]] = [Counter() for _ in texts]
+            in_training = part.column("learned").to_numpy(zero_copy_only=False).astype(np.int64)
+            sums = np.zeros((4, len(texts)))
             for group in token_groups(texts):
-                features, kind = group.contexts()
-                text, own = group.text[group.scored], [w for w, s in zip(group.words, group.scored.tolist()) if s]
-                gain = log_likelihood(weights, bias, features, kind)
-                value = np.array([known.get(w, np.nan) for w in own])
-                for at in np.flatnonzero(np.isnan(value)).tolist():
-                    rare[text[at]][own[at]] += 1
-                add = lambda x: np.bincount(text, x, len(texts))
-                size += add(np.ones(len(text)))
-                found += add(~np.isnan(value))
-                words += add(np.nan_to_num(value))
-                model += add(gain / np.log(10) - inside[kind])
+                features, kind, (word, pair) = group.contexts()
+                own, last = group.places(known)
+                text, rare, n = group.text[group.scored], own < 0, times[own]
+                mine = in_training[text]
+                value = log_likelihood(weights, bias, features, kind) / np.log(10) - inside[kind]
+                frequency = np.where(rare, 0, np.log10(n + 0.5))
+                value += frequency
+                score = np.where(rare, 0, -np.log10(np.maximum(n - mine, 0) + PRIOR))
+                here = (own >= 0) & (own < TOP) & (last >= 0) & (last < TOP)
+                score[here] += pair_scores(top_pairs[last[here], own[here]], mine[here], value[here])
+                sums += [np.bincount(text, x, len(texts)) for x in (np.ones(len(text)), ~rare, frequency, score)]
+                # All others go where their pair is counted, by task and with rare words first.
+                away = np.flatnonzero(~here)
+                task = (np.where(rare[away], word[away], pair[away]) >> np.uint64(44)) % np.uint64(tasks)
+                key = (task * np.uint64(2) + ~rare[away]).astype(np.min_scalar_type(2 * tasks))
+                away = away[np.argsort(key, kind="stable")]
+                sizes = np.bincount(key, minlength=2 * tasks).reshape(tasks, 2)
+                ends = np.cumsum(sizes.sum(axis=1))
+                columns = [(text * 2 + mine)[away].astype(np.uint32), packed(pair[away], value[away]), word[away]]
+                used = np.flatnonzero(sizes.sum(axis=1)).tolist()
+                spans = [(ends[t] - sizes[t].sum(), ends[t], ends[t] - sizes[t, 1]) for t in used]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used, pa.int32()), pa.array([batch] * len(used), pa.int64()),
+                     pa.array([None] * len(used), pa.list_(pa.int64())),
+                     *(pa.array([c[a:b].tobytes() for a, b, _ in spans], pa.binary()) for c in columns[:2]),
+                     pa.array([columns[2][a:b].tobytes() for a, _, b in spans], pa.binary()),
+                     pa.nulls(len(used), pa.binary())], names)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(size.astype(np.int64)), pa.array(found.astype(np.int64)),
-                 pa.array(model), pa.array(words),
-                 pa.array([[w.decode() for w in c] for c in rare], pa.list_(pa.string())),
-                 pa.array([list(c.values()) for c in rare], pa.list_(pa.int64()))],
-                ["doc_id", "n_tokens", "found", "model", "words", "rare", "times"])
-
-    schema = ("doc_id bigint, n_tokens bigint, found bigint, model double, words double, rare array<string>, "
-              "times array<bigint>")
-    scored = saved(docs.mapInArrow(batches, schema).withColumn("row", F.monotonically_increasing_id()), "lm-scores")
-    # Words that are not frequent: sums over each document of what the counts say.
-    each = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
-        "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times"))
-    n = F.coalesce("n", F.lit(0))
-    rest = each.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(n + 0.5)).alias("more"),
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_found"))
-    words = F.col("words") + F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare", "times").join(rest, "row", "left").select(
-        "doc_id", (fold() == held_out).alias("held_out"), "n_tokens",
-        (F.col("found") + F.coalesce("more_found", F.lit(0))).alias("n_known"),
+                [pa.array([batch % tasks], pa.int32()), pa.array([batch]),
+                 pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                 *[pa.nulls(1, pa.binary())] * 3, pa.array([sums.tobytes()])], names)
+            batch += 1
+
+    names = ["task", "batch", "ids", "text", "pair", "word", "sums"]
+    dealt = docs.withColumn("learned", fold() != held_out).mapInArrow(
+        deal, "task int, batch bigint, ids array<bigint>, text binary, pair binary, word binary, sums binary")
+    scored = (dealt.repartitionById(tasks, F.col("task"))
+              .mapInArrow(count_dealt, "batch bigint, ids array<bigint>, text binary, sums binary, score binary")
+              .repartition("batch")
+              .mapInArrow(add_texts, "doc_id bigint, n_tokens bigint, n_known bigint, words double, score double"))
+    return scored.select(
+        "doc_id", (fold() == held_out).alias("held_out"), "n_tokens", "n_known",
         F.lit(int(tokens)).cast("bigint").alias("train_tokens"),
-        (words - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (vocabulary + 1)))).alias("base_score"),
-        (words + F.col("model")).alias("score"))
+        (F.col("words") - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (vocabulary + 1)))).alias("base_score"),
+        "score")
