@@ -88,6 +88,17 @@ def test_templates_generalise_and_carry_verdicts(spark):
     assert url_filter.judged_urls(pages(spark, []), RULES).collect() == []
 
 
+@pytest.mark.parametrize("times", [1, 3])
+def test_verdicts_do_not_depend_on_the_number_of_pages(spark, times):
+    rules = [("net", "/es/", "block"), ("net", "/fr/", "block"), ("shop.org", "/guide/", "allow")]
+    rules += [("shop.org", f"/promo/offer-{a}", "block") for a in "abcdefgh"]
+    paths = [f"a.net/{s}/" for s in ["es", "fr"] * 8 + [f"topic-{chr(97 + i % 23)}" for i in range(24)]]
+    paths += [f"shop.org/promo/offer-{a}/" for a in "aabbccddeeffgghhxyz"] + ["shop.org/guide/"] * 20
+    urls = [f"http://{p}{i}" for i, p in enumerate(paths * times)]
+    found = url_filter.judged_urls(pages(spark, urls), rules).filter("rule is null").collect()
+    assert {(r.host, r.verdict) for r in found} == {("a.net", "allow"), ("shop.org", "block")}
+
+
 def test_pipeline_keeps_good_distinct_documents(spark, tmp_path):
     import corpus_pipeline
 

@@ -56,20 +56,23 @@ def templates(shapes: DataFrame, variety: float = 0.5, least: int = 8) -> DataFr
     """Template of every shape of a host, level by level.
 
     ``shapes`` has ``host``, ``shape`` and counts ``pages``, ``allowed``, ``blocked``. Below a template, segments become one
-    wildcard if there are at least ``least`` different ones and more than ``variety`` of them per page.
+    wildcard if there are at least ``least`` different ones and pages spread evenly over them: the number of equally large
+    segments with the same chance that two pages share one must be more than ``variety`` of their number. This
+    stays the same when all page counts grow.
     """
     tree = shapes.withColumn("parent", F.lit("")).withColumn("template", F.lit(""))
     for level in range(DEPTH):
         step = F.get("shape", F.lit(level))
         children = (tree.filter(step.isNotNull()).groupBy("host", "template", step.alias("step"))
                     .agg(F.sum("pages").alias("pages"))
-                    .groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("pages").alias("below")))
-        varies = (F.col("kinds") >= least) & (F.col("kinds") > F.col("below") * variety)
+                    .groupBy("host", "template").agg(F.count("*").alias("kinds"), (
+                        F.pow(F.sum("pages"), 2) / F.sum(F.pow("pages", 2))).alias("even")))
+        varies = (F.col("kinds") >= least) & (F.col("even") > F.col("kinds") * variety)
         tree = (tree.join(children, ["host", "template"], "left")
                 .withColumn("parent", F.when(step.isNotNull(), F.col("template")).otherwise(F.col("parent")))
                 .withColumn("template", F.when(step.isNull(), F.col("template"))
                             .otherwise(F.concat("template", F.lit("/"), F.when(varies, F.lit("*")).otherwise(step))))
-                .drop("kinds", "below"))
+                .drop("kinds", "even"))
     return tree
 
 
@@ -78,8 +81,9 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: flo
     """Allow or block every page.
 
     Returns one row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``template`` and ``verdict``.
-    Pages without a rule are blocked if the share of blocked pages among the labelled ones of their merged templates, smoothed with
-    ``prior_weight`` pages of the average share, reaches ``purity``; templates without labels are allowed.
+    Pages without a rule are blocked if the share of blocked pages in their merged templates reaches ``purity``. Pages without a
+    rule, and ``prior_weight`` more, count there with the share of blocked pages in the whole table, so a few ruled
+    pages do not decide over many others. Templates without labels are allowed.
     A null URL, or one without a host, is allowed.
     """
     host, path = host_and_path(F.col("url"))
@@ -90,15 +94,18 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: flo
     shapes = rows.groupBy("host", "shape").agg(F.count("*").alias("pages"), *(
         F.coalesce(n, F.lit(0)).alias(name) for n, name in zip(labelled, ("allowed", "blocked"))))
     tree = saved(templates(shapes), "url-templates")
-    average = tree.agg(F.try_divide(F.sum("blocked"), F.sum("allowed") + F.sum("blocked"))).first()[0] or 0.0
-
-    def share(allowed: str, blocked: str) -> Column:
-        return (F.col(blocked) + average * prior_weight) / (F.col(allowed) + F.col(blocked) + prior_weight)
-
-    branches = (tree.groupBy("host", "parent", "template").agg(F.sum("allowed").alias("a"), F.sum("blocked").alias("b"))
-                .withColumn("kind", F.when(F.col("a") + F.col("b") > 0, F.floor(share("a", "b") * KINDS)).otherwise(-1)))
-    merged = branches.groupBy("host", "parent", "kind").agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
-    poor = (F.col("all_a") + F.col("all_b") > 0) & (share("all_a", "all_b") >= purity)
+    average = tree.agg(F.try_divide(F.sum("blocked"), F.sum("pages"))).first()[0] or 0.0
+
+    def share(pages: str, allowed: str, blocked: str) -> Column:
+        open_pages = F.col(pages) - F.col(allowed) - F.col(blocked) + prior_weight
+        return (F.col(blocked) + average * open_pages) / (F.col(pages) + prior_weight)
+
+    branches = (tree.groupBy("host", "parent", "template")
+                .agg(F.sum("pages").alias("n"), F.sum("allowed").alias("a"), F.sum("blocked").alias("b"))
+                .withColumn("kind", F.when(F.col("a") + F.col("b") > 0, F.floor(share("n", "a", "b") * KINDS)).otherwise(-1)))
+    merged = branches.groupBy("host", "parent", "kind").agg(
+        F.sum("n").alias("all_n"), F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
+    poor = (F.col("all_a") + F.col("all_b") > 0) & (share("all_n", "all_a", "all_b") >= purity)
     verdicts = (branches.join(merged, ["host", "parent", "kind"])
                 .select("host", "parent", "template", F.when(poor, BLOCK).otherwise(ALLOW).alias("learned")))
     known = saved(tree.join(verdicts, ["host", "parent", "template"]).select("host", "shape", "template", "learned"),
