@@ -99,6 +99,12 @@ def test_verdicts_do_not_depend_on_the_number_of_pages(spark, times):
     assert {(r.host, r.verdict) for r in found} == {("a.net", "allow"), ("shop.org", "block")}
 
 
+def test_templates_reach_the_end_of_deep_paths(spark):
+    urls = [f"http://deep.org/a/b/c/d/{s}/{i}" for s in ("old", "new") for i in range(20)]
+    found = url_filter.judged_urls(pages(spark, urls), [("deep.org", "/a/b/c/d/old/", "block")]).collect()
+    assert {(r.template, r.verdict) for r in found} == {("/a/b/c/d/old/*", "block"), ("/a/b/c/d/new/*", "allow")}
+
+
 def test_pipeline_keeps_good_distinct_documents(spark, tmp_path):
     import corpus_pipeline
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tidewater.llm.store import saved
 
 ALLOW, BLOCK = "allow", "block"
-DEPTH = 4  # segments of a template; deeper ones are covered by a last wildcard
 KINDS = 5  # branches merge if their block shares fall into the same fifth
 
 
@@ -43,36 +42,36 @@ def first_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
 
 
 def path_shape(path: Column) -> Column:
-    """The first segments of a path, with numbers and long hexadecimal ids as wildcards.
+    """The segments of a path, with numbers and long hexadecimal ids as wildcards.
 
     A file extension or slash at the end makes no difference.
     """
     whole = F.regexp_replace(path, r"^/|/+$|\.[A-Za-z]{1,5}$", "")
     plain = F.regexp_replace(whole, r"(?<![^/])(?=[^/]*[0-9])[0-9a-fA-F-]{8,}(?=/|$)|[0-9]+", "*")
-    return F.slice(F.split(plain, "/"), 1, DEPTH)
+    return F.split(plain, "/")
 
 
 def templates(shapes: DataFrame, variety: float = 0.5, least: int = 8) -> DataFrame:
-    """Template of every shape of a host, level by level.
+    """Template of every shape of a host, level by level until no shape has a further segment.
 
     ``shapes`` has ``host``, ``shape`` and counts ``pages``, ``allowed``, ``blocked``. Below a template, segments become one
     wildcard if there are at least ``least`` different ones and pages spread evenly over them: the number of equally large
     segments with the same chance that two pages share one must be more than ``variety`` of their number. This
     stays the same when all page counts grow.
     """
-    tree = shapes.withColumn("parent", F.lit("")).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    tree = saved(shapes.withColumn("parent", F.lit("")).withColumn("template", F.lit("")), "url-templates")
+    for level in range(tree.agg(F.max(F.size("shape"))).first()[0] or 0):
         step = F.get("shape", F.lit(level))
         children = (tree.filter(step.isNotNull()).groupBy("host", "template", step.alias("step"))
                     .agg(F.sum("pages").alias("pages"))
                     .groupBy("host", "template").agg(F.count("*").alias("kinds"), (
                         F.pow(F.sum("pages"), 2) / F.sum(F.pow("pages", 2))).alias("even")))
         varies = (F.col("kinds") >= least) & (F.col("even") > F.col("kinds") * variety)
-        tree = (tree.join(children, ["host", "template"], "left")
-                .withColumn("parent", F.when(step.isNotNull(), F.col("template")).otherwise(F.col("parent")))
-                .withColumn("template", F.when(step.isNull(), F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), F.when(varies, F.lit("*")).otherwise(step))))
-                .drop("kinds", "even"))
+        tree = saved(tree.join(children, ["host", "template"], "left")
+                     .withColumn("parent", F.when(step.isNotNull(), F.col("template")).otherwise(F.col("parent")))
+                     .withColumn("template", F.when(step.isNull(), F.col("template"))
+                                 .otherwise(F.concat("template", F.lit("/"), F.when(varies, F.lit("*")).otherwise(step))))
+                     .drop("kinds", "even"), "url-templates")
     return tree
 
 
@@ -93,7 +92,7 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: flo
     labelled = [F.sum((F.col("says") == v).cast("bigint")) for v in (ALLOW, BLOCK)]
     shapes = rows.groupBy("host", "shape").agg(F.count("*").alias("pages"), *(
         F.coalesce(n, F.lit(0)).alias(name) for n, name in zip(labelled, ("allowed", "blocked"))))
-    tree = saved(templates(shapes), "url-templates")
+    tree = templates(shapes)
     average = tree.agg(F.try_divide(F.sum("blocked"), F.sum("pages"))).first()[0] or 0.0
 
     def share(pages: str, allowed: str, blocked: str) -> Column:
