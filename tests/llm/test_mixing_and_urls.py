@@ -105,6 +105,14 @@ def test_templates_reach_the_end_of_deep_paths(spark):
     assert {(r.template, r.verdict) for r in found} == {("/a/b/c/d/old/*", "block"), ("/a/b/c/d/new/*", "allow")}
 
 
+def test_rejected_templates_take_everything_in_them(spark):
+    rules = [("some.org", "/ads/red/", "block"), ("some.org", "/ads/blue/", "block")]
+    urls = [f"http://some.org/{s}/{i}" for s, n in (("ads/red", 20), ("ads/blue", 20), ("ads/green", 2), ("news", 60))
+            for i in range(n)]
+    found = url_filter.judged_urls(pages(spark, urls), rules).filter("rule is null").collect()
+    assert {(r.template, r.verdict) for r in found} == {("/ads/green/*", "block"), ("/news/*", "allow")}
+
+
 def test_pipeline_keeps_good_distinct_documents(spark, tmp_path):
     import corpus_pipeline
 

@@ -2,8 +2,8 @@
 
 Rules decide the pages they fit. Their verdicts are also labels for the rest: the paths of a host
 form a tree of templates in which variable segments become wildcards and branches with
-similar shares of blocked pages are merged, and a template whose labelled pages are almost all
-blocked is rejected with everything in it.
+similar shares of blocked pages are merged, and a template whose pages are almost all
+blocked is rejected with everything in it, up to the whole host.
 """
 
 from __future__ import annotations
@@ -52,26 +52,28 @@ def path_shape(path: Column) -> Column:
 
 
 def templates(shapes: DataFrame, variety: float = 0.5, least: int = 8) -> DataFrame:
-    """Template of every shape of a host, level by level until no shape has a further segment.
+    """Templates of every shape of a host, level by level until no shape has a further segment.
+
+    Adds ``nodes``: the templates from that of the whole host, which is empty, to that of the shape itself.
 
     ``shapes`` has ``host``, ``shape`` and counts ``pages``, ``allowed``, ``blocked``. Below a template, segments become one
     wildcard if there are at least ``least`` different ones and pages spread evenly over them: the number of equally large
     segments with the same chance that two pages share one must be more than ``variety`` of their number. This
     stays the same when all page counts grow.
     """
-    tree = saved(shapes.withColumn("parent", F.lit("")).withColumn("template", F.lit("")), "url-templates")
+    tree = saved(shapes.withColumn("nodes", F.array(F.lit(""))), "url-templates")
     for level in range(tree.agg(F.max(F.size("shape"))).first()[0] or 0):
         step = F.get("shape", F.lit(level))
+        tree = tree.withColumn("template", F.element_at("nodes", -1))
         children = (tree.filter(step.isNotNull()).groupBy("host", "template", step.alias("step"))
                     .agg(F.sum("pages").alias("pages"))
                     .groupBy("host", "template").agg(F.count("*").alias("kinds"), (
                         F.pow(F.sum("pages"), 2) / F.sum(F.pow("pages", 2))).alias("even")))
         varies = (F.col("kinds") >= least) & (F.col("even") > F.col("kinds") * variety)
         tree = saved(tree.join(children, ["host", "template"], "left")
-                     .withColumn("parent", F.when(step.isNotNull(), F.col("template")).otherwise(F.col("parent")))
-                     .withColumn("template", F.when(step.isNull(), F.col("template"))
-                                 .otherwise(F.concat("template", F.lit("/"), F.when(varies, F.lit("*")).otherwise(step))))
-                     .drop("kinds", "even"), "url-templates")
+                     .withColumn("nodes", F.when(step.isNull(), F.col("nodes")).otherwise(F.array_append("nodes", F.concat(
+                         "template", F.lit("/"), F.when(varies, F.lit("*")).otherwise(step)))))
+                     .drop("template", "kinds", "even"), "url-templates")
     return tree
 
 
@@ -80,9 +82,10 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: flo
     """Allow or block every page.
 
     Returns one row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``template`` and ``verdict``.
-    Pages without a rule are blocked if the share of blocked pages in their merged templates reaches ``purity``. Pages without a
+    Pages without a rule are blocked if the share of blocked pages reaches ``purity`` in their template or one around it,
+    each merged with similar ones beside it. Pages without a
     rule, and ``prior_weight`` more, count there with the share of blocked pages in the whole table, so a few ruled
-    pages do not decide over many others. Templates without labels are allowed.
+    pages do not decide over many others. Where nothing around a page has labels, it is allowed.
     A null URL, or one without a host, is allowed.
     """
     host, path = host_and_path(F.col("url"))
@@ -99,16 +102,20 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: flo
         open_pages = F.col(pages) - F.col(allowed) - F.col(blocked) + prior_weight
         return (F.col(blocked) + average * open_pages) / (F.col(pages) + prior_weight)
 
-    branches = (tree.groupBy("host", "parent", "template")
+    nodes = tree.select("*", F.posexplode("nodes").alias("level", "template")).withColumn(
+        "parent", F.coalesce(F.get("nodes", F.col("level") - 1), F.lit("")))
+    branches = (nodes.groupBy("host", "parent", "template")
                 .agg(F.sum("pages").alias("n"), F.sum("allowed").alias("a"), F.sum("blocked").alias("b"))
                 .withColumn("kind", F.when(F.col("a") + F.col("b") > 0, F.floor(share("n", "a", "b") * KINDS)).otherwise(-1)))
     merged = branches.groupBy("host", "parent", "kind").agg(
         F.sum("n").alias("all_n"), F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
     poor = (F.col("all_a") + F.col("all_b") > 0) & (share("all_n", "all_a", "all_b") >= purity)
-    verdicts = (branches.join(merged, ["host", "parent", "kind"])
-                .select("host", "parent", "template", F.when(poor, BLOCK).otherwise(ALLOW).alias("learned")))
-    known = saved(tree.join(verdicts, ["host", "parent", "template"]).select("host", "shape", "template", "learned"),
-                  "url-verdicts")
+    rejected = branches.join(merged.filter(poor), ["host", "parent", "kind"]).select("host", "parent", "template")
+    inside = nodes.join(rejected, ["host", "parent", "template"]).select(
+        "host", "shape", F.lit(BLOCK).alias("learned")).distinct()
+    known = saved(tree.join(inside, ["host", "shape"], "left").select(
+        "host", "shape", F.element_at("nodes", -1).alias("template"),
+        F.coalesce("learned", F.lit(ALLOW)).alias("learned")), "url-verdicts")
     return rows.join(known, ["host", "shape"]).select(
         "page_id", "host", "path", "rule", "template",
         F.when(F.col("host") == "", ALLOW).otherwise(F.coalesce("says", "learned")).alias("verdict"))
