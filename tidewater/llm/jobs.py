@@ -6,12 +6,13 @@ Every job takes ``(spark, folder)`` and returns one row per document or page.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bpe, exact_dedup, language, maxent_lm, mixing, quality_ranker, quality_trees,
-                           simhash, token_counts, url_filter)
+from tidewater.llm import (bpe, collocations, exact_dedup, language, maxent_lm, merkle, mixing, quality_ranker,
+                           quality_trees, simhash, token_counts, topk_search, url_filter)
 from tidewater.llm.store import saved
 from tidewater.sources.tables import read_table
 
@@ -79,3 +80,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages may be used, by their URL?"""
     return url_filter.judged_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Which digest stands for all documents, and does each one still lead to it?
+
+    To show that a change is found, one document in three is checked with its capitals A-Z made small.
+    """
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = merkle.row_digest(*row, F.col("text"))
+    leaves = read_table(spark, folder, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"),
+        F.when(changed, merkle.row_digest(*row, small)).otherwise(leaf).alias("checked"))
+    proven = merkle.proofs(leaves, "leaf", "lang", ["doc_id"])
+    return proven.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"),
+                         merkle.folded(F.col("checked")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which five vectors score highest for every fiftieth one?"""
+    return topk_search.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Which phrases of two or three words does each language use more often than chance?"""
+    return collocations.collocations(read_table(spark, folder, "documents"), longest=3, least=10, top=2000, covered=50)
