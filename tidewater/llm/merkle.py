@@ -37,7 +37,8 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     partitions one after another. ``order`` starts with nulls. Rows that are equal in it keep any order.
     """
     by = [group, *order, "_row"]
-    placed = saved(rows.withColumn("_row", F.monotonically_increasing_id())
+    # Sorting samples its input first; the rows are written so that they are not hashed again for that.
+    placed = saved(saved(rows.withColumn("_row", F.monotonically_increasing_id()), "merkle-rows")
                    .repartitionByRange(*by).sortWithinPartitions(*by)
                    .withColumn("_place", F.monotonically_increasing_id())
                    .withColumn("_part", F.shiftright("_place", 33)), "merkle-order")
