@@ -6,7 +6,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
-from tidewater.operators import alerts, windows
+from tidewater.operators import aggregates, alerts, windows
 from tidewater.operators.scan import Blocking
 from tidewater.operators.stateful import apply_map_edits
 
@@ -102,3 +102,27 @@ def test_window_function_sees_every_row_of_its_window(spark):
     applied = windows.window_apply(df, count_rows, "id string, window_end timestamp, cnt long")
     builtin = windows.processing_window_count(df).select("id", "window_end", "cnt")
     assert sorted(tuple(r) for r in applied.collect()) == sorted(tuple(r) for r in builtin.collect())
+
+
+@pytest.mark.parametrize("k", [1, 2, 4])
+@pytest.mark.parametrize("width", [10**9, 23])
+def test_top_changes_follow_a_replay(spark, k, width):
+    rng = random.Random(k)
+    rows = [(seq, rng.choice(["a", "b", "hot", "hot"]), 0, rng.choice([-0.0, 0.0, -1.0, seq / 9, 5.0, 40.0]))
+            for seq in range(1, 400)]
+    tops, expected = defaultdict(list), []
+    for seq, key, _, x in rows:
+        old = tops[key]
+        new = sorted([*old, (x, seq)], key=lambda e: (-e[0], e[1]))[:k]
+        for rank in range(len(new)):
+            before = old[rank] if rank < len(old) else None
+            if new[rank] != before:
+                expected.append((seq, True, key, rank + 1, *new[rank]))
+                if before:
+                    expected.append((seq, False, key, rank + 1, *before))
+        tops[key] = new
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
+    log = aggregates.top_k_changes(df, k, Blocking("seq", width)).collect()
+    assert sorted(map(tuple, log)) == sorted(expected)
+    left = {tuple(r[2:]) for r in log if r.is_add} - {tuple(r[2:]) for r in log if not r.is_add}
+    assert left == {tuple(r) for r in aggregates.top_k_per_key(df, k).collect()}

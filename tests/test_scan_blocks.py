@@ -37,6 +37,7 @@ CASES = {
     "running_max": lambda df, b: aggregates.running_max_reading(df, b),
     "first_fields": lambda df, b: aggregates.running_max_first_fields(df, b),
     "changelog": lambda df, b: aggregates.group_changelog(df, b),
+    "top_changes": lambda df, b: aggregates.top_k_changes(df, 3, b),
     "history": lambda df, b: stateful.keyed_history(df, 3, b),
     "key_count": lambda df, b: stateful.running_key_count(df, b),
     "total": lambda df, b: stateful.running_total_count(df, b),

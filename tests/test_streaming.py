@@ -49,6 +49,7 @@ def test_ordered_results_equal_batch(spark, cuts):
     src = lambda p: stream_readings(spark, p, max_files_per_trigger=1)
     for start, batch in [(jobs.jump_alerts, alerts.jump_alerts(df, 10.0)),
                          (jobs.running_max, aggregates.running_max_reading(df)),
+                         (jobs.top_changes, aggregates.top_k_changes(df, 2)),
                          (jobs.changelog, aggregates.group_changelog(df)),
                          (jobs.count_window_avg, windows.count_window_avg(df, 10, 2))]:
         base = _land_and_run(spark, df, lambda p, b: start(spark, src(p), f"{b}/out", f"{b}/ckpt"), cuts)

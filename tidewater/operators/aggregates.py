@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import split_fields
-from tidewater.operators.scan import Blocking, row_blocks, running
+from tidewater.operators.scan import BLOCK, Blocking, row_blocks, running
 
 
 # ---------------------------------------------------------------- words
@@ -122,3 +122,55 @@ def top_k_per_key(readings: DataFrame, k: int = 2, key: str = "id") -> DataFrame
             .withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select(key, F.col("rank").cast("int").alias("rank"), "temperature", "seq"))
+
+
+def _ranked_entry() -> Column:
+    """A reading as an entry of a top list: the hotter one is larger, then the earlier one (-0.0 equals 0.0)."""
+    return F.struct((F.col("temperature") + F.lit(0.0)).alias("t"), (-F.col("seq")).alias("early"),
+                    F.col("temperature").alias("temperature"), F.col("seq").alias("reading_seq"))
+
+
+def _with_top_before(rows: DataFrame, partition: list[str], order: list[str], k: int, entry: str,
+                     known: list[Column] | None = None) -> DataFrame:
+    """Add ``_before1`` to ``_before<k>``: the largest entries before each row in its partition.
+
+    A new entry pushes the smaller of itself and the best one on to the second place, and so on. So the
+    j-th best is the running maximum of what the place before it has pushed on, and ``k`` windows over the same
+    sorted rows keep whole lists. ``known`` gives the entries from before the partition.
+    """
+    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    pushed = F.col(entry)
+    for j in range(1, k + 1):
+        best = F.max(f"_pushed{j}").over(earlier)
+        rows = rows.withColumn(f"_pushed{j}", pushed)
+        rows = rows.withColumn(f"_before{j}", F.greatest(known[j - 1], best) if known else best)
+        pushed = F.when(F.col(f"_before{j}").isNotNull(), F.least(f"_before{j}", f"_pushed{j}"))
+    return rows
+
+
+def top_k_changes(readings: DataFrame, k: int = 2, blocking: Blocking | None = None) -> DataFrame:
+    """Change log of each key's ``k`` hottest readings: ``(seq, is_add, id, rank, temperature, reading_seq)``.
+
+    After every reading, each rank that has a new entry gives a row that withdraws the old entry, if there was
+    one, and a row that adds the new one. The adds without the withdrawn entries are :func:`top_k_per_key`.
+    Lists of ``k`` readings can be merged, so every block of a key is summed up by its own list, and a block
+    starts from the merged lists of the blocks before it. A hot key is spread over as many tasks as it has blocks.
+    """
+    blocking = blocking or row_blocks(readings)
+    rows = readings.select("id", "seq", blocking.block().alias(BLOCK), _ranked_entry().alias("_entry"))
+    place = F.row_number().over(Window.partitionBy("id", BLOCK).orderBy(F.desc("_entry")))
+    lists = rows.select("id", BLOCK, "_entry").withColumn("_place", place).filter(F.col("_place") <= k)
+    places = range(1, k + 1)
+    carried = (_with_top_before(lists, ["id"], [BLOCK, "_place"], k, "_entry").filter("_place = 1")
+               .select("id", BLOCK, *[F.col(f"_before{j}").alias(f"_known{j}") for j in places]))
+    ranked = _with_top_before(rows.join(carried, ["id", BLOCK]), ["id", BLOCK], ["seq"], k, "_entry",
+                              [F.col(f"_known{j}") for j in places])
+    changes = []
+    for j in places:
+        before, pushed = F.col(f"_before{j}"), F.col(f"_pushed{j}")
+        changed = pushed.isNotNull() & (before.isNull() | (pushed > before))
+        for is_add, entry, applies in [(False, before, changed & before.isNotNull()), (True, pushed, changed)]:
+            changes.append(F.when(applies, F.struct(F.lit(is_add).alias("is_add"), F.lit(j).alias("rank"),
+                                                    entry.alias("entry"))))
+    return (ranked.select("seq", "id", F.explode(F.array_compact(F.array(*changes))).alias("c"))
+            .select("seq", "c.is_add", "id", "c.rank", "c.entry.temperature", "c.entry.reading_seq"))

@@ -50,6 +50,11 @@ def top2_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.top_k_per_key(_valid(spark, folder), 2)
 
 
+def top2_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the two hottest readings of each sensor changed, reading by reading."""
+    return aggregates.top_k_changes(_valid(spark, folder), 2)
+
+
 def running_total_count(spark: SparkSession, folder: str) -> DataFrame:
     """For every reading, the number of readings seen so far (all rows count)."""
     return stateful.running_total_count(readings(spark, folder, ("seq",)))
@@ -278,6 +283,19 @@ UNION ALL
 SELECT seq, false AS is_add, id, cnt - 1 AS cnt, prev_avg AS avg_temp FROM p WHERE cnt > 1
 """
 
+TOP2_CHANGES_SQL = f"""
+WITH {VALID_READINGS_CTE},
+e AS (SELECT seq, id, {{'t': temperature + 0.0, 'early': -seq, 'temperature': temperature, 'reading_seq': seq}} AS e
+      FROM valid),
+lists AS (SELECT seq, id,
+                 max(e, 2) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old,
+                 max(e, 2) OVER (PARTITION BY id ORDER BY seq) AS new FROM e),
+ranks AS (SELECT seq, id, rank, old[rank] AS old, new[rank] AS new FROM lists, (VALUES (1), (2)) AS r(rank)),
+changed AS (SELECT * FROM ranks WHERE new IS NOT NULL AND (old IS NULL OR old.reading_seq <> new.reading_seq))
+SELECT seq, false AS is_add, id, rank, old.temperature, old.reading_seq FROM changed WHERE old IS NOT NULL
+UNION ALL SELECT seq, true, id, rank, new.temperature, new.reading_seq FROM changed
+"""
+
 TOP2_PER_KEY_SQL = f"""
 WITH {VALID_READINGS_CTE},
 r AS (SELECT id, temperature, seq,

@@ -70,6 +70,17 @@ def running_max_step(rows: DataFrame, carry: DataFrame, last: int | None) -> tup
             best.select("b.seq", "id", "b.ts", "b.temperature"))
 
 
+def top_step(k: int = 2) -> Step:
+    """Change log of each key's ``k`` hottest readings; the carry is those readings."""
+    def step(rows: DataFrame, carry: DataFrame, last: int | None) -> tuple[DataFrame, DataFrame]:
+        both = carry.unionByName(rows.select("seq", "id", "temperature"))
+        changes = aggregates.top_k_changes(both, k)
+        return (changes if last is None else changes.where(F.col("seq") > last),
+                aggregates.top_k_per_key(both, k).select("seq", "id", "temperature"))
+
+    return step
+
+
 TOTALS = "id string, n bigint, total double"
 
 

@@ -255,6 +255,11 @@ def running_max(spark: SparkSession, readings: DataFrame, out: str, checkpoint:
     return _carried(spark, valid_readings(readings), carried.running_max_step, carried.BEST_READING, out, checkpoint)
 
 
+def top_changes(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str, k: int = 2) -> StreamingQuery:
+    """Added and withdrawn ranks of each sensor's ``k`` hottest readings."""
+    return _carried(spark, valid_readings(readings), carried.top_step(k), carried.LAST_READING, out, checkpoint)
+
+
 def changelog(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Added and withdrawn results of each sensor's count and mean."""
     return _carried(spark, valid_readings(readings), carried.changelog_step, carried.TOTALS, out, checkpoint)
