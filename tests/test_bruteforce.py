@@ -50,6 +50,16 @@ def test_rising_alerts_follow_the_timer_rules(spark, seed):
         assert got == expected
 
 
+def test_one_endless_rise(spark):
+    """Hundreds of timers in one run of rises, over many blocks, with gaps between readings."""
+    rng = random.Random(4)
+    clocks = sorted(rng.sample(range(20_000), 1500))
+    rows = [(seq, "a", c, float(seq)) for seq, c in enumerate(clocks)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
+    found = alerts.rising_alerts(df, "ts", 25, Blocking("seq", 100)).collect()
+    assert sorted(map(tuple, found)) == sorted(_rising_replay(rows, 25))
+
+
 def test_map_edits_follow_a_replay(spark):
     rng = random.Random(9)
     ops = ["put", "put", "put", "remove", "clear", "PUT", " put", "delete", "Remove"]

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, alerts, lateness, windows
-from tidewater.streaming import event_time, jobs
+from tidewater.streaming import carried, event_time, jobs
 from tidewater.streaming.sinks import read_batches, read_latest_per_key
 from tidewater.streaming.sources import stream_readings, stream_text_lines, stream_topic_records
 
@@ -70,6 +70,16 @@ def test_rising_alert_timers_fire_by_clock(spark):
     assert_same_rows(out.select("id", "fire_ms").collect(), batch.collect())
 
 
+@pytest.mark.parametrize("cuts", [1, 5])
+def test_rising_alerts_do_not_depend_on_batch_cuts(spark, cuts):
+    df = _readings(spark, 250, seed=6)
+    batch = alerts.rising_alerts(df.withColumn("clock_ms", F.unix_millis("pt")), "clock_ms", 10_000)
+    base = _land_and_run(spark, df, lambda p, b: jobs.rising_alerts(
+        spark, stream_readings(spark, p, max_files_per_trigger=1), f"{b}/out", f"{b}/ckpt"), cuts)
+    carried.fire_rising(spark, f"{base}/out", f"{base}/ckpt")
+    assert_same_rows(read_batches(spark, f"{base}/out").select("id", "fire_ms").collect(), batch.collect())
+
+
 @pytest.mark.parametrize("cuts", [1, 4])
 def test_event_time_jobs_equal_batch(spark, cuts):
     df = _readings(spark, 400, seed=11)

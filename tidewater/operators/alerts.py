@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import Blocking, previous_values, row_blocks, running
+from tidewater.session import saved
 
 
 def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocking: Blocking | None = None,
@@ -26,50 +27,89 @@ def jump_alerts(readings: DataFrame, threshold: float = 10.0, blocking: Blocking
             .select("id", "seq", prev.alias("prev_temp"), F.col("temperature").alias("temp")))
 
 
-def rising_alerts(readings: DataFrame, clock: str, interval, blocking: Blocking | None = None,
+def rising_alerts(readings: DataFrame, clock: str, interval: int, blocking: Blocking | None = None,
                   order=("seq",)) -> DataFrame:
     """``(id, fire_at)`` for rises not followed by a flat or falling reading within ``interval``.
 
-    Per key in arrival order, on a clock that does not decrease within a key:
-    a timer due at or before a reading's clock fires first; a strict rise with
+    Per key in arrival order: a timer due at or before a reading's clock fires first; a strict rise with
     no timer sets one at ``clock + interval`` (further rises do not move it); a
     flat or falling reading cancels a set timer; the first reading counts as
-    flat; timers still set at the end of input fire.
+    flat; timers still set at the end of input fire. The clock is an integer column that may step
+    back by less than ``interval``. ``order`` lists the columns that give the arrival order.
+    """
+    return rising_timers(readings, clock, interval, blocking, order).select("id", "fire_at")
+
 
-    Every rising run (consecutive rises) is independent: its timer starts at the
-    first rise, re-arms at the first rise at or after each firing, and the
-    reading that ends the run fires a due timer or cancels it. Runs are found
-    with blocked scans; each run's firings come from a fold over its clocks.
-    ``order`` lists the columns that give the arrival order; they must identify a row.
+def rising_timers(readings: DataFrame, clock: str, interval: int, blocking: Blocking | None = None,
+                  order=("seq",)) -> DataFrame:
+    """The timers of :func:`rising_alerts` with ``open``, true for those that no reading has fired or cancelled yet.
+
+    Consecutive rises of a key form a run. Its first rise sets a timer, and so does every rise that
+    finds the last timer due. Each rise therefore points to the first one at least ``interval`` later, and
+    the timers lie on the path of pointers that starts at the first rise. Paths are followed by
+    doubling the pointers: after n rounds, each spread by reading, paths of 2^n timers are complete. A run of
+    any length is never held in one place.
     """
     order = list(order)
     blocking = blocking or row_blocks(readings)
     base = readings.select(*dict.fromkeys(["id", "temperature", *order]), F.col(clock).alias("_c"))
     h = previous_values(base, ["id"], order, "temperature", 1, blocking, "_h")
     rise = F.coalesce(F.col("temperature") > F.get(F.col("_h"), 0), F.lit(False))
-    # Runs are numbered by the count of flat or falling readings so far: a rise
-    # belongs to the run opened after the last of them, and a flat or falling
-    # reading closes the run numbered by the count before it. Counts stay
-    # distinct even when rows repeat exactly.
+    # Runs are numbered by the count of flat or falling readings so far: a rise belongs to the run opened after the
+    # last of them, and a flat or falling reading ends the run numbered by the count before it.
     flagged = h.withColumn("_rise", rise).withColumn("_flat", F.when(F.col("_rise"), 0).otherwise(1))
-    marked = running(flagged, ["id"], order,
-                     [("_run_in", "sum", "_flat", True), ("_run_before", "sum", "_flat", False)],
-                     blocking)
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
-    rises = F.when(F.col("_rise"), F.struct(position.alias("_pos"), F.col("_c")))
-    runs = (marked.groupBy("id", F.when(F.col("_rise"), F.col("_run_in")).otherwise(F.col("_run_before")).alias("_run"))
-            .agg(F.sort_array(F.collect_list(rises)).alias("_times"),
-                 F.max(F.when(~F.col("_rise"), F.col("_c"))).alias("_end"))
-            .where(F.size("_times") > 0))
-    iv = F.lit(interval)
-    times = F.transform("_times", lambda s: s["_c"])
-    init = F.struct((F.get(times, 0) + iv).alias("t"),
-                    F.array().cast(f"array<{readings.schema[clock].dataType.simpleString()}>").alias("fired"))
-    folded = F.aggregate(
-        F.slice(times, 2, F.greatest(F.size(times) - 1, F.lit(0))), init,
-        lambda acc, c: F.when(c >= acc["t"], F.struct((c + iv).alias("t"),
-                                                      F.array_append(acc["fired"], acc["t"]).alias("fired")))
-        .otherwise(acc),
-        lambda acc: F.when(F.col("_end").isNull() | (F.col("_end") >= acc["t"]),
-                           F.array_append(acc["fired"], acc["t"])).otherwise(acc["fired"]))
-    return runs.select("id", F.explode(folded).alias("fire_at"))
+    # Of readings that are equal in ``order`` only the first can be a rise.
+    marked = running(flagged, ["id"], [*order, "_flat"],
+                     [("_run_in", "sum", "_flat", True), ("_run_before", "sum", "_flat", False)], blocking)
+    run = F.when(F.col("_rise"), F.col("_run_in")).otherwise(F.coalesce("_run_before", F.lit(0)))
+    at = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    marked = saved(marked.select("id", run.alias("_run"), at.alias("_at"), "_c", "_rise"), "rises")
+    rises = marked.where("_rise").drop("_rise")
+    ends = marked.where("NOT _rise").select("id", "_run", F.col("_c").alias("_end"))
+
+    timers = saved(rises.groupBy("id", "_run").agg(F.min("_at").alias("_at")).select("id", "_at"), "timers")
+    pointers, longest = _next_rises(rises, interval)
+    first_pointers, followed = pointers, 1
+    while followed < longest:
+        reached = timers.join(pointers, ["id", "_at"]).select("id", F.col("_next").alias("_at"))
+        timers = saved(timers.unionByName(reached), "timers")
+        followed *= 2
+        if followed < longest:
+            beyond = pointers.select("id", F.col("_at").alias("_next"), F.col("_next").alias("_beyond"))
+            pointers = saved(pointers.join(beyond, ["id", "_next"]).select("id", "_at", F.col("_beyond").alias("_next")),
+                             "rise-pointers")
+
+    due = F.col("_c") + interval
+    known = (rises.join(timers, ["id", "_at"]).join(first_pointers, ["id", "_at"], "left")
+             .select("id", "_run", due.alias("fire_at"), "_next"))
+    # Only the last timer of a run is still to be decided, by the reading that ends the run.
+    last = known.where("_next IS NULL").join(ends, ["id", "_run"], "left").where("_end IS NULL OR _end >= fire_at")
+    return (known.where("_next IS NOT NULL").select("id", "fire_at", F.lit(False).alias("open"))
+            .unionByName(last.select("id", "fire_at", F.col("_end").isNull().alias("open"))))
+
+
+def _next_rises(rises: DataFrame, interval: int) -> tuple[DataFrame, int]:
+    """``(id, _at, _next)``: the first rise of the same run at least ``interval`` after each rise, where there is one.
+
+    Also returns the largest number of timers that a run can have. Time is cut into cells of one interval. The rise
+    that is looked for lies in the next cell, after the time asked for, or in any later cell, of which only the
+    first rise counts; so no task needs more than one cell of one run.
+    """
+    cell = F.expr(f"(_c - pmod(_c, {interval}L)) div {interval}L")
+    rises = rises.withColumn("_cell", cell)
+    cells = saved(rises.groupBy("id", "_run", "_cell").agg(F.min("_at").alias("_at")), "rise-cells")
+    longest = cells.groupBy("id", "_run").count().agg(F.max("count")).first()[0] or 0
+    later = Window.partitionBy("id", "_run").orderBy(F.desc("_cell")).rangeBetween(Window.unboundedPreceding, -2)
+    nothing = F.lit(None).cast(rises.schema["_at"].dataType)
+    here = rises.select("id", "_run", "_cell", F.col("_c").alias("_time"), F.col("_at").alias("_found"),
+                        nothing.alias("_asks"))
+    beyond = (cells.select("id", "_run", (F.col("_cell") + 1).alias("_cell"), F.lit(None).cast("bigint").alias("_time"),
+                           F.min("_at").over(later).alias("_found"), nothing.alias("_asks")).where("_found IS NOT NULL"))
+    asks = rises.select("id", "_run", (F.col("_cell") + 1).alias("_cell"), (F.col("_c") + interval).alias("_time"),
+                        nothing.alias("_found"), F.col("_at").alias("_asks"))
+    # From the latest time back: what a rise meets before its own question is late enough.
+    back = (Window.partitionBy("id", "_run", "_cell").orderBy(F.col("_time").desc_nulls_first(), F.col("_asks").isNotNull())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    found = (here.unionByName(beyond).unionByName(asks).withColumn("_next", F.min("_found").over(back))
+             .where("_asks IS NOT NULL AND _next IS NOT NULL"))
+    return saved(found.select("id", F.col("_asks").alias("_at"), "_next"), "rise-pointers"), longest

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -61,12 +61,10 @@ def ship_package(spark: SparkSession) -> None:
     from pyspark import cloudpickle
 
     import tidewater.functions.udfs as udfs_module
-    import tidewater.streaming.stateful as stateful_module
 
     # Code that runs in Python workers is also sent by value, for runners
     # that do not see files added with addPyFile.
-    for module in (udfs_module, stateful_module):
-        cloudpickle.register_pickle_by_value(module)
+    cloudpickle.register_pickle_by_value(udfs_module)
     sc = spark.sparkContext
     key = f"{sc.applicationId}"
     if key in _SHIPPED:
@@ -110,7 +108,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tidewater-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -123,6 +120,17 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new scratch table and read it back.
+
+    The result no longer depends on the plan or the executors that made it, so a lost
+    executor costs a re-read instead of a recomputation.
+    """
+    path = scratch_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of ``path`` on any Hadoop-supported file system (empty if absent)."""
     jvm = spark.sparkContext._jvm

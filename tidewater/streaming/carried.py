@@ -19,6 +19,7 @@ from tidewater.operators import aggregates, alerts
 from tidewater.operators.scan import previous_values, row_blocks, running
 from tidewater.operators.stateful import processing_time_notices
 from tidewater.operators.windows import mean_of
+from tidewater.session import saved
 from tidewater.streaming.event_time import BatchState
 from tidewater.streaming.sinks import write_batch
 
@@ -134,6 +135,44 @@ def count_window_step(size: int = 10, slide: int = 2) -> Step:
     return step
 
 
+LAST_AND_TIMER = "seq bigint, id string, temperature double, timer bigint"
+
+
+def rising_step(interval_ms: int = 10_000) -> Step:
+    """Alerts for rises without a flat or falling reading in time; the carry is each key's last reading and set timer.
+
+    A timer fires as soon as the arrival clock has passed it, whichever sensor moved the clock.
+    """
+    def step(rows: DataFrame, carry: DataFrame, last: int | None) -> tuple[DataFrame, DataFrame]:
+        # A set timer comes back as the rise that set it, from below any temperature to the last one.
+        rose = F.coalesce(F.col("timer") - interval_ms, F.lit(0)).alias("clock_ms")
+        below = carry.where("timer IS NOT NULL").select((F.col("seq") - 1).alias("seq"), "id",
+                                                        F.lit(float("-inf")).alias("temperature"), rose)
+        both = (rows.select("seq", "id", "temperature", F.unix_millis("pt").alias("clock_ms"))
+                .unionByName(carry.select("seq", "id", "temperature", rose)).unionByName(below))
+        timers = saved(alerts.rising_timers(both, "clock_ms", interval_ms), "rising-timers")
+        now = rows.agg(F.unix_millis(F.max("pt"))).first()[0]
+        waits = F.col("open") & (F.lit(True) if now is None else F.col("fire_at") > now)
+        newest = both.groupBy("id").agg(F.max("seq").alias("seq"), F.max_by("temperature", "seq").alias("temperature"))
+        pending = timers.where(waits).select("id", F.col("fire_at").alias("timer"))
+        return (_rising_rows(timers.where(~waits), "fire_at", interval_ms),
+                newest.join(pending, "id", "left").select("seq", "id", "temperature", "timer"))
+
+    return step
+
+
+def _rising_rows(timers: DataFrame, due: str, interval_ms: int) -> DataFrame:
+    return timers.select("id", F.col(due).alias("fire_ms"), F.lit(interval_ms).cast("bigint").alias("interval_ms"))
+
+
+def fire_rising(spark: SparkSession, out: str, checkpoint: str, interval_ms: int = 10_000) -> None:
+    """At input end, fire the timers that :func:`rising_step` has left."""
+    newest = BatchState.newest(spark, f"{checkpoint}-carry")
+    if newest.batch_id is not None:
+        left = newest.table("carry", LAST_AND_TIMER).where("timer IS NOT NULL")
+        write_batch(_rising_rows(left, "timer", interval_ms), newest.batch_id + 1, out)
+
+
 PENDING_TIMERS = "id string, fire_ms bigint"
 
 

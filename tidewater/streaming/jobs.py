@@ -17,14 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import decimal_text, split_fields
 from tidewater.operators import transforms
-from tidewater.session import configure, ship_package
+from tidewater.session import configure
 from tidewater.sinks import jdbc, kv, search
 from tidewater.sinks.files import csv_stream_writer
 from tidewater.sinks.topic import publish, publish_stream, topic_records
 from tidewater.sources.readings import valid_readings
 from tidewater.sources.text import stream_text_lines
 from tidewater.sources.topic import decode_lines, decode_readings
-from tidewater.streaming import carried, stateful
+from tidewater.streaming import carried
 from tidewater.streaming.sinks import write_batch
 
 
@@ -283,27 +283,9 @@ def count_window_avg(spark: SparkSession, readings: DataFrame, out: str, checkpo
                     carried.NUMBERED_READINGS, out, checkpoint)
 
 
-# ------------------------------------------------------------ per-key processors
-
-def _keyed(spark: SparkSession, readings: DataFrame, processor, output: str, out: str, checkpoint: str,
-           time_mode: str = "None") -> StreamingQuery:
-    ship_package(spark)
-    configure(spark)
-    result = readings.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode=time_mode)
-    return _start(spark, result.writeStream.format("parquet").option("path", out)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
-
-
-def rising_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str,
-                  clock: str = "pt") -> StreamingQuery:
-    """Rising alerts with per-key timers on the recorded arrival clock."""
-    rows = (valid_readings(readings)
-            .select("seq", "id", "temperature", F.col(clock).alias("clock"),
-                    F.unix_millis(F.col(clock)).alias("clock_ms"))
-            .withWatermark("clock", "1 second"))
-    return _keyed(spark, rows, stateful.RisingAlertProcessor(), stateful.RISING_OUTPUT, out, checkpoint,
-                  time_mode="EventTime")
+def rising_alerts(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Sensors whose temperature rises without a flat or falling reading within 10 seconds of arrival time."""
+    return _carried(spark, valid_readings(readings), carried.rising_step(10_000), carried.LAST_AND_TIMER, out, checkpoint)
 
 
 # ------------------------------------------------------------ per-reading watermark jobs
