@@ -3,13 +3,14 @@
 import json
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import partitioning
 from tidewater.sinks import jdbc, kv, search
-from tidewater.sinks.keyed_table import merge_rows
+from tidewater.sinks.keyed_table import merge_rows, read_rows, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +80,50 @@ def test_keyed_table_merge_is_idempotent(spark, tmp_path):
     assert once == twice == [("x", "1.0"), ("y", "3.0"), ("z", "4.0")]
 
 
+def _fields(spark, values):
+    return spark.createDataFrame(list(values.items()), "field string, value string")
+
+
+def _table(spark, path):
+    return {r.field: r.value for r in read_rows(spark, path, ["field"]).collect()}
+
+
+def test_keyed_table_survives_cut_off_and_repeated_writes(spark, tmp_path):
+    path = str(tmp_path / "hash")
+    write_rows(spark, _fields(spark, {"x": "1", "y": "1"}), path, ["field"], "first")
+    # What a write leaves that was cut off: some rows, but no mark of completion.
+    write_rows(spark, _fields(spark, {"x": "2", "z": "2"}), path, ["field"], "second")
+    (cut_off,) = (tmp_path / "hash").glob("write=*-second")
+    (cut_off / "_SUCCESS").unlink()
+    assert _table(spark, path) == {"x": "1", "y": "1"}
+    write_rows(spark, _fields(spark, {"x": "2", "z": "2"}), path, ["field"], "second")
+    write_rows(spark, _fields(spark, {"z": "3"}), path, ["field"], "third")
+    write_rows(spark, _fields(spark, {"x": "2", "z": "2"}), path, ["field"], "second")
+    assert _table(spark, path) == {"x": "2", "y": "1", "z": "3"}
+
+
+def test_keyed_table_merges_its_writes_and_removes_old_ones(spark, tmp_path):
+    path, expected = str(tmp_path / "hash"), {}
+    for n in range(25):
+        values = {f"f{n % 7}": str(n), f"g{n}": str(n)}
+        expected |= values
+        write_rows(spark, _fields(spark, values), path, ["field"], f"batch{n}")
+        if n == 11:  # a write that never ended does not stop the merging
+            (tmp_path / "hash" / "write=000000000012-lost").mkdir()
+    assert _table(spark, path) == expected
+    written = [p.name for p in (tmp_path / "hash").iterdir()]
+    assert len([w for w in written if w.startswith("merged=")]) <= 2 and len(written) < 20
+    only = spark.read.parquet(str(next((tmp_path / "hash").glob("write=*-batch24"))))
+    assert only.count() == 2  # a write holds its own keys only
+
+
+def test_writers_that_overlap_lose_nothing(spark, tmp_path):
+    path = str(tmp_path / "hash")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: write_rows(spark, _fields(spark, {f"k{n}": str(n)}), path, ["field"]), range(20)))
+    assert _table(spark, path) == {f"k{n}": str(n) for n in range(20)}
+
+
 class FileHashClient:
     """A stand-in key-value client made up for the test: appends each hset call to a file."""
 

@@ -9,6 +9,7 @@ checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,7 +182,9 @@ def latest_hash(spark: SparkSession, feed: DataFrame, name: str, checkpoint: str
     """Keep each sensor's last-arrived temperature from a line feed in hash ``name``."""
     def run(batch: DataFrame, batch_id: int) -> None:
         readings = transforms.accepted(transforms.parse_lines(batch))
-        kv.write_hash(spark, kv.hash_fields(kv.latest_per_key(readings)), name, client_factory, table_path)
+        # Named after the stream and its batch, a batch that runs again replaces its first try.
+        write = uuid.uuid5(uuid.NAMESPACE_URL, f"{checkpoint}/{batch_id}").hex
+        kv.write_hash(spark, kv.hash_fields(kv.latest_per_key(readings)), name, client_factory, table_path, write)
 
     return _start(spark, feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
 
