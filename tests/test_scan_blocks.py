@@ -58,3 +58,10 @@ def test_blocks_do_not_change_results(readings, name):
 
 def test_event_time_blocks(readings):
     _same(*(windows.over_rows_count_avg(readings, 2, Blocking("ts", width)) for width in (10**9, 13)))
+
+
+@pytest.mark.parametrize("gap", [0, 3, 40])
+def test_sessions_go_on_over_blocks(readings, gap):
+    one, *cut = (windows.sessions(readings, gap, blocking=Blocking("ts", width)) for width in (10**9, 1, 7, 50))
+    for many in cut:
+        _same(one, many)

@@ -46,9 +46,9 @@ def rising_timers(readings: DataFrame, clock: str, interval: int, blocking: Bloc
 
     Consecutive rises of a key form a run. Its first rise sets a timer, and so does every rise that
     finds the last timer due. Each rise therefore points to the first one at least ``interval`` later, and
-    the timers lie on the path of pointers that starts at the first rise. Paths are followed by
-    doubling the pointers: after n rounds, each spread by reading, paths of 2^n timers are complete. A run of
-    any length is never held in one place.
+    the timers lie on the path of pointers that starts at the first rise. Paths are followed by jumping: every
+    round goes on by one, two and three pointers and then makes them four times as long, so n rounds complete
+    paths of 4^n timers. Joins are keyed by reading; a run of any length is never held in one place.
     """
     order = list(order)
     blocking = blocking or row_blocks(readings)
@@ -67,17 +67,21 @@ def rising_timers(readings: DataFrame, clock: str, interval: int, blocking: Bloc
     rises = marked.where("_rise").drop("_rise")
     ends = marked.where("NOT _rise").select("id", "_run", F.col("_c").alias("_end"))
 
-    timers = saved(rises.groupBy("id", "_run").agg(F.min("_at").alias("_at")).select("id", "_at"), "timers")
+    def jump(start: DataFrame, pointers: DataFrame) -> DataFrame:
+        following = pointers.select("id", F.col("_at").alias("_next"), F.col("_next").alias("_beyond"))
+        return start.join(following, ["id", "_next"]).select("id", "_at", F.col("_beyond").alias("_next"))
+
+    timers = rises.groupBy("id", "_run").agg(F.min("_at").alias("_at")).select("id", "_at")
     pointers, longest = _next_rises(rises, interval)
     first_pointers, followed = pointers, 1
     while followed < longest:
-        reached = timers.join(pointers, ["id", "_at"]).select("id", F.col("_next").alias("_at"))
-        timers = saved(timers.unionByName(reached), "timers")
-        followed *= 2
+        twice = jump(pointers, pointers)
+        ahead = pointers.unionByName(twice).unionByName(jump(twice, pointers))
+        timers = saved(timers.unionByName(timers.join(ahead, ["id", "_at"]).select("id", F.col("_next").alias("_at"))),
+                       "timers")
+        followed *= 4
         if followed < longest:
-            beyond = pointers.select("id", F.col("_at").alias("_next"), F.col("_next").alias("_beyond"))
-            pointers = saved(pointers.join(beyond, ["id", "_next"]).select("id", "_at", F.col("_beyond").alias("_next")),
-                             "rise-pointers")
+            pointers = saved(jump(twice, twice), "rise-pointers")
 
     due = F.col("_c") + interval
     known = (rises.join(timers, ["id", "_at"]).join(first_pointers, ["id", "_at"], "left")
@@ -97,7 +101,7 @@ def _next_rises(rises: DataFrame, interval: int) -> tuple[DataFrame, int]:
     """
     cell = F.expr(f"(_c - pmod(_c, {interval}L)) div {interval}L")
     rises = rises.withColumn("_cell", cell)
-    cells = saved(rises.groupBy("id", "_run", "_cell").agg(F.min("_at").alias("_at")), "rise-cells")
+    cells = rises.groupBy("id", "_run", "_cell").agg(F.min("_at").alias("_at"))
     longest = cells.groupBy("id", "_run").count().agg(F.max("count")).first()[0] or 0
     later = Window.partitionBy("id", "_run").orderBy(F.desc("_cell")).rangeBetween(Window.unboundedPreceding, -2)
     nothing = F.lit(None).cast(rises.schema["_at"].dataType)

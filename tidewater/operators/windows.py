@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Blocking, previous_values, row_blocks, time_blocks
+from tidewater.operators.scan import BLOCK, Blocking, previous_values, row_blocks, time_blocks
 
 
 def _window_start(ts: str, size: int) -> Column:
@@ -90,19 +90,31 @@ def window_apply(readings: DataFrame, fn, schema: str, size: str = "15 seconds",
     return grouped.groupBy("id", "window_start", "window_end").applyInPandas(fn, schema)
 
 
-def sessions(readings: DataFrame, gap: int, time: str = "ts") -> DataFrame:
+def sessions(readings: DataFrame, gap: int, time: str = "ts", blocking: Blocking | None = None) -> DataFrame:
     """``(id, session_start, session_end, cnt)`` for gap sessions in event time.
 
     A session ends when the next reading is more than ``gap`` seconds later; a
     gap of exactly ``gap`` stays in the session. ``session_end`` is the last
-    time plus ``gap`` (exclusive). Readings are counted per key and second first,
-    so a key has at most 86,400 rows a day left to order, however many readings it sent.
+    time plus ``gap`` (exclusive). Readings are counted per key and second first. Every block of time then gives
+    its own sessions. Those between its first and its last one are complete; only these two can
+    go on in other blocks, so a key's history is spread over tasks and two rows per block are merged in order.
     """
-    seconds = readings.groupBy("id", F.col(time).alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
-    by_time = Window.partitionBy("id").orderBy("_t")
-    before = F.lag("_t").over(by_time)
-    opened = seconds.withColumn("_opens", F.when(before.isNull() | (F.col("_t") - before > gap), F.col("_t")))
-    return (opened.withColumn("session_start", F.max("_opens").over(by_time))
-            .groupBy("id", "session_start")
-            .agg((F.max("_t") + gap).alias("session_end"), F.sum("_n").alias("cnt"))
-            .select("id", "session_start", "session_end", "cnt"))
+    blocking = blocking or time_blocks(readings, time)
+    seconds = readings.groupBy("id", blocking.block().alias(BLOCK), F.col(time).alias("_from")).agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("_to", F.col("_from"))
+    found = _joined_by_gap(seconds, ["id", BLOCK], gap)
+    block = Window.partitionBy("id", BLOCK)
+    inner = (F.col("_from") > F.min("_from").over(block)) & (F.col("_from") < F.max("_from").over(block))
+    # A complete session is a group of its own; the others of a key are joined with each other.
+    return (_joined_by_gap(found.withColumn("_own", F.when(inner, F.col("_from"))), ["id", "_own"], gap)
+            .select("id", F.col("_from").alias("session_start"), (F.col("_to") + gap).alias("session_end"),
+                    F.col("_n").alias("cnt")))
+
+
+def _joined_by_gap(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Spans ``(_from, _to, _n)`` of the same ``keys``, joined where the next one starts at most ``gap`` after the last."""
+    by_time = Window.partitionBy(*keys).orderBy("_from")
+    before = F.lag("_to").over(by_time)
+    opened = spans.withColumn("_opens", F.when(before.isNull() | (F.col("_from") - before > gap), F.col("_from")))
+    return (opened.withColumn("_start", F.max("_opens").over(by_time)).groupBy(*keys, "_start")
+            .agg(F.max("_to").alias("_to"), F.sum("_n").alias("_n")).withColumnRenamed("_start", "_from"))
