@@ -179,3 +179,31 @@ def test_topic_jobs_resume_after_restarts(spark):
     assert sorted((r.msg_offset, r.value) for r in lines if r.value) == [
         (i, v.decode("utf-8", "replace")) for i, v in enumerate(bodies) if v]
     assert len(lines) == len(bodies)
+
+
+def test_topic_is_followed_from_the_latest_offset_and_resumed(spark, tmp_path):
+    """Live queries over made-up records that keep landing, with a stop between them and a new partition later."""
+    def land(name, rows):
+        (spark.createDataFrame(rows, "partition_id int, msg_offset long, value string")
+         .select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                 F.lit("sensor").alias("topic"), "partition_id", "msg_offset",
+                 F.lit(None).cast("timestamp").alias("broker_ts"), F.lit(0).alias("ts_type"))
+         .coalesce(1).write.parquet(str(tmp_path / "staged" / name)))
+        (tmp_path / "topic").mkdir(exist_ok=True)
+        (tmp_path / "staged" / name).rename(tmp_path / "topic" / name)
+
+    def run(*landings):
+        query = jobs.topic_follow(spark, str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        for name, rows in landings:
+            land(name, rows)
+            query.processAllAvailable()
+        query.processAllAvailable()
+        query.stop()
+
+    land("a", [(0, 5, "old"), (1, 9, "old")])
+    run(("b", [(0, 6, "x"), (1, 12, None)]), ("c", [(2, 0, "y")]))
+    land("d", [(0, 7, "z")])
+    run(("e", [(1, 13, "z")]))
+    rows = spark.read.parquet(str(tmp_path / "out")).select("partition_id", "msg_offset", "run_no", "value").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(0, 6, 1, "x"), (1, 12, 1, None), (2, 0, 1, "y"), (0, 7, 2, "z"), (1, 13, 2, "z")], key=str)

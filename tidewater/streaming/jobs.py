@@ -24,9 +24,10 @@ from tidewater.sinks.files import csv_stream_writer
 from tidewater.sinks.topic import publish, publish_stream, topic_records
 from tidewater.sources.readings import valid_readings
 from tidewater.sources.text import stream_text_lines
-from tidewater.sources.topic import decode_lines, decode_readings
+from tidewater.sources.topic import body_text, decode_lines, decode_readings
 from tidewater.streaming import carried
 from tidewater.streaming.sinks import write_batch
+from tidewater.streaming.sources import follow_topic
 
 
 STATE_PARTITIONS_CONF = "tidewater.streaming.statePartitions"
@@ -213,6 +214,17 @@ def topic_lines(spark: SparkSession, records: DataFrame, out: str, checkpoint: s
                   .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
+def topic_follow(spark: SparkSession, topic: str, out: str, checkpoint: str, live: bool = True) -> StreamingQuery:
+    """Append the bodies of topic records that arrive after the first start, with the run that read them.
+
+    A ``live`` query runs until it is stopped; the next one goes on after the last record read.
+    """
+    records = follow_topic(spark, topic, f"{checkpoint}-position")
+    lines = records.select("partition_id", "msg_offset", "run_no", body_text().alias("value"))
+    return _start(spark, lines.writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", checkpoint).outputMode("append"), trigger_once=not live)
+
+
 def topic_relay(spark: SparkSession, records: DataFrame, wanted: str, target: str, checkpoint: str,
                 servers: str | None = None, folder: str | None = None) -> StreamingQuery:
     """Publish one sensor's readings from a topic as ``id,temp`` to another topic."""
