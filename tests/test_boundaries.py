@@ -1,6 +1,7 @@
 """Boundary cases: lateness classes, alerts, ties, count windows and sessions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators import aggregates, alerts, lateness, transforms, windows
 
@@ -112,6 +113,19 @@ def test_mean_is_callable_by_one_name(spark):
     assert dict(map(tuple, spark.sql(f"SELECT id, {name}(t) FROM few GROUP BY id").collect())) == {"a": 1.5, "b": 5.0}
 
 
+def test_an_aggregate_keeps_one_accumulator_per_key_and_task(spark):
+    from tidewater.functions.udfs import accumulate_tasks, aggregate_by_key, register_avg
+    from tidewater.session import ship_package
+
+    ship_package(spark)
+    df = spark.range(0, 60_000, 1, 3).selectExpr("if(id % 7 = 6, null, concat('k', id % 7)) as k", "double(id) as t")
+    assert accumulate_tasks(df, "k", "t").count() == 21
+    assert accumulate_tasks(df, "k", "t", keys_held=2).count() > 21
+    name, _ = register_avg(spark, "mean_of")
+    expected = {r.k: r.m for r in df.groupBy("k").agg(F.avg("t").alias("m")).collect()}
+    assert {r.k: r.mean_of for r in aggregate_by_key(df, name, "k", "t").collect()} == pytest.approx(expected)
+
+
 def test_hash_factor_has_a_default(spark):
     from tidewater.functions.udfs import register_string_hash
 

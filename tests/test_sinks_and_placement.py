@@ -172,3 +172,14 @@ def test_jdbc_upsert_keeps_untouched_rows_and_trailing_spaces(spark, tmp_path):
     second = sorted(jdbc.read_table(spark, url, "sensor_temp", jdbc.DERBY_DRIVER).collect())
     assert first == second
     assert [tuple(r) for r in first] == [("a", 10.0), ("a ", 5.0), ("b", None), ("c", 3.0)]
+
+
+def test_upsert_speaks_the_language_of_the_database():
+    mysql = jdbc.upsert_statement("jdbc:mysql://db/test", "sensor_temp", "s", "id", "temp")
+    assert mysql.split() == ("INSERT INTO sensor_temp (`id`, `temp`) SELECT `id`, `temp` FROM s "
+                             "ON DUPLICATE KEY UPDATE `temp` = VALUES(`temp`)").split()
+    assert jdbc.upsert_statement("jdbc:mariadb://db/test", "sensor_temp", "s", "id", "temp") == mysql
+    postgresql = jdbc.upsert_statement("jdbc:postgresql://db/test", "sensor_temp", "s", "id", "temp")
+    assert postgresql.split() == ('INSERT INTO sensor_temp ("id", "temp") SELECT "id", "temp" FROM s '
+                                  'ON CONFLICT ("id") DO UPDATE SET "temp" = EXCLUDED."temp"').split()
+    assert jdbc.upsert_statement("jdbc:derby:db", "sensor_temp", "s", "id", "temp").startswith("MERGE INTO sensor_temp")

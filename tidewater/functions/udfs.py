@@ -14,6 +14,7 @@ import time
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
 from pyspark.sql.types import DoubleType
 
@@ -111,13 +112,29 @@ class AvgAccumulator:
         return acc[0] / acc[1] if acc[1] else None
 
 
-def accumulate_batches(df: DataFrame, key: str, value: str) -> DataFrame:
-    """``(key, acc)``: one accumulator for every key and Arrow batch of ``df``, made where the rows are read."""
+KEYS_HELD = 1_000_000
+
+
+def accumulate_tasks(df: DataFrame, key: str, value: str, keys_held: int = KEYS_HELD) -> DataFrame:
+    """``(key, acc)``: one accumulator for every key and task of ``df``, made where the rows are read.
+
+    A task that meets more than ``keys_held`` keys passes on what it has and starts again.
+    """
     def run(batches):
+        accs: dict = {}
+
+        def passed_on():
+            return pd.DataFrame({key: list(accs), "acc": list(accs.values())})
+
         for rows in batches:
-            groups = rows.groupby(key, sort=False)[value]
-            yield pd.DataFrame([(k, AvgAccumulator.accumulate(AvgAccumulator.create(), v)) for k, v in groups],
-                               columns=[key, "acc"])
+            for k, values in rows.groupby(key, sort=False, dropna=False)[value]:
+                k = None if pd.isna(k) else k
+                accs[k] = AvgAccumulator.accumulate(accs.get(k) or AvgAccumulator.create(), values)
+            if len(accs) > keys_held:
+                yield passed_on()
+                accs.clear()
+        if accs:
+            yield passed_on()
 
     return df.select(key, value).mapInPandas(run, f"{key} {df.schema[key].dataType.simpleString()}, acc array<double>")
 
@@ -138,15 +155,22 @@ def avg_whole(values: pd.Series) -> float:
 def register_avg(spark: SparkSession, name: str = "avg_temp") -> tuple[str, str]:
     """Register the mean as aggregate ``<name>(temperature)``, and its last step as ``<name>_merged(acc)``.
 
-    A grouped Python aggregate gets a whole group at once, which suits groups that fit in a
-    task. For larger ones :func:`accumulate_batches` reduces the rows before the shuffle and
-    ``<name>_merged`` merges the accumulators that are left.
+    In SQL the aggregate gets a whole group at once, which suits groups that fit in a task. :func:`aggregate_by_key`
+    runs the same aggregate in two steps for groups of any size.
     """
     spark.udf.register(name, avg_whole)
     spark.udf.register(f"{name}_merged", avg_final)
     return name, f"{name}_merged"
 
 
+def aggregate_by_key(df: DataFrame, name: str, key: str, value: str) -> DataFrame:
+    """``(key, <name>)``: the registered aggregate ``name`` of ``value`` per ``key``.
+
+    Every task keeps one accumulator per key while it reads, so at most keys times tasks rows are shuffled.
+    """
+    return accumulate_tasks(df, key, value).groupBy(key).agg(F.call_function(f"{name}_merged", "acc").alias(name))
+
+
 # ------------------------------------------------------------ table aggregate
 
 def top_k_udtf(k: int = 2):

@@ -37,10 +37,8 @@ def id_split_udtf(spark: SparkSession, folder: str) -> DataFrame:
 def avg_udaf(spark: SparkSession, folder: str) -> DataFrame:
     """Mean temperature per sensor with the registered sum-and-count aggregate."""
     ship_package(spark)
-    _, merged = udfs.register_avg(spark, "avg_temp")
-    valid = valid_readings(readings(spark, folder))
-    udfs.accumulate_batches(valid, "id", "temperature").createOrReplaceTempView("temperature_sums")
-    return spark.sql(f"SELECT id, {merged}(acc) AS avg_temp FROM temperature_sums GROUP BY id")
+    name, _ = udfs.register_avg(spark, "avg_temp")
+    return udfs.aggregate_by_key(valid_readings(readings(spark, folder)), name, "id", "temperature")
 
 
 def top2_udtagg(spark: SparkSession, folder: str) -> DataFrame:
