@@ -3,7 +3,7 @@
 Every pair of neighbouring words in the training text is a feature with a weight of its own, so the
 model grows with the text. The weights solve the maximum-entropy conditions in closed form: after the word ``c``,
 the word ``w`` has the probability ``(n(c, w) + PRIOR * p(w)) / (n(c) + PRIOR)``, where ``n`` are counts and ``p`` is
-a smaller model for what the pairs leave open. A training text is scored without the occurrence that is being scored.
+a smaller model for what the pairs leave open. All texts are scored by the same model, so equal texts have equal scores.
 
 The smaller model multiplies the probability of a word's class in this context by that of the word in its
 class. Classes come from a word's last letters. A softmax over the classes adds up weights of
@@ -274,9 +274,9 @@ def learned_like(keys: np.ndarray, learned: np.ndarray) -> np.ndarray:
     return found
 
 
-def pair_scores(pairs: np.ndarray, learned: np.ndarray, smaller: np.ndarray) -> np.ndarray:
+def pair_scores(pairs: np.ndarray, smaller: np.ndarray) -> np.ndarray:
     """Log10 of what the pair counts and the ``smaller`` model (log10 too) give a token, before division by its context."""
-    return np.log10(pairs - learned + PRIOR * 10.0 ** smaller)
+    return np.log10(pairs + PRIOR * 10.0 ** smaller)
 
 
 def packed(pairs: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -314,8 +314,8 @@ def count_dealt(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((3, len(text)))  # known tokens, word frequencies, score
     sums[0, rare], sums[1, rare] = n > 0, np.log10(n + 0.5)
     value += sums[1]
-    sums[2] = pair_scores(learned_like(pair, learned), learned, value)
-    sums[2, rare] -= np.log10(n - learned[rare] + PRIOR)
+    sums[2] = pair_scores(learned_like(pair, learned), value)
+    sums[2, rare] -= np.log10(n + PRIOR)
     for batch, own, end in zip(batches, texts, ends.tolist()):
         places, inverse = np.unique(own >> 1, return_inverse=True)
         added = np.stack([np.bincount(inverse, x) for x in sums[:, end - len(own):end]])
@@ -390,9 +390,9 @@ def text_scores(docs: DataFrame, held_out: int = 1, frequent: int = 200_000) ->
                 value = log_likelihood(weights, bias, features, kind) / np.log(10) - inside[kind]
                 frequency = np.where(rare, 0, np.log10(n + 0.5))
                 value += frequency
-                score = np.where(rare, 0, -np.log10(np.maximum(n - mine, 0) + PRIOR))
+                score = np.where(rare, 0, -np.log10(n + PRIOR))
                 here = (own >= 0) & (own < TOP) & (last >= 0) & (last < TOP)
-                score[here] += pair_scores(top_pairs[last[here], own[here]], mine[here], value[here])
+                score[here] += pair_scores(top_pairs[last[here], own[here]], value[here])
                 sums += [np.bincount(text, x, len(texts)) for x in (np.ones(len(text)), ~rare, frequency, score)]
                 # All others go where their pair is counted, by task and with rare words first.
                 away = np.flatnonzero(~here)
