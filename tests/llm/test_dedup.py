@@ -39,6 +39,15 @@ def test_index_remembers_earlier_batches(spark):
     assert index.add(documents(spark, [])).collect() == []
 
 
+def test_a_batch_may_be_added_again(spark):
+    index = exact_dedup.new_index(spark)
+    index.add(documents(spark, [(1, "known", None, None)]), "first")
+    once = index.add(documents(spark), "second").collect()
+    again = index.add(documents(spark).repartition(3), "second").collect()
+    assert Counter(map(tuple, again)) == Counter(map(tuple, once))
+    assert any(r.kept for r in again) and index.table().count() == index.table().select("digest").distinct().count()
+
+
 def test_distinct_texts_keeps_whole_rows(spark):
     docs = documents(spark)
     kept = exact_dedup.distinct_texts(docs)

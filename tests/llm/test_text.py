@@ -82,3 +82,12 @@ def test_token_counts_equal_the_library(spark, tmp_path, name):
         # Every text is encoded once, however often it occurs or is asked for.
         assert spark.read.parquet(cache).count() == len(set(texts))
     assert token_counts.token_counts(documents(spark, []), path, cache).collect() == []
+
+
+def test_jobs_that_share_a_cache_do_not_repeat_rows(spark, tmp_path):
+    path, cache = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), str(tmp_path / "cache")
+    once = token_counts.token_counts(documents(spark), path, cache).collect()
+    spark.read.parquet(cache).write.parquet(str(tmp_path / "other"))
+    spark.read.parquet(str(tmp_path / "other")).write.mode("append").parquet(cache)  # as a second job would leave it
+    again = token_counts.token_counts(documents(spark), path, cache).collect()
+    assert Counter(map(tuple, again)) == Counter(map(tuple, once))

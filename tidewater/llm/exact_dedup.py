@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.store import saved
 from tidewater.session import scratch_dir
 
-INDEX_SCHEMA = "digest binary, keep_id bigint, keep_row bigint, batch string"
+INDEX_SCHEMA = "digest binary, keep_id bigint, batch string"
 _LOWEST = -(1 << 63)
 
 
@@ -44,7 +44,7 @@ class DigestIndex:
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``docs`` and say for each of its rows whether it stays.
 
         Returns one row per input row: ``doc_id``, ``keep_id`` (the row that stays for this
@@ -53,8 +53,11 @@ class DigestIndex:
         batch already holds the text: then its row stays and none of this batch.
         Of rows that share both text and ``doc_id`` one stays; a null ``doc_id`` stays only if
         no row with the same text has an id. An empty frame gives an empty result.
+
+        ``batch`` names these documents. Adding them again under the same name, after a failure for example, gives the
+        same result as the first time. One batch is added at a time.
         """
-        batch = uuid.uuid4().hex
+        batch = batch or uuid.uuid4().hex
         rows = saved(docs.select("doc_id", text_digest().alias("digest"),
                                  F.monotonically_increasing_id().alias("row")), "digests")
         texts = saved(rows.groupBy("digest").agg(
@@ -62,11 +65,11 @@ class DigestIndex:
             F.max_by("row", F.coalesce("doc_id", F.lit(_LOWEST))).alias("keep_row"),
             F.count("*").alias("group_size")), "digest-groups")
         unseen = texts.join(self.table().select("digest"), "digest", "left_anti")
-        (unseen.select("digest", "keep_id", "keep_row", F.lit(batch).alias("batch"))
+        (unseen.select("digest", "keep_id", F.lit(batch).alias("batch"))
          .repartition(self.buckets, "digest")
          .write.format("parquet").mode("append")
          .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.path).saveAsTable(self.name))
-        stored = saved(texts.select("digest", "group_size").join(self.table(), "digest"), "digest-decisions")
+        stored = saved(texts.select("digest", "keep_row", "group_size").join(self.table(), "digest"), "digest-decisions")
         mine = (F.col("batch") == batch) & (F.col("keep_row") == F.col("row"))
         return rows.join(stored, "digest").select(
             "doc_id", "keep_id", "group_size", mine.alias("kept"),

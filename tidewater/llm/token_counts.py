@@ -114,4 +114,5 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
     # Copies are combined before the shuffle, so each distinct text moves about once.
     texts = docs.select(text_digest().alias("digest"), text.alias("text")).dropDuplicates(["digest"])
     texts.join(stored(), "digest", "left_anti").mapInArrow(batches, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
-    return rows.join(stored(), "digest").select("doc_id", F.col("n_bytes").cast("bigint"), "n_tokens")
+    # Jobs that share a cache may have stored the same text at the same time.
+    return rows.join(stored().dropDuplicates(["digest"]), "digest").select("doc_id", F.col("n_bytes").cast("bigint"), "n_tokens")
