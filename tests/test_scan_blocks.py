@@ -6,6 +6,7 @@ import pytest
 
 from tidewater.operators import aggregates, alerts, lateness, stateful, windows
 from tidewater.operators.scan import Blocking
+from tidewater.plans.report_jobs import excursions
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,33 @@ def test_sessions_go_on_over_blocks(readings, gap):
     one, *cut = (windows.sessions(readings, gap, blocking=Blocking("ts", width)) for width in (10**9, 1, 7, 50))
     for many in cut:
         _same(one, many)
+
+
+def test_excursions_over_many_blocks(spark, readings):
+    rng = random.Random(8)
+    rows = readings.selectExpr("*", "timestamp_seconds(seq) AS pt")
+    edits = spark.createDataFrame(
+        [(seq, rng.choice(["hot", "k1", "k2"]), rng.choice(["put", "put", "remove", "clear", "PUT"]),
+          rng.choice(["threshold", "threshold", "other", None]), rng.choice([-30.0, 5.0, 20.0, float("nan"), None]))
+         for seq in range(1, 1800, 25)], "seq long, id string, op string, entry string, value double")
+    limits, runs, above = {}, [], {}
+    for r in sorted(rows.collect() + edits.collect(), key=lambda r: (r.seq, "op" in r)):
+        if "op" in r:
+            if r.op == "clear" or (r.op == "remove" and r.entry == "threshold"):
+                limits.pop(r.id, None)
+            elif r.op == "put" and r.entry == "threshold":
+                limits[r.id] = r.value
+            continue
+        limit = limits.get(r.id)
+        if r.temperature > (30 if limit is None or limit != limit else limit):
+            if r.id not in above:
+                above[r.id] = [r.id, r.seq, r.pt, r.pt, 0, r.temperature]
+                runs.append(above[r.id])
+            run = above[r.id]
+            run[3:] = r.pt, run[4] + 1, max(run[5], r.temperature)
+        else:
+            above.pop(r.id, None)
+    assert max(run[4] for run in runs) > 10
+    for width in (10**9, 17):
+        found = _rows(excursions(rows, edits, 30.0, Blocking("seq", width)))
+        assert found == sorted(map(tuple, runs), key=lambda r: tuple(map(repr, r)))

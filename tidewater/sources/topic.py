@@ -40,14 +40,18 @@ def decode_lines(records: DataFrame) -> DataFrame:
     return records.select("partition_id", "msg_offset", body_text().alias("value"))
 
 
+def valid_bodies(records: DataFrame) -> DataFrame:
+    """``(partition_id, msg_offset, body)`` of the records whose body is valid UTF-8; null bodies are left out."""
+    text = F.col("value").cast("string")
+    return (records.where(F.col("value").isNotNull() & F.is_valid_utf8(text))
+            .select("partition_id", "msg_offset", text.alias("body")))
+
+
 def decode_readings(records: DataFrame) -> DataFrame:
     """Typed readings ``(partition_id, msg_offset, id, ts, temp)`` from CSV bodies.
 
     Null bodies, bodies that are not valid UTF-8 and lines that do not parse
     are left out.
     """
-    text = F.col("value").cast("string")
-    bodies = (records.where(F.col("value").isNotNull() & F.is_valid_utf8(text))
-              .select("partition_id", "msg_offset", text.alias("body")))
-    p = parse_columns(bodies, "body", keep=("partition_id", "msg_offset"))
+    p = parse_columns(valid_bodies(records), "body", keep=("partition_id", "msg_offset"))
     return p.where("ok").select("partition_id", "msg_offset", "id", "ts", F.col("temperature").alias("temp"))
