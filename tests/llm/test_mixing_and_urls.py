@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.odd_rows import ROWS, documents
 from tidewater.llm import mixing, url_filter
+from tidewater.llm.store import saved
 
 
 def shared_out(sizes, weights, share=1.5, most=2.0):
@@ -105,6 +106,20 @@ def test_templates_reach_the_end_of_deep_paths(spark):
     assert {(r.template, r.verdict) for r in found} == {("/a/b/c/d/old/*", "block"), ("/a/b/c/d/new/*", "allow")}
 
 
+def test_an_endless_path_needs_no_steps_of_its_own(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(url_filter, "saved", lambda df, name: steps.append(name) or saved(df, name))
+    urls = [f"http://trap.org/old/{i}-x" for i in range(20)] + [f"http://trap.org/new/n{chr(97 + i)}" for i in range(20)]
+    found, counts = [], []
+    for more in ([], ["http://trap.org/old" + "/next" * 500, "http://trap.org" + "/a/b" * 2000]):
+        steps.clear()
+        judged = url_filter.judged_urls(pages(spark, urls + more), [("trap.org", "/old/", "block")]).collect()
+        found.append({(r.template, r.verdict) for r in judged})
+        counts.append(len(steps))
+    assert counts[0] == counts[1]
+    assert found[0] < found[1] and ("/a/b" * 2000, "allow") in found[1]
+
+
 def test_rejected_templates_take_everything_in_them(spark):
     rules = [("some.org", "/ads/red/", "block"), ("some.org", "/ads/blue/", "block")]
     urls = [f"http://some.org/{s}/{i}" for s, n in (("ads/red", 20), ("ads/blue", 20), ("ads/green", 2), ("news", 60))

@@ -9,6 +9,7 @@ blocked is rejected with everything in it, up to the whole host.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,29 +53,48 @@ def path_shape(path: Column) -> Column:
 
 
 def templates(shapes: DataFrame, variety: float = 0.5, least: int = 8) -> DataFrame:
-    """Templates of every shape of a host, level by level until no shape has a further segment.
-
-    Adds ``nodes``: the templates from that of the whole host, which is empty, to that of the shape itself.
+    """The ``template`` of every shape of a host: its path with variable segments as wildcards.
 
     ``shapes`` has ``host``, ``shape`` and counts ``pages``, ``allowed``, ``blocked``. Below a template, segments become one
     wildcard if there are at least ``least`` different ones and pages spread evenly over them: the number of equally large
     segments with the same chance that two pages share one must be more than ``variety`` of their number. This
     stays the same when all page counts grow.
+
+    Templates grow level by level. Where fewer than ``least`` shapes are left below one, nothing can vary any more, so
+    their paths are completed at once and a single endless path needs no levels of its own.
     """
-    tree = saved(shapes.withColumn("nodes", F.array(F.lit(""))), "url-templates")
-    for level in range(tree.agg(F.max(F.size("shape"))).first()[0] or 0):
+    left, finished, level = shapes.withColumn("template", F.lit("")), [], 0
+    while True:
         step = F.get("shape", F.lit(level))
-        tree = tree.withColumn("template", F.element_at("nodes", -1))
-        children = (tree.filter(step.isNotNull()).groupBy("host", "template", step.alias("step"))
-                    .agg(F.sum("pages").alias("pages"))
-                    .groupBy("host", "template").agg(F.count("*").alias("kinds"), (
+        children = (left.groupBy("host", "template", step.alias("step"))
+                    .agg(F.sum("pages").alias("pages"), F.count("*").alias("shapes"))
+                    .groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("shapes").alias("below"), (
                         F.pow(F.sum("pages"), 2) / F.sum(F.pow("pages", 2))).alias("even")))
         varies = (F.col("kinds") >= least) & (F.col("even") > F.col("kinds") * variety)
-        tree = saved(tree.join(children, ["host", "template"], "left")
-                     .withColumn("nodes", F.when(step.isNull(), F.col("nodes")).otherwise(F.array_append("nodes", F.concat(
-                         "template", F.lit("/"), F.when(varies, F.lit("*")).otherwise(step)))))
-                     .drop("template", "kinds", "even"), "url-templates")
-    return tree
+        rest = F.array_join(F.slice("shape", level + 1, F.size("shape")), "/")
+        settled = F.col("below") < least
+        tree = saved(left.join(children, ["host", "template"]).select(
+            *shapes.columns, (settled | (F.size("shape") == level + 1)).alias("whole"),
+            F.concat("template", F.lit("/"), F.when(settled, rest).when(varies, F.lit("*")).otherwise(step))
+            .alias("template")), "url-templates")
+        finished.append(tree.filter("whole").drop("whole"))
+        left, level = tree.filter("NOT whole").drop("whole"), level + 1
+        if left.isEmpty():
+            return reduce(DataFrame.unionAll, finished)
+
+
+def with_nodes(tree: DataFrame) -> DataFrame:
+    """Add ``nodes``: a ``parent`` and ``node`` number for the host's root and every template down to the shape's own.
+
+    ``leaf`` is the number of the last one. Numbers are hash values, so that long paths need not repeat their text.
+    """
+    def number(i: Column) -> Column:
+        return F.xxhash64(F.call_function("substring_index", "template", F.lit("/"), i))
+
+    # Templates start with a slash, so the first piece is the empty root.
+    pieces = F.sequence(F.lit(1), F.length("template") - F.length(F.replace("template", F.lit("/"), F.lit(""))) + 1)
+    return tree.withColumn("leaf", F.xxhash64("template")).withColumn("nodes", F.transform(
+        pieces, lambda i: F.struct(number(F.greatest(i - 1, F.lit(1))).alias("parent"), number(i).alias("node"))))
 
 
 def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: float = 0.8,
@@ -95,27 +115,25 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]], purity: flo
     labelled = [F.sum((F.col("says") == v).cast("bigint")) for v in (ALLOW, BLOCK)]
     shapes = rows.groupBy("host", "shape").agg(F.count("*").alias("pages"), *(
         F.coalesce(n, F.lit(0)).alias(name) for n, name in zip(labelled, ("allowed", "blocked"))))
-    tree = templates(shapes)
+    tree = with_nodes(templates(shapes))
     average = tree.agg(F.try_divide(F.sum("blocked"), F.sum("pages"))).first()[0] or 0.0
 
     def share(pages: str, allowed: str, blocked: str) -> Column:
         open_pages = F.col(pages) - F.col(allowed) - F.col(blocked) + prior_weight
         return (F.col(blocked) + average * open_pages) / (F.col(pages) + prior_weight)
 
-    nodes = tree.select("*", F.posexplode("nodes").alias("level", "template")).withColumn(
-        "parent", F.coalesce(F.get("nodes", F.col("level") - 1), F.lit("")))
-    branches = (nodes.groupBy("host", "parent", "template")
+    nodes = tree.select("host", "leaf", "pages", "allowed", "blocked", F.inline("nodes"))
+    branches = (nodes.groupBy("host", "parent", "node")
                 .agg(F.sum("pages").alias("n"), F.sum("allowed").alias("a"), F.sum("blocked").alias("b"))
                 .withColumn("kind", F.when(F.col("a") + F.col("b") > 0, F.floor(share("n", "a", "b") * KINDS)).otherwise(-1)))
     merged = branches.groupBy("host", "parent", "kind").agg(
         F.sum("n").alias("all_n"), F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
     poor = (F.col("all_a") + F.col("all_b") > 0) & (share("all_n", "all_a", "all_b") >= purity)
-    rejected = branches.join(merged.filter(poor), ["host", "parent", "kind"]).select("host", "parent", "template")
-    inside = nodes.join(rejected, ["host", "parent", "template"]).select(
-        "host", "shape", F.lit(BLOCK).alias("learned")).distinct()
-    known = saved(tree.join(inside, ["host", "shape"], "left").select(
-        "host", "shape", F.element_at("nodes", -1).alias("template"),
-        F.coalesce("learned", F.lit(ALLOW)).alias("learned")), "url-verdicts")
+    rejected = branches.join(merged.filter(poor), ["host", "parent", "kind"]).select("host", "parent", "node")
+    inside = nodes.join(rejected, ["host", "parent", "node"]).select(
+        "host", "leaf", F.lit(BLOCK).alias("learned")).distinct()
+    known = saved(tree.join(inside, ["host", "leaf"], "left").select(
+        "host", "shape", "template", F.coalesce("learned", F.lit(ALLOW)).alias("learned")), "url-verdicts")
     return rows.join(known, ["host", "shape"]).select(
         "page_id", "host", "path", "rule", "template",
         F.when(F.col("host") == "", ALLOW).otherwise(F.coalesce("says", "learned")).alias("verdict"))
