@@ -71,6 +71,22 @@ def test_ranker_learns_from_words_alone(spark):
     assert np.mean([g > p for g in good for p in poor]) > 0.9
 
 
+def test_ranker_learns_from_every_label(spark):
+    """However few documents are fitted at a time, scales, weights and threshold come from all of them."""
+    rows, labels = mixed_documents(spark)
+    marks = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    measures = quality_ranker.measured(documents(spark, rows))
+    learned = [i for i, _ in labels if fold(i) != 0]
+    found = measures.toArrow()
+    x = dict(zip(found.column("doc_id").to_pylist(), quality_ranker.matrix(found.column("measures"))))
+    ranker = quality_ranker.learned_ranker(measures, marks, 0.3, 50)
+    assert np.allclose(ranker.center, np.mean([x[i] for i in learned], axis=0), atol=1e-5)
+    good = [ranker.strength(x[i]) for i, quality in labels if quality and i in learned]
+    assert ranker.threshold <= min(good) + 1e-3
+    scored = quality_ranker.quality_scores(documents(spark, rows), marks, per_fit=50).filter("held_out").collect()
+    assert np.mean([r.predicted == dict(labels)[r.doc_id] for r in scored]) > 0.95
+
+
 def test_quality_without_labels(spark):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     assert all(r.predicted == 1 for r in quality_ranker.quality_scores(documents(spark), none).collect())
