@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tidewater.operators import aggregates, alerts, lateness, stateful, windows
-from tidewater.operators.scan import Blocking
+from tidewater.operators.scan import ROWS_PER_BLOCK_CONF, Blocking, row_blocks
 from tidewater.plans.report_jobs import excursions
 
 
@@ -57,6 +57,25 @@ def test_blocks_do_not_change_results(readings, name):
     _same(one, many)
 
 
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set(ROWS_PER_BLOCK_CONF, "50")
+    yield
+    spark.conf.unset(ROWS_PER_BLOCK_CONF)
+
+
+@pytest.mark.parametrize("gap", [1, 10**9])
+def test_blocks_hold_rows_however_wide_the_gaps(spark, small_blocks, gap):
+    rows = spark.range(1000).selectExpr(f"id * {gap} + IF(id < 500, 0, {10**15}) AS seq")
+    sizes = [r["count"] for r in rows.groupBy(row_blocks(rows).block()).count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 55
+
+
+def test_results_over_blocks_cut_by_rows(readings, small_blocks):
+    for name in CASES:
+        _same(CASES[name](readings, Blocking("seq", 10**9)), CASES[name](readings, None))
+
+
 def test_event_time_blocks(readings):
     _same(*(windows.over_rows_count_avg(readings, 2, Blocking("ts", width)) for width in (10**9, 13)))
 

@@ -6,13 +6,11 @@ so a hot key (or a scan over the whole input with no key at all) serialises the
 job. Here the order column is cut into ranges ("blocks") of a bounded number of
 rows. Each block is scanned on its own with a window partitioned by
 ``(key, block)``; a small per-block summary is scanned per key to give every
-block the carry-in from the blocks before it; the carry is joined back on
-``(key, block)``. Both the join and the window need the same hash partitioning,
-so the rows are shuffled once.
+block the carry-in from the blocks before it.
 
-Blocks have a fixed width, so every table size runs the same plan and no pass over the
-data is needed to choose them. A block of ``seq``, which is unique, never holds more
-rows than its width; blocks of a time column cover a fixed number of seconds.
+Blocks are cut where the rows are: order values may be dense numbers or have wide gaps, so the cuts come from the
+column's quantiles, one cheap aggregate. The carry of a block is a row of its own that comes first in it, so the
+rows need no join and are sorted once.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK = "_blk"
+OWN = "_own"  # false for the row that holds the carry of its block
 ROWS_PER_BLOCK_CONF = "tidewater.scan.rowsPerBlock"
 SECONDS_PER_BLOCK_CONF = "tidewater.scan.secondsPerBlock"
 ROWS_PER_BLOCK = 4_000_000
@@ -42,9 +41,32 @@ class Blocking:
         return F.expr(f"(`{self.column}` - pmod(`{self.column}`, {self.width}L)) div ({self.width}L)")
 
 
-def row_blocks(df: DataFrame, column: str = "seq") -> Blocking:
-    """Blocks of a unique arrival number."""
-    return Blocking(column, int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK))))
+@dataclass(frozen=True)
+class Ranges:
+    """Ranges of an order column; all but the first begin at one of the ascending ``starts``."""
+
+    column: str
+    starts: tuple[int, ...]
+
+    def block(self) -> Column:
+        def search(low: int, high: int) -> Column:
+            if low == high:
+                return F.lit(low)
+            middle = (low + high + 1) // 2
+            return F.when(F.col(self.column) < self.starts[middle - 1], search(low, middle - 1)).otherwise(search(middle, high))
+
+        return F.when(F.col(self.column).isNotNull(), search(0, len(self.starts)))
+
+
+def row_blocks(df: DataFrame, column: str = "seq") -> Ranges:
+    """Blocks of about equally many rows, at most ``ROWS_PER_BLOCK`` or a thousandth of ``df``.
+
+    Rows with the same value of ``column`` stay together.
+    """
+    shares = [k / 1000 for k in range(1, 1000)]
+    rows, found = df.agg(F.count(column), F.percentile_approx(column, shares, 10_000)).first()
+    blocks = -(-rows // int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, str(ROWS_PER_BLOCK))))
+    return Ranges(column, tuple(sorted({found[min(k * 1000 // blocks, 999) - 1] for k in range(1, blocks) if k * 1000 >= blocks})))
 
 
 def time_blocks(df: DataFrame, column: str = "ts") -> Blocking:
@@ -52,7 +74,14 @@ def time_blocks(df: DataFrame, column: str = "ts") -> Blocking:
     return Blocking(column, int(df.sparkSession.conf.get(SECONDS_PER_BLOCK_CONF, str(SECONDS_PER_BLOCK))))
 
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blocking: Blocking,
+def _led_by_carry(rows: DataFrame, keys: list[str], carry: DataFrame) -> DataFrame:
+    """``rows`` with a row per block that holds its ``carry``; rows without a key or block are left out."""
+    for column in [*keys, BLOCK]:
+        rows = rows.where(F.col(column).isNotNull())
+    return rows.withColumn(OWN, F.lit(True)).unionByName(carry.withColumn(OWN, F.lit(False)), allowMissingColumns=True)
+
+
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blocking: Blocking | Ranges,
             inclusive: bool = True) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order``.
 
@@ -99,14 +128,14 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
             carry = F.first(c).over(prev)
         carry_cols.append(carry.alias(f"_carry_{name}"))
     carry = summary.select(*keys, BLOCK, *carry_cols)
-    out = d.join(carry, [*keys, BLOCK])
+    out = _led_by_carry(d, keys, carry)
+    block = Window.partitionBy(*keys, BLOCK).orderBy(OWN, *order)
     for name, kind, _ in specs:
-        v = vals[name]
-        win = (Window.partitionBy(*keys, BLOCK).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, 0 if incl[name] else -1))
-        carry = F.col(f"_carry_{name}")
+        v = F.when(F.col(OWN), vals[name])
+        win = block.rowsBetween(Window.unboundedPreceding, 0 if incl[name] else -1)
+        carry = F.first(f"_carry_{name}").over(block.rowsBetween(Window.unboundedPreceding, 0))
         if kind == "count":
-            res = F.coalesce(carry, F.lit(0)) + F.count(F.lit(1)).over(win)
+            res = F.coalesce(carry, F.lit(0)) + F.count(F.when(F.col(OWN), 1)).over(win)
         elif kind == "sum":
             within = F.sum(v).over(win)
             res = F.when(carry.isNull(), within).otherwise(carry + F.coalesce(within, F.lit(0)))
@@ -115,13 +144,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
         elif kind == "min":
             res = F.least(carry, F.min(v).over(win))
         else:
-            res = F.coalesce(carry, F.first(v).over(win))
+            res = F.coalesce(carry, F.nth_value(v, 2).over(win))  # the carry comes before the first row
         out = out.withColumn(name, res)
-    return out.drop(BLOCK, *(f"_carry_{name}" for name, _, _ in specs))
+    return out.where(OWN).drop(BLOCK, OWN, *(f"_carry_{name}" for name, _, _ in specs))
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], value, n: int,
-                    blocking: Blocking, name: str = "history", number: str | None = None) -> DataFrame:
+                    blocking: Blocking | Ranges, name: str = "history", number: str | None = None) -> DataFrame:
     """Add ``name``: the ``value`` of up to ``n`` rows directly before each row, oldest first.
 
     The first row of a key gets an empty array. The tail of each block (its last
@@ -159,13 +188,13 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
         before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         carry = carry.join(rows.select(*keys, BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n")),
                            [*keys, BLOCK])
-    joined = d.join(carry, [*keys, BLOCK])
+    joined = _led_by_carry(d, keys, carry)
+    block = Window.partitionBy(*keys, BLOCK).orderBy(OWN, *order_cols)
+    so_far = block.rowsBetween(Window.unboundedPreceding, 0)
     if number:
-        place = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order_cols))
-        joined = joined.withColumn(number, F.col("_n") + place).drop("_n")
-    win = Window.partitionBy(*keys, BLOCK).orderBy(*order_cols).rowsBetween(-n, -1)
-    # A window frame over no rows collects an empty array, never null.
-    both = F.concat(F.col("_carry"), F.collect_list("_v").over(win))
-    return joined.withColumn("_both", both).withColumn(
+        joined = joined.withColumn(number, F.first("_n").over(so_far) + F.row_number().over(block) - 1)
+    # A window frame over no rows collects an empty array, never null; the carry's own row has no value to collect.
+    both = F.concat(F.first("_carry").over(so_far), F.collect_list("_v").over(block.rowsBetween(-n, -1)))
+    return joined.withColumn("_both", both).where(OWN).withColumn(
         name, F.slice("_both", F.greatest(F.size("_both") - n + 1, F.lit(1)), n)
-    ).drop(BLOCK, "_v", "_carry", "_both")
+    ).drop(BLOCK, OWN, "_v", "_n", "_carry", "_both")
