@@ -76,6 +76,12 @@ def test_results_over_blocks_cut_by_rows(readings, small_blocks):
         _same(CASES[name](readings, Blocking("seq", 10**9)), CASES[name](readings, None))
 
 
+def test_event_time_frames_over_blocks_cut_by_rows(readings, small_blocks):
+    """A block takes many seconds when readings are sparse, so it is more than a row or two of each key."""
+    assert len(row_blocks(readings, "ts").starts) == 11
+    _same(windows.over_rows_count_avg(readings, 2, Blocking("ts", 10**9)), windows.over_rows_count_avg(readings, 2))
+
+
 def test_event_time_blocks(readings):
     _same(*(windows.over_rows_count_avg(readings, 2, Blocking("ts", width)) for width in (10**9, 13)))
 

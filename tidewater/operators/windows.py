@@ -23,7 +23,7 @@ def over_rows_count_avg(readings: DataFrame, preceding: int = 2, blocking: Block
 
     Order is event time (``ts``, then ``seq``) per key; blocks cut ``ts`` ranges.
     """
-    blocking = blocking or time_blocks(readings)
+    blocking = blocking or row_blocks(readings, "ts")
     h = previous_values(readings, ["id"], ["ts", "seq"], "temperature", preceding, blocking, "_h")
     frame = F.concat(F.col("_h"), F.array(F.col("temperature")))
     return h.select("seq", "id", "ts", F.size(frame).cast("bigint").alias("cnt"), mean_of(frame).alias("avg_temp"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import LATE, ON_TIME, TOO_LATE
-from tidewater.operators.scan import previous_values, row_blocks, running, time_blocks
+from tidewater.operators.scan import previous_values, row_blocks, running
 from tidewater.operators.windows import coldest
 from tidewater.session import delete_folder, list_folder, path_exists
 from tidewater.streaming.sinks import write_batch
@@ -174,7 +174,7 @@ TAIL = "seq bigint, id string, ts bigint, temperature double"
 def _frames(spark: SparkSession, tail: DataFrame, ready: DataFrame, preceding: int) -> tuple[DataFrame, DataFrame]:
     """Count and mean over each ready reading and the ``preceding`` readings before it."""
     both = tail.withColumn("_ready", F.lit(False)).unionByName(ready.withColumn("_ready", F.lit(True)))
-    h = previous_values(both, ["id"], ["ts", "seq"], "temperature", preceding, time_blocks(both), "_h")
+    h = previous_values(both, ["id"], ["ts", "seq"], "temperature", preceding, row_blocks(both, "ts"), "_h")
     frame = F.concat(F.col("_h"), F.array(F.col("temperature")))
     emitted = h.where("_ready").select(
         "seq", "id", "ts", F.size(frame).cast("bigint").alias("cnt"),
