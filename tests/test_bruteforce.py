@@ -9,6 +9,7 @@ import pytest
 from tidewater.operators import aggregates, alerts, windows
 from tidewater.operators.scan import Blocking
 from tidewater.operators.stateful import apply_map_edits
+from tidewater.session import checkpoint_root, list_folder
 
 
 def _rising_replay(rows, interval):
@@ -60,6 +61,18 @@ def test_one_endless_rise(spark):
     assert sorted(map(tuple, found)) == sorted(_rising_replay(rows, 25))
 
 
+def test_short_rises_are_decided_without_being_stored(spark):
+    """Scratch tables hold the timers that fire and what is undecided, not every reading."""
+    rng = random.Random(5)
+    rows = [(seq, rng.choice("ab"), 4 * seq, float(rng.choice([1, 1, 1, 2]))) for seq in range(4000)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, temperature double")
+    before = set(list_folder(spark, f"{checkpoint_root(spark)}/rises"))
+    found = alerts.rising_alerts(df, "ts", 40, Blocking("seq", 1000)).collect()
+    assert {tuple(r) for r in found} == _rising_replay(rows, 40)
+    new = set(list_folder(spark, f"{checkpoint_root(spark)}/rises")) - before
+    assert sum(spark.read.parquet(f"{checkpoint_root(spark)}/rises/{name}/table").count() for name in new) < 400
+
+
 def test_map_edits_follow_a_replay(spark):
     rng = random.Random(9)
     ops = ["put", "put", "put", "remove", "clear", "PUT", " put", "delete", "Remove"]

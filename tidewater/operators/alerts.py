@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import Blocking, previous_values, row_blocks, running
+from tidewater.operators.scan import BLOCK, OWN, Blocking, led_by_carry, previous_values, row_blocks, running
 from tidewater.session import saved
 
 
@@ -44,6 +44,9 @@ def rising_timers(readings: DataFrame, clock: str, interval: int, blocking: Bloc
                   order=("seq",)) -> DataFrame:
     """The timers of :func:`rising_alerts` with ``open``, true for those that no reading has fired or cancelled yet.
 
+    One ordered pass decides most timers (:func:`_decided_timers`). What it leaves is followed here: rises that
+    come after the second timer of a dense run, and those around the edges of blocks.
+
     Consecutive rises of a key form a run. Its first rise sets a timer, and so does every rise that
     finds the last timer due. Each rise therefore points to the first one at least ``interval`` later, and
     the timers lie on the path of pointers that starts at the first rise. Paths are followed by jumping: every
@@ -53,19 +56,17 @@ def rising_timers(readings: DataFrame, clock: str, interval: int, blocking: Bloc
     order = list(order)
     blocking = blocking or row_blocks(readings)
     base = readings.select(*dict.fromkeys(["id", "temperature", *order]), F.col(clock).alias("_c"))
-    h = previous_values(base, ["id"], order, "temperature", 1, blocking, "_h")
-    rise = F.coalesce(F.col("temperature") > F.get(F.col("_h"), 0), F.lit(False))
-    # Runs are numbered by the count of flat or falling readings so far: a rise belongs to the run opened after the
-    # last of them, and a flat or falling reading ends the run numbered by the count before it.
-    flagged = h.withColumn("_rise", rise).withColumn("_flat", F.when(F.col("_rise"), 0).otherwise(1))
-    # Of readings that are equal in ``order`` only the first can be a rise.
-    marked = running(flagged, ["id"], [*order, "_flat"],
-                     [("_run_in", "sum", "_flat", True), ("_run_before", "sum", "_flat", False)], blocking)
-    run = F.when(F.col("_rise"), F.col("_run_in")).otherwise(F.coalesce("_run_before", F.lit(0)))
+    passed = saved(_decided_timers(base, order, interval, blocking), "rises")
+    fired = passed.where(F.col("_kind") == FIRED).select("id", F.col("_c").alias("fire_at"), F.lit(False).alias("open"))
+    # Runs are numbered by the readings that have ended one before.
+    ended = F.when(F.col("_kind") == END, 1).otherwise(0)
+    left = running(passed.where(F.col("_kind") != FIRED), ["id"], [*order, "_kind"], [("_ended", "sum", ended)], blocking,
+                   inclusive=False)
     at = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    marked = saved(marked.select("id", run.alias("_run"), at.alias("_at"), "_c", "_rise"), "rises")
-    rises = marked.where("_rise").drop("_rise")
-    ends = marked.where("NOT _rise").select("id", "_run", F.col("_c").alias("_end"))
+    marked = saved(left.select("id", F.coalesce("_ended", F.lit(0)).alias("_run"), at.alias("_at"), "_c", "_kind"),
+                   "rise-runs")
+    rises = marked.where(F.col("_kind") != END).drop("_kind")
+    ends = marked.where(F.col("_kind") == END).select("id", "_run", F.col("_c").alias("_end"))
 
     def jump(start: DataFrame, pointers: DataFrame) -> DataFrame:
         following = pointers.select("id", F.col("_at").alias("_next"), F.col("_next").alias("_beyond"))
@@ -89,7 +90,64 @@ def rising_timers(readings: DataFrame, clock: str, interval: int, blocking: Bloc
     # Only the last timer of a run is still to be decided, by the reading that ends the run.
     last = known.where("_next IS NULL").join(ends, ["id", "_run"], "left").where("_end IS NULL OR _end >= fire_at")
     return (known.where("_next IS NOT NULL").select("id", "fire_at", F.lit(False).alias("open"))
-            .unionByName(last.select("id", "fire_at", F.col("_end").isNull().alias("open"))))
+            .unionByName(last.select("id", "fire_at", F.col("_end").isNull().alias("open"))).unionByName(fired))
+
+
+# Kinds of rows that the ordered pass gives, in the order in which rows of the same reading count.
+FIRED, RISE, END, OPENING = range(4)
+
+
+def _decided_timers(readings: DataFrame, order: list[str], interval: int, blocking) -> DataFrame:
+    """One ordered pass over the blocks: the timers it sees fire, and the few readings that other timers depend on.
+
+    A rise surely sets a timer if it follows a flat or falling reading, or if it comes at least ``interval`` after all
+    readings before it, when any earlier timer is due. The next reading that finds this timer due fires it. If that is
+    a rise soon after others, it sets a timer of its own; it and the rises up to the next sure one or the end of the
+    run are left (``RISE``, ``END``). So are the first readings of a block, up to the first after which the timer is
+    known, and the rise whose timer is set when a block ends (``OPENING``).
+    """
+    d = readings.withColumn(BLOCK, blocking.block())
+    last = F.max_by("temperature", order[0] if len(order) == 1 else F.struct(*order)).alias("temperature")
+    blocks = Window.partitionBy("id").orderBy(BLOCK)
+    carry = (d.groupBy("id", BLOCK).agg(last, F.max("_c").alias("_c"))
+             .select("id", BLOCK, F.lag("temperature").over(blocks).alias("temperature"),
+                     F.max("_c").over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_c")))
+    arrival = Window.partitionBy("id", BLOCK).orderBy(OWN, *order)
+    before = arrival.rowsBetween(Window.unboundedPreceding, -1)
+
+    def true(condition) -> Column:
+        return F.coalesce(condition, F.lit(False))
+
+    rows = (led_by_carry(d, ["id"], carry)
+            .withColumns({"_before": F.lag("temperature").over(arrival), "_latest": F.max("_c").over(before),
+                          "_last": F.lead(OWN).over(arrival).isNull()})
+            .withColumn("_rise", F.col(OWN) & true(F.col("temperature") > F.col("_before")))
+            .withColumn("_flat", F.col(OWN) & ~F.col("_rise"))
+            .withColumn("_anew", F.col("_rise") & true(F.col("_c") >= F.col("_latest") + interval))
+            .withColumn("_sets", F.col("_anew") | (F.col("_rise") & true(F.lag("_flat").over(arrival)))))
+    reading = F.struct("_c", *order)
+    # After a flat or falling reading no timer is set: a reading without a clock stands for it.
+    setter = F.when(F.col("_sets"), reading).when(F.col("_flat"), F.struct(
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ["_c", *order]]))
+    rows = (rows.withColumn("_setter", F.last(setter, ignorenulls=True).over(before))
+            .withColumn("_due", true(F.col("_c") >= F.col("_setter._c") + interval)))
+    known = F.when(F.col("_sets") | F.col("_flat"), True).when(F.col("_rise") & F.col("_due"), False)
+    rows = rows.withColumn("_known", true(F.last(known, ignorenulls=True).over(before)))
+
+    def found(kind: int, clock, source: str = "") -> Column:
+        return F.struct(F.lit(kind).alias("_kind"), clock.alias("_c"), *[F.col(source + c).alias(c) for c in order])
+
+    fires = F.col("_known") & F.col("_due")
+    follows = F.col("_rise") & ~F.col("_sets")
+    results = F.array(
+        F.when(fires, found(FIRED, F.col("_setter._c") + interval)),
+        F.when(follows & (fires | ~F.col("_known")), found(RISE, F.col("_c")))
+        .when(~F.col("_known") & (F.col("_flat") | F.col("_anew")), found(END, F.col("_c"))),
+        F.when(F.col("_last") & F.col("_sets"), found(OPENING, F.col("_c")))
+        .when(F.col("_last") & follows & F.col("_known") & ~F.col("_due"),
+              found(OPENING, F.col("_setter._c"), "_setter.")))
+    return (rows.where(OWN).select("id", F.explode(F.filter(results, lambda r: r.isNotNull())).alias("_found"))
+            .select("id", "_found.*"))
 
 
 def _next_rises(rises: DataFrame, interval: int) -> tuple[DataFrame, int]:

@@ -74,7 +74,7 @@ def time_blocks(df: DataFrame, column: str = "ts") -> Blocking:
     return Blocking(column, int(df.sparkSession.conf.get(SECONDS_PER_BLOCK_CONF, str(SECONDS_PER_BLOCK))))
 
 
-def _led_by_carry(rows: DataFrame, keys: list[str], carry: DataFrame) -> DataFrame:
+def led_by_carry(rows: DataFrame, keys: list[str], carry: DataFrame) -> DataFrame:
     """``rows`` with a row per block that holds its ``carry``; rows without a key or block are left out."""
     for column in [*keys, BLOCK]:
         rows = rows.where(F.col(column).isNotNull())
@@ -128,7 +128,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs, blo
             carry = F.first(c).over(prev)
         carry_cols.append(carry.alias(f"_carry_{name}"))
     carry = summary.select(*keys, BLOCK, *carry_cols)
-    out = _led_by_carry(d, keys, carry)
+    out = led_by_carry(d, keys, carry)
     block = Window.partitionBy(*keys, BLOCK).orderBy(OWN, *order)
     for name, kind, _ in specs:
         v = F.when(F.col(OWN), vals[name])
@@ -188,7 +188,7 @@ def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
         before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         carry = carry.join(rows.select(*keys, BLOCK, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n")),
                            [*keys, BLOCK])
-    joined = _led_by_carry(d, keys, carry)
+    joined = led_by_carry(d, keys, carry)
     block = Window.partitionBy(*keys, BLOCK).orderBy(OWN, *order_cols)
     so_far = block.rowsBetween(Window.unboundedPreceding, 0)
     if number:
