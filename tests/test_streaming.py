@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tidewater import session
 from tidewater.operators import aggregates, alerts, lateness, windows
 from tidewater.streaming import carried, event_time, jobs
 from tidewater.streaming.sinks import read_batches, read_latest_per_key
@@ -80,6 +81,21 @@ def test_rising_alerts_do_not_depend_on_batch_cuts(spark, cuts):
     assert_same_rows(read_batches(spark, f"{base}/out").select("id", "fire_ms").collect(), batch.collect())
 
 
+def test_large_batches_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10, raising=False)
+    df, seen = _readings(spark, 300), []
+
+    def step(rows, carry, last):
+        seen.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows, carry
+
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    carried.carried_batch(step, carried.LAST_READING, f"{base}/out", f"{base}/state")(df, 0)
+    event_time._run_batch(df, lambda rows: step(rows, None, None))
+    assert seen == [30, 30]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @pytest.mark.parametrize("cuts", [1, 4])
 def test_event_time_jobs_equal_batch(spark, cuts):
     df = _readings(spark, 400, seed=11)

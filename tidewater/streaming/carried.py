@@ -19,7 +19,7 @@ from tidewater.operators import aggregates, alerts
 from tidewater.operators.scan import previous_values, row_blocks, running
 from tidewater.operators.stateful import processing_time_notices
 from tidewater.operators.windows import mean_of
-from tidewater.session import saved
+from tidewater.session import saved, shuffles_for
 from tidewater.streaming.event_time import BatchState
 from tidewater.streaming.sinks import write_batch
 
@@ -35,10 +35,11 @@ def carried_batch(step: Step, carry_schema: str, out: str, state: str) -> Callab
         last = before.max_ts()
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            output, carry = step(batch, before.table("carry", carry_schema), last)
-            write_batch(output, batch_id, out)
-            newest = batch.agg(F.max("seq")).first()[0]
-            BatchState.write(spark, state, batch_id, {"carry": carry}, last if newest is None else newest)
+            newest, rows = batch.agg(F.max("seq"), F.count(F.lit(1))).first()
+            with shuffles_for(spark, rows):
+                output, carry = step(batch, before.table("carry", carry_schema), last)
+                write_batch(output, batch_id, out)
+                BatchState.write(spark, state, batch_id, {"carry": carry}, last if newest is None else newest)
         finally:
             batch.unpersist()
 
@@ -126,11 +127,14 @@ def count_window_step(size: int = 10, slide: int = 2) -> Step:
                     .withColumn("k", F.col("_i") + F.coalesce("_gone", F.lit(0))))
         due = numbered.where(F.pmod("k", F.lit(slide)) == 0)
         frame = F.concat("_h", F.array("temperature"))
-        newest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("seq")))
         if last is not None:
             due = due.where(F.col("seq") > last)
-        kept = numbered.select("seq", "id", "temperature", "k").withColumn("_r", newest).where(F.col("_r") < size)
-        return due.select("seq", "id", mean_of(frame).alias("avg_temp")), kept.drop("_r")
+        # The carry needs a few rows and one count per key, not every reading's number.
+        back = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("seq")))
+        counts = both.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).join(before, "id", "left")
+        kept = both.withColumn("_r", back).where(F.col("_r") < size).join(counts, "id").select(
+            "seq", "id", "temperature", (F.col("_n") + F.coalesce("_gone", F.lit(0)) - F.col("_r") + 1).alias("k"))
+        return due.select("seq", "id", mean_of(frame).alias("avg_temp")), kept
 
     return step
 

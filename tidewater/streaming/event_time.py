@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.lateness import LATE, ON_TIME, TOO_LATE
 from tidewater.operators.scan import previous_values, row_blocks, running
 from tidewater.operators.windows import coldest
-from tidewater.session import delete_folder, list_folder, path_exists
+from tidewater.session import delete_folder, list_folder, path_exists, shuffles_for
 from tidewater.streaming.sinks import write_batch
 
 PROGRESS = "progress"
@@ -104,7 +104,8 @@ def _window_end(size: int):
 def _run_batch(batch: DataFrame, fn):
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fn(batch)
+        with shuffles_for(batch.sparkSession, batch.count()):
+            fn(batch)
     finally:
         batch.unpersist()
 

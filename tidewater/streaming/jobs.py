@@ -10,7 +10,6 @@ checkpoint.
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import decimal_text, split_fields
 from tidewater.operators import transforms
-from tidewater.session import configure
+from tidewater.session import configure, settings
 from tidewater.sinks import jdbc, kv, search
 from tidewater.sinks.files import csv_stream_writer
 from tidewater.sinks.topic import publish, publish_stream, topic_records
@@ -31,16 +30,7 @@ from tidewater.streaming.sources import follow_topic
 
 
 STATE_PARTITIONS_CONF = "tidewater.streaming.statePartitions"
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int):
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+BYTES_PER_TASK = 16 << 20  # of the compressed files that a batch reads; about a million readings
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -54,8 +44,9 @@ def state_partitions(spark: SparkSession) -> int:
 
 def _start(spark: SparkSession, writer, trigger_once: bool = True) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if trigger_once else writer
-    # The query plans its shuffles and state with the session settings of its start.
-    with _shuffle_partitions(spark, state_partitions(spark)):
+    # The query plans its reads, shuffles and state with the session settings of its start.
+    with settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions(spark)),
+                          "spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK)}):
         return writer.start()
 
 
